@@ -14,9 +14,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from headway.operators import aggregates, dimensions, quality, snapshot
-from headway.plans import fleet
+from headway.operators import aggregates, dimensions, positions, quality, snapshot
+from headway.plans import fleet, ingest
+from headway.session import work_path
+from headway.sources import feed
 from headway.sources import tables as T
+from headway.sources.store import PositionStore
 
 
 class Tables:
@@ -268,3 +271,54 @@ def schedule_orphan_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 def schedule_duplicate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return quality.duplicate_keys(t.raw_all(), t.positions)
+
+
+# ---------------------------------------------------------------- realtime feed
+
+
+def feed_file_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed.feed_file_summary(feed.decode_feed(Tables(spark, tables_dir).payloads))
+
+
+def decode_feed_entities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed.feed_entities(feed.decode_feed(Tables(spark, tables_dir).payloads))
+
+
+def normalize_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return positions.normalize_positions(feed.decode_feed(Tables(spark, tables_dir).payloads))
+
+
+def validate_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    validated = ingest.validated_positions(Tables(spark, tables_dir).payloads)
+    return validated.select("path", "entity_index", "stop_int", "accepted", "reject_reason")
+
+
+STORED_COLUMNS = [
+    "path",
+    "entity_index",
+    "id",
+    "vehicle_id",
+    "route_id",
+    "lat",
+    "lon",
+    "bearing",
+    "speed_mph",
+    "timestamp",
+    "active",
+    "trip_id",
+    "direction_id",
+    "current_stop_sequence",
+    "current_status",
+    "stop_id",
+    "occupancy",
+    "week_start",
+]
+
+
+def ingest_feed_batch(
+    spark: SparkSession, tables_dir: str, store_root: str | None = None, batch_key: str = "backfill"
+) -> DataFrame:
+    """Ingests every landed file of the table folder into a position store; returns the stored rows."""
+    store = PositionStore(spark, store_root or work_path(spark, "positions"))
+    ingest.ingest_payloads(Tables(spark, tables_dir).payloads, store, batch_key)
+    return store.read().select(*STORED_COLUMNS)
