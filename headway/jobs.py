@@ -322,3 +322,28 @@ def ingest_feed_batch(
     store = PositionStore(spark, store_root or work_path(spark, "positions"))
     ingest.ingest_payloads(Tables(spark, tables_dir).payloads, store, batch_key)
     return store.read().select(*STORED_COLUMNS)
+
+
+# ---------------------------------------------------------------- archive and schedule versions
+
+
+def export_weeks(
+    spark: SparkSession, tables_dir: str, archive_root: str | None = None, as_of: dt.date | str | None = None, weeks: int = 2
+) -> DataFrame:
+    """Exports the expired weeks of the stored positions to an archive; rows per week."""
+    from headway.plans.archive import export_weeks as export
+
+    positions = Tables(spark, tables_dir).positions
+    cutoff_as_of = as_of if as_of is not None else default_as_of(positions)
+    expired = [r.week_start for r in aggregates.expired_weeks(positions, cutoff_as_of, weeks).collect()]
+    return export(positions, expired, archive_root or work_path(spark, "archive"))
+
+
+def update_route_stops(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
+    """Loads routes, sets their observed stops and publishes them as a new routes version."""
+    from headway.plans.schedule import publish_route_stops
+
+    t = Tables(spark, tables_dir)
+    routes = dimensions.load_routes(t.raw("routes"))
+    published = publish_route_stops(spark, routes, t.positions, store_root or work_path(spark, "schedule"))
+    return published.select("route_id", "stops")

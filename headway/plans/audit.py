@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from headway.operators.aggregates import history_summary
+from headway.operators.aggregates import history_summary, snapshot_size_stats
+from headway.sources.archive import archive_file_stats, archive_samples, file_footers, list_archive_files, read_position_files
 
 SUMMARY_COLUMNS = [
     "total_rows",
@@ -27,3 +30,59 @@ def audit_positions(positions: DataFrame) -> DataFrame:
         F.when(ok, F.lit("ok")).otherwise(F.lit("all_empty")).alias("status"),
         *[F.when(ok, F.col(c)).alias(c) for c in SUMMARY_COLUMNS],
     )
+
+
+AUDIT_COLUMNS = "status string, files bigint, empty_files bigint, " + ", ".join(
+    f"{c} {t}"
+    for c, t in [
+        ("total_rows", "bigint"),
+        ("first_ts", "timestamp_ntz"),
+        ("last_ts", "timestamp_ntz"),
+        ("span_seconds", "bigint"),
+        ("unique_timestamps", "bigint"),
+        ("mean_rows_per_timestamp", "double"),
+        ("min_rows_per_timestamp", "bigint"),
+        ("max_rows_per_timestamp", "bigint"),
+    ]
+)
+
+
+@dataclass
+class ArchiveAudit:
+    """The parts of an archive audit; `summary` is the one-row verdict."""
+
+    summary: DataFrame
+    files: DataFrame | None
+    samples: DataFrame | None
+    snapshot_sizes: DataFrame | None
+
+
+def audit_archive(spark: SparkSession, root: str, year: int | None = None) -> ArchiveAudit:
+    """Audits the archive (or one ISO year): file health, totals, coverage, snapshot sizes.
+
+    Status is 'no_files' without `.parquet` files, 'all_empty' when every file
+    has zero rows, else 'ok'; the statistics are NULL unless 'ok'. File counts
+    and content statistics are separate aggregates joined as scalar subqueries.
+    """
+    listing = list_archive_files(spark, root, year)
+    if listing is None:
+        row = [("no_files", 0, 0) + (None,) * 8]
+        return ArchiveAudit(spark.createDataFrame(row, AUDIT_COLUMNS), None, None, None)
+    footers = file_footers(listing)
+    content = read_position_files(spark, footers)
+    s = history_summary(content)
+    files = footers.agg(F.count(F.lit(1))).scalar()
+    empty = footers.agg(F.count(F.when(F.col("rows") == 0, 1))).scalar()
+    ok = F.col("total_rows") > 0
+    summary = s.select(
+        F.when(ok, F.lit("ok")).otherwise(F.lit("all_empty")).alias("status"),
+        files.alias("files"),
+        empty.alias("empty_files"),
+        *[F.when(ok, F.col(c)).alias(c) for c in SUMMARY_COLUMNS],
+    )
+    return ArchiveAudit(
+        summary,
+        archive_file_stats(spark, root, year),
+        archive_samples(spark, root, year),
+        snapshot_size_stats(content),
+    )

@@ -18,7 +18,6 @@ attempts can be reclaimed by a storage lifecycle rule outside this library.
 
 from __future__ import annotations
 
-import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -91,22 +90,23 @@ class PositionStore:
 
     # ------------------------------------------------------------ read
 
-    def read(self) -> DataFrame:
-        """Live stored rows: the 15 position columns, lineage, week_start and batch.
+    def read(self, folders: list | None = None) -> DataFrame:
+        """Live stored rows (or those of the given folders): position columns, lineage, week_start, batch.
 
         Only the live folders are listed and read, so weeks moved to the
         archive cost nothing. The folder list is store metadata (one entry per
         batch and week), never row data.
         """
-        folders = self.live_folders().select("batch_key", "attempt", "week_start").collect()
+        if folders is None:
+            folders = self.live_folders().select("batch_key", "attempt", "week_start").collect()
         if not folders:
             return self.spark.createDataFrame([], STORE_SCHEMA)
         paths = [f"{self.data}/week_start={r.week_start.isoformat()}/batch={r.batch_key}.{r.attempt}" for r in folders]
         return self.spark.read.schema(STORE_SCHEMA).option("basePath", self.data).parquet(*paths)
 
-    def positions(self) -> DataFrame:
+    def positions(self, folders: list | None = None) -> DataFrame:
         """Live rows as the 15 position columns plus the week_start partition."""
-        return self.read().select(*POSITION_COLUMNS, "week_start")
+        return self.read(folders).select(*POSITION_COLUMNS, "week_start")
 
     # ------------------------------------------------------------ write
 
@@ -164,11 +164,11 @@ class PositionStore:
         committed = self.commits().select(F.concat_ws(".", "batch_key", "attempt").alias("batch")).distinct()
         return df.join(committed, "batch", "left_semi")
 
-    def remove_weeks(self, week_starts: list[dt.date], run_id: str | None = None) -> DataFrame:
-        """Takes every live folder of the given weeks out of the hot store; returns the folders."""
+    def remove_folders(self, folders: list, run_id: str | None = None) -> str:
+        """Takes the given (batch_key, attempt, week_start) folders out of the hot store."""
         run_id = run_id or uuid.uuid4().hex[:12]
-        weeks = self.spark.createDataFrame([(w,) for w in week_starts], "week_start date")
-        gone = self.live_folders().join(weeks, "week_start", "left_semi")
-        records = gone.select("batch_key", "attempt", "week_start", F.lit(run_id).alias("run_id"))
-        records.coalesce(1).write.mode("errorifexists").json(f"{self.root}/_removed/run={run_id}")
-        return self.removals().where(F.col("run_id") == run_id)
+        records = [(f.batch_key, f.attempt, f.week_start, run_id) for f in folders]
+        self.spark.createDataFrame(records, REMOVAL_SCHEMA).coalesce(1).write.mode("errorifexists").json(
+            f"{self.root}/_removed/run={run_id}"
+        )
+        return run_id
