@@ -47,6 +47,10 @@ class Tables:
     def routes(self) -> DataFrame:
         return dimensions.clean_routes(self.raw("routes"))
 
+    def routes_with(self, *columns: str) -> DataFrame:
+        """Cleaned routes with only the given columns besides route_id."""
+        return dimensions.clean_routes(self.raw("routes"), list(columns))
+
     @property
     def stops(self) -> DataFrame:
         return dimensions.clean_stops(self.raw("stops"))
@@ -65,22 +69,22 @@ def latest_per_vehicle(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def current_vehicles(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return fleet.current_vehicles(t.positions, t.routes, t.stops)
+    return fleet.current_vehicles(t.positions, t.routes_with("route_short_name", "route_long_name", "route_color", "route_type"), t.stops)
 
 
 def current_vehicles_on_route(spark: SparkSession, tables_dir: str, route_key: str = "14") -> DataFrame:
     t = Tables(spark, tables_dir)
-    return fleet.current_vehicles(t.positions, t.routes, t.stops, route_key)
+    return fleet.current_vehicles(t.positions, t.routes_with("route_short_name", "route_long_name", "route_color", "route_type"), t.stops, route_key)
 
 
 def vehicle_details(spark: SparkSession, tables_dir: str, vehicle_id: str = "1000") -> DataFrame:
     t = Tables(spark, tables_dir)
-    return fleet.vehicle_details(t.positions, t.routes, t.stops, vehicle_id)
+    return fleet.vehicle_details(t.positions, t.routes_with("route_short_name", "route_long_name", "route_color", "route_type"), t.stops, vehicle_id)
 
 
 def fleet_vehicle_details(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return fleet.fleet_vehicle_details(t.positions, t.routes, t.stops)
+    return fleet.fleet_vehicle_details(t.positions, t.routes_with("route_short_name", "route_long_name", "route_color", "route_type"), t.stops)
 
 
 def with_next_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -90,12 +94,12 @@ def with_next_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def with_route_by_short_name(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return fleet.positions_with_route(t.positions, t.routes, "route_short_name")
+    return fleet.positions_with_route(t.positions, t.routes_with("route_short_name", "route_long_name", "route_color", "route_type"), "route_short_name")
 
 
 def with_route_by_id(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return fleet.positions_with_route(t.positions, t.routes, "route_id")
+    return fleet.positions_with_route(t.positions, t.routes_with("route_short_name", "route_long_name", "route_color", "route_type"), "route_id")
 
 
 # ---------------------------------------------------------------- routes
@@ -103,30 +107,32 @@ def with_route_by_id(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def active_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return fleet.active_routes(t.positions, t.routes)
+    return fleet.active_routes(t.positions, t.routes_with("route_short_name", "route_long_name", "route_type", "route_color", "route_text_color"))
 
 
 def route_details(spark: SparkSession, tables_dir: str, key: str = "14") -> DataFrame:
     t = Tables(spark, tables_dir)
-    return fleet.route_details(t.positions, t.routes, key)
+    return fleet.route_details(t.positions, t.routes_with("route_short_name", "route_long_name", "route_type", "route_color", "route_text_color", "route_desc"), key)
 
 
 def route_details_all(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return fleet.route_details_all(t.positions, t.routes)
+    return fleet.route_details_all(t.positions, t.routes_with("route_short_name", "route_long_name", "route_type", "route_color", "route_text_color", "route_desc"))
 
 
 def route_lookup_all_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return fleet.route_lookup_all_keys(t.positions, t.routes)
+    return fleet.route_lookup_all_keys(t.positions, t.routes_with("route_short_name"))
 
 
 def match_routes(spark: SparkSession, tables_dir: str, keys: tuple[str, ...] = ("14", "SF:J", "1")) -> DataFrame:
-    return fleet.matching_routes(Tables(spark, tables_dir).routes, keys)
+    return fleet.matching_routes(
+        Tables(spark, tables_dir).routes_with("agency_id", "route_short_name", "route_long_name", "route_type"), keys
+    )
 
 
 def route_type_names(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return fleet.route_type_names(Tables(spark, tables_dir).routes)
+    return fleet.route_type_names(Tables(spark, tables_dir).routes_with("route_type"))
 
 
 # ---------------------------------------------------------------- stops
@@ -138,17 +144,17 @@ def all_stops(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def route_stops(spark: SparkSession, tables_dir: str, key: str = "14") -> DataFrame:
     t = Tables(spark, tables_dir)
-    return fleet.route_stops(t.routes, t.raw("trips"), t.raw("stop_times"), t.stops, key)
+    return fleet.route_stops(t.routes_with("route_short_name"), t.raw("trips"), t.raw("stop_times"), t.stops, key)
 
 
 def route_stops_all(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return fleet.route_stops_all(t.routes, t.raw("trips"), t.raw("stop_times"), t.stops)
+    return fleet.route_stops_all(t.routes_with("route_short_name"), t.raw("trips"), t.raw("stop_times"), t.stops)
 
 
 def stops_for_routes(spark: SparkSession, tables_dir: str, route_list: str = "14, SF:J") -> DataFrame:
     t = Tables(spark, tables_dir)
-    return fleet.stops_for_route_list(t.routes, t.raw("trips"), t.raw("stop_times"), t.stops, route_list)
+    return fleet.stops_for_route_list(t.routes_with("route_short_name"), t.raw("trips"), t.raw("stop_times"), t.stops, route_list)
 
 
 def stop_details(spark: SparkSession, tables_dir: str, stop_id: str | None = None) -> DataFrame:
@@ -180,7 +186,7 @@ def system_stats_per_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def route_vehicles_per_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return fleet.route_vehicles_per_snapshot(t.positions, t.routes)
+    return fleet.route_vehicles_per_snapshot(t.positions, t.routes_with())
 
 
 def stop_vehicles_per_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -22,31 +22,49 @@ from headway.functions.columns import (
 DEFAULT_AGENCY_PREFIX = "SF"
 
 
+def with_columns(raw: DataFrame, names: list[str]) -> DataFrame:
+    """Adds any missing optional text column as NULL, so a schedule file may omit it."""
+    missing = {c: F.lit(None).cast("string") for c in names if c not in raw.columns}
+    return raw.withColumns(missing) if missing else raw
+
+
 def keep_first(df: DataFrame, keys: list[str], order: list[str | Column], values: list[str]) -> DataFrame:
     """One row per key: the row smallest by `order` (NULLs last), ties broken by `values`."""
     packed = F.struct(smallest_first(*order).alias("o"), F.struct(*values).alias("r"))
     return df.groupBy(*keys).agg(F.min(packed).alias("_m")).select(*keys, *[F.col(f"_m.r.{v}").alias(v) for v in values])
 
 
-def clean_routes(raw: DataFrame) -> DataFrame:
+ROUTE_COLUMNS = [
+    "agency_id",
+    "route_short_name",
+    "route_long_name",
+    "route_desc",
+    "route_type",
+    "route_url",
+    "route_color",
+    "route_text_color",
+    "route_sort_order",
+]
+
+
+def clean_routes(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Routes keyed by route_id: text as stored, route_type and route_sort_order as integers.
 
-    A repeated route_id keeps its row with the smallest route_long_name, NULL last.
+    A repeated route_id keeps its row with the smallest route_long_name, NULL
+    last. `columns` limits the kept columns (route_id is always kept), so a
+    query reads only the schedule columns it uses.
     """
+    keep = [c for c in ROUTE_COLUMNS if columns is None or c in columns]
+    typed_cols = {
+        "route_type": parse_int("route_type").alias("route_type"),
+        "route_sort_order": parse_int("route_sort_order").alias("route_sort_order"),
+    }
+    raw = with_columns(raw, ["route_id", *ROUTE_COLUMNS])
     typed = raw.where(F.col("route_id").isNotNull()).select(
-        "route_id",
-        "agency_id",
-        "route_short_name",
-        "route_long_name",
-        "route_desc",
-        parse_int("route_type").alias("route_type"),
-        "route_url",
-        "route_color",
-        "route_text_color",
-        parse_int("route_sort_order").alias("route_sort_order"),
+        "route_id", *[typed_cols.get(c, F.col(c)) for c in dict.fromkeys(["route_long_name", *keep])]
     )
-    values = [c for c in typed.columns if c != "route_id"]
-    return keep_first(typed, ["route_id"], ["route_long_name"], values)
+    out = keep_first(typed, ["route_id"], ["route_long_name"], [c for c in typed.columns if c != "route_id"])
+    return out.select("route_id", *keep)
 
 
 def load_routes(raw: DataFrame) -> DataFrame:
@@ -56,6 +74,7 @@ def load_routes(raw: DataFrame) -> DataFrame:
 
 def clean_stops(raw: DataFrame) -> DataFrame:
     """Stops keyed by stop_id with name and coordinates; a repeated id keeps its smallest name."""
+    raw = with_columns(raw, ["stop_id", "stop_name", "stop_lat", "stop_lon"])
     typed = raw.where(F.col("stop_id").isNotNull()).select(
         "stop_id",
         F.col("stop_name").alias("name"),
@@ -89,6 +108,7 @@ def agency_rows(df: DataFrame, prefix: str, column: str = "trip_id") -> DataFram
 
 def load_trips(raw: DataFrame, prefix: str = DEFAULT_AGENCY_PREFIX) -> DataFrame:
     """The realtime agency's trips; a trip_id with differing rows keeps its smallest route_id."""
+    raw = with_columns(raw, ["trip_id", "route_id", "shape_id", "direction_id"])
     typed = agency_rows(raw, prefix).select(
         "trip_id", "route_id", "shape_id", parse_int("direction_id").alias("direction_id")
     )
@@ -100,6 +120,7 @@ def load_stop_times(raw: DataFrame, prefix: str = DEFAULT_AGENCY_PREFIX) -> Data
 
     A (trip_id, stop_sequence) with differing rows keeps its smallest stop_id.
     """
+    raw = with_columns(raw, ["trip_id", "stop_id", "stop_sequence", "arrival_time", "departure_time"])
     typed = (
         agency_rows(raw, prefix)
         .select(
@@ -125,6 +146,7 @@ def build_shapes(raw: DataFrame, prefix: str = DEFAULT_AGENCY_PREFIX, min_points
     shape_dist_traveled, not a computed length. Shapes with fewer than
     `min_points` points are not valid lines and are left out.
     """
+    raw = with_columns(raw, ["shape_id", "shape_pt_lat", "shape_pt_lon", "shape_pt_sequence", "shape_dist_traveled"])
     pts = (
         agency_rows(raw, prefix, "shape_id")
         .select(

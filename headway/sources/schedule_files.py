@@ -36,6 +36,10 @@ def read_schedule(spark: SparkSession, folder: str, name: str, multiline: bool =
             .option("inferSchema", "false")
             .option("quote", '"')
             .option("escape", '"')
+            # An unquoted empty field is NULL and a quoted "" stays an empty string:
+            # the parser maps the former to nullValue, so nullValue must not be "".
+            .option("nullValue", "\u0000")
+            .option("emptyValue", "")
             .option("multiLine", str(multiline).lower())
             .option("mode", "PERMISSIVE")
             .csv(path)

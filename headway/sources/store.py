@@ -82,8 +82,16 @@ class PositionStore:
         return _read_json(self.spark, f"{self.root}/_removed", REMOVAL_SCHEMA).select(*REMOVAL_SCHEMA.names)
 
     def live_folders(self) -> DataFrame:
-        """(batch_key, attempt, week_start, rows) of every committed, not removed folder."""
-        return self.commits().join(self.removals(), ["batch_key", "attempt", "week_start"], "left_anti")
+        """(batch_key, attempt, week_start, rows) of every committed, not removed folder.
+
+        A batch that stored no rows commits one record without a week; it marks
+        the key as done and names no folder.
+        """
+        return (
+            self.commits()
+            .where(F.col("week_start").isNotNull())
+            .join(self.removals(), ["batch_key", "attempt", "week_start"], "left_anti")
+        )
 
     def is_committed(self, batch_key: str) -> bool:
         return self.commits().where(F.col("batch_key") == batch_key).limit(1).count() > 0

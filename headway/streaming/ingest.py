@@ -29,10 +29,8 @@ def landed_files(spark: SparkSession, landing: str, fmt: str = "binaryFile", max
     listing rows (path, modification_time, length, content), as a relay
     service or a replay of an old listing writes them.
     """
-    reader = spark.readStream.format(fmt)
-    if fmt == "binaryFile":
-        reader = reader.option("recursiveFileLookup", "true")
-    else:
+    reader = spark.readStream.format(fmt).option("recursiveFileLookup", "true")
+    if fmt != "binaryFile":
         reader = reader.schema(PAYLOADS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
