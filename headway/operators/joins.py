@@ -1,9 +1,11 @@
 """Joins of positions to the schedule dimensions, and the route-to-stop chain.
 
-Dimension joins are plain left joins: Spark broadcasts the dimension when its
-size estimate is under `spark.sql.autoBroadcastJoinThreshold` and otherwise
-falls back to a shuffled join, where adaptive execution splits a hot route
-key. No join here forces a broadcast of a side whose size is not checked.
+Dimension joins against a snapshot are left to the planner: the snapshot is
+small and Spark broadcasts whichever side its estimate says is small. Joins
+against the whole history call `bounded_broadcast` first, which broadcasts the
+dimension only after counting that it has at most a fixed number of rows; a
+larger dimension stays a shuffled join, where adaptive execution splits a hot
+route key. No join broadcasts a side whose size is not checked.
 """
 
 from __future__ import annotations
@@ -17,6 +19,21 @@ from headway.functions.columns import stop_key
 from headway.operators.dimensions import DEFAULT_AGENCY_PREFIX, agency_rows
 
 
+# Largest dimension, in rows, that is broadcast to every task (a regional
+# schedule has tens of thousands of stops and a few thousand routes).
+BROADCAST_ROW_LIMIT = 1_000_000
+
+
+def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """The dimension marked for broadcast if it has at most `max_rows` rows, else unchanged.
+
+    The check reads at most `max_rows + 1` rows of the dimension, never the
+    fact table it will be joined to.
+    """
+    n = dim.limit(max_rows + 1).count()
+    return F.broadcast(dim) if n <= max_rows else dim
+
+
 def with_next_stop(positions: DataFrame, stops: DataFrame, coordinates: bool = True) -> DataFrame:
     """Adds the next stop's name (and position) by the integer stop id read as text."""
     cols = [F.col("stop_id").alias("_stop_key"), F.col("name").alias("next_stop_name")]

@@ -13,13 +13,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from headway.functions.columns import iso_week, iso_year
-from headway.operators.aggregates import expired_weeks
 from headway.schemas import POSITION_COLUMNS, POSITIONS
 from headway.sources.store import PositionStore
 
@@ -31,16 +30,32 @@ WEEK_RESULT = "iso_year int, iso_week int, week_start date, rows bigint"
 ARCHIVE_RESULT = "iso_year int, iso_week int, week_start date, rows_archived bigint, rows_removed bigint"
 
 
-def _archived(spark: SparkSession, archive_root: str, weeks: list[tuple[int, int]]) -> DataFrame:
-    """Archived rows of the given (iso_year, iso_week) partitions; only those folders are read."""
+def _exists(spark: SparkSession, path: str) -> bool:
     try:
-        df = spark.read.schema(ARCHIVE_SCHEMA).parquet(archive_root)
+        spark.read.format("binaryFile").load(path).schema
+        return True
     except AnalysisException:
+        return False
+
+
+def _archived(spark: SparkSession, archive_root: str, weeks: list[tuple[int, int]]) -> DataFrame:
+    """Archived rows of the given (iso_year, iso_week) partitions.
+
+    Only those week folders are listed and read, so the cost does not grow
+    with the size of the whole archive.
+    """
+    root = archive_root.rstrip("/")
+    paths = [f"{root}/iso_year={y}/iso_week={w}" for y, w in sorted(set(weeks))]
+    paths = [p for p in paths if _exists(spark, p)]
+    if not paths:
         return spark.createDataFrame([], ARCHIVE_SCHEMA)
-    cond: Column = F.lit(False)
-    for y, w in weeks:
-        cond = cond | ((F.col("iso_year") == y) & (F.col("iso_week") == w))
-    return df.where(cond)
+    return spark.read.schema(ARCHIVE_SCHEMA).option("basePath", root).parquet(*paths)
+
+
+def retention_cutoff_date(as_of: dt.date | str, weeks: int = 2) -> dt.date:
+    """Monday of the ISO week holding `as_of`, minus 7 x `weeks` days."""
+    day = as_of if isinstance(as_of, dt.date) else dt.date.fromisoformat(str(as_of))
+    return day - dt.timedelta(days=day.weekday() + 7 * weeks)
 
 
 def export_weeks(positions: DataFrame, weeks: list[dt.date], archive_root: str) -> DataFrame:
@@ -82,11 +97,11 @@ def archive_expired(
     from the hot store. A second run finds nothing expired and returns no rows.
     """
     store = PositionStore(spark, store_root)
-    hot = store.positions()
-    expired = expired_weeks(hot, as_of, weeks).collect()
-    if not expired:
+    cutoff = retention_cutoff_date(as_of, weeks)
+    # Weeks come from the store's folder metadata; no row is read to find them.
+    week_starts = [w for w in store.weeks() if w < cutoff]
+    if not week_starts:
         return spark.createDataFrame([], ARCHIVE_RESULT)
-    week_starts = sorted(r.week_start for r in expired)
     # Fix the set of folders first: exactly these are exported, verified and
     # removed, so a batch committed meanwhile stays hot for the next run.
     folders = store.live_folders().where(F.col("week_start").isin(week_starts)).collect()

@@ -19,6 +19,7 @@ from headway.functions.columns import route_type_name, stop_key
 from headway.operators.aggregates import fleet_summary, vehicles_per_route, vehicles_per_stop
 from headway.operators.dimensions import DEFAULT_AGENCY_PREFIX
 from headway.operators.joins import (
+    bounded_broadcast,
     match_routes,
     route_stop_pairs,
     served_stop_ids,
@@ -274,7 +275,7 @@ def system_stats(positions: DataFrame) -> DataFrame:
 def route_vehicles_per_snapshot(positions: DataFrame, routes: DataFrame) -> DataFrame:
     """Active vehicles per route at every stored timestamp."""
     counts = vehicles_per_route(positions, by_time=True)
-    return counts.join(routes.select("route_id"), "route_id", "left_semi").select(
+    return counts.join(bounded_broadcast(routes.select("route_id")), "route_id", "left_semi").select(
         "timestamp", "route_id", "active_vehicles"
     )
 
@@ -282,7 +283,7 @@ def route_vehicles_per_snapshot(positions: DataFrame, routes: DataFrame) -> Data
 def stop_vehicles_per_snapshot(positions: DataFrame, stops: DataFrame) -> DataFrame:
     """Approaching vehicles per stop at every stored timestamp."""
     counts = vehicles_per_stop(positions, by_time=True)
-    return counts.join(stops.select("stop_id"), "stop_id", "left_semi").select(
+    return counts.join(bounded_broadcast(stops.select("stop_id")), "stop_id", "left_semi").select(
         "timestamp", "stop_id", "vehicles_approaching"
     )
 
@@ -295,10 +296,12 @@ def system_stats_per_snapshot(positions: DataFrame) -> DataFrame:
 
 
 def positions_with_next_stop(positions: DataFrame, stops: DataFrame) -> DataFrame:
-    return with_next_stop(positions, stops).select("id", "stop_id", "next_stop_name", "next_stop_lat", "next_stop_lon")
+    """Every stored position with its next stop; the stops are broadcast after a size check."""
+    return with_next_stop(positions, bounded_broadcast(stops)).select("id", "stop_id", "next_stop_name", "next_stop_lat", "next_stop_lon")
 
 
 def positions_with_route(positions: DataFrame, routes: DataFrame, key: str = "route_short_name") -> DataFrame:
-    out = with_route(positions, routes, key)
+    """Every stored position with its route(s); the routes are broadcast after a size check."""
+    out = with_route(positions, bounded_broadcast(routes), key)
     cols = ["id", "route_id"] + (["matched_route_id"] if key == "route_short_name" else [])
     return out.select(*cols, *ROUTE_DETAIL_COLUMNS)

@@ -94,7 +94,22 @@ class PositionStore:
         )
 
     def is_committed(self, batch_key: str) -> bool:
-        return self.commits().where(F.col("batch_key") == batch_key).limit(1).count() > 0
+        """Looks up one commit folder by name, never the whole commit log."""
+        try:
+            self.spark.read.format("binaryFile").load(f"{self.root}/_commits/batch={_safe_key(batch_key)}").schema
+            return True
+        except AnalysisException:
+            return False
+
+    def weeks(self) -> list:
+        """Distinct week_start of the live folders, from store metadata only."""
+        return sorted(r.week_start for r in self.live_folders().select("week_start").distinct().collect())
+
+    def recent(self, weeks: int = 1) -> DataFrame:
+        """Live rows of the newest `weeks` weeks only; the folder choice uses metadata, not data."""
+        live = self.live_folders()
+        newest = self.weeks()[-weeks:]
+        return self.positions(live.where(F.col("week_start").isin(newest)).collect() if newest else [])
 
     # ------------------------------------------------------------ read
 
@@ -107,7 +122,7 @@ class PositionStore:
         """
         if folders is None:
             folders = self.live_folders().select("batch_key", "attempt", "week_start").collect()
-        if not folders:
+        if len(folders) == 0:
             return self.spark.createDataFrame([], STORE_SCHEMA)
         paths = [f"{self.data}/week_start={r.week_start.isoformat()}/batch={r.batch_key}.{r.attempt}" for r in folders]
         return self.spark.read.schema(STORE_SCHEMA).option("basePath", self.data).parquet(*paths)
