@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
@@ -72,6 +72,10 @@ def export_weeks(positions: DataFrame, weeks: list[dt.date], archive_root: str)
     rows = positions.where(week_col.isin(list(weeks))).select(*POSITION_COLUMNS).withColumns(
         {"iso_year": iso_year("timestamp"), "iso_week": iso_week("timestamp"), "week_start": week_col}
     )
+    # Per-week row counts are observed while the write job reads the rows, so
+    # the weeks are not read a second time just to count them.
+    seen = Observation("exported_rows")
+    rows = rows.observe(seen, *[F.count_if(F.col("week_start") == F.lit(w)).alias(w.isoformat()) for w in weeks])
     keys = [tuple(w.isocalendar())[:2] for w in weeks]
     archived = _archived(spark, archive_root, keys).select("id", "timestamp")
     # Both the de-duplication and the anti join are keyed on (id, timestamp), so
@@ -85,7 +89,27 @@ def export_weeks(positions: DataFrame, weeks: list[dt.date], archive_root: str)
         .partitionBy("iso_year", "iso_week")
         .parquet(archive_root)
     )
-    return rows.groupBy("iso_year", "iso_week", "week_start").agg(F.count(F.lit(1)).alias("rows"))
+    counts = seen.get
+    result = [(*w.isocalendar()[:2], w, counts.get(w.isoformat(), 0)) for w in weeks if counts.get(w.isoformat(), 0) > 0]
+    return spark.createDataFrame(result, WEEK_RESULT)
+
+
+def verify_weeks(archive_weeks: DataFrame, hot_rows: DataFrame) -> dict[tuple[int, int], tuple[int, int, int]]:
+    """Per (iso_year, iso_week): archived rows, hot keys found in the archive, hot keys.
+
+    One full outer join of the two key sets gives all three counts.
+    """
+    a = archive_weeks.select("id", "timestamp", "iso_year", "iso_week", F.lit(True).alias("_a"))
+    h = hot_rows.select("id", "timestamp").distinct().withColumn("_h", F.lit(True))
+    j = a.join(h, ["id", "timestamp"], "full_outer")
+    stats = j.groupBy(
+        F.coalesce("iso_year", iso_year("timestamp")).alias("y"), F.coalesce("iso_week", iso_week("timestamp")).alias("w")
+    ).agg(
+        F.count("_a").alias("archived"),
+        F.count_if(F.col("_a") & F.col("_h")).alias("covered"),
+        F.count("_h").alias("expected"),
+    )
+    return {(r.y, r.w): (r.archived, r.covered, r.expected) for r in stats.collect()}
 
 
 def archive_expired(
@@ -109,28 +133,14 @@ def archive_expired(
     exported = {r.week_start: r for r in export_weeks(week_rows, week_starts, archive_root).collect()}
 
     keys = [(r.iso_year, r.iso_week) for r in exported.values()]
-    in_archive = _archived(spark, archive_root, keys)
-    archived_counts = {
-        (r.iso_year, r.iso_week): r["count"] for r in in_archive.groupBy("iso_year", "iso_week").count().collect()
-    }
-    hot_keys = week_rows.select("id", "timestamp").distinct()
-    covered = {
-        (r.iso_year, r.iso_week): r["count"]
-        for r in in_archive.join(hot_keys, ["id", "timestamp"], "left_semi").groupBy("iso_year", "iso_week").count().collect()
-    }
-    expected = {
-        (r.iso_year, r.iso_week): r["n"]
-        for r in hot_keys.groupBy(iso_year("timestamp").alias("iso_year"), iso_week("timestamp").alias("iso_week"))
-        .agg(F.count(F.lit(1)).alias("n"))
-        .collect()
-    }
-    for k, n in expected.items():
-        if covered.get(k, 0) != n:
-            raise RuntimeError(f"archive check failed for week {k}: {covered.get(k, 0)} of {n} rows archived")
+    checks = verify_weeks(_archived(spark, archive_root, keys), week_rows)
+    for k, (_, covered, expected) in checks.items():
+        if covered != expected:
+            raise RuntimeError(f"archive check failed for week {k}: {covered} of {expected} rows archived")
 
     store.remove_folders(folders)
     result = [
-        (r.iso_year, r.iso_week, r.week_start, archived_counts.get((r.iso_year, r.iso_week), 0), r.rows)
+        (r.iso_year, r.iso_week, r.week_start, checks.get((r.iso_year, r.iso_week), (0, 0, 0))[0], r.rows)
         for r in exported.values()
     ]
     return spark.createDataFrame(result, ARCHIVE_RESULT)
