@@ -15,6 +15,7 @@ from headway.functions.columns import (
     smallest_first,
     stop_key,
     timestamp_text,
+    week_bucket,
     week_start,
 )
 
@@ -33,5 +34,6 @@ __all__ = [
     "smallest_first",
     "stop_key",
     "timestamp_text",
+    "week_bucket",
     "week_start",
 ]

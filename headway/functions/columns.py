@@ -86,6 +86,17 @@ def iso_week(ts: str | Column) -> Column:
     return F.weekofyear(F.to_date(col_(ts))).cast("int")
 
 
+def week_bucket(ts: str | Column) -> Column:
+    """ISO year, ISO week and the week's half-open bounds [week_start, week_end) as a struct."""
+    start = week_start(ts)
+    return F.struct(
+        iso_year(ts).alias("iso_year"),
+        iso_week(ts).alias("iso_week"),
+        start.alias("week_start"),
+        F.date_add(start, 7).alias("week_end"),
+    )
+
+
 def key_text(*parts: str | Column) -> Column:
     """Key parts as text joined by '|', NULL written as ''."""
     return F.concat_ws("|", *[F.coalesce(col_(p).cast("string"), F.lit("")) for p in parts])

@@ -49,7 +49,7 @@ AUDIT_COLUMNS = "status string, files bigint, empty_files bigint, " + ", ".join(
 
 @dataclass
 class ArchiveAudit:
-    """The parts of an archive audit; `summary` is the one-row verdict."""
+    """The parts of an archive audit; `summary` is the one-row result."""
 
     summary: DataFrame
     files: DataFrame | None

@@ -2,7 +2,7 @@
 
 They are written over the raw tables (`vehicle_positions`, `gtfs_routes`,
 `gtfs_stops`, `gtfs_trips`, `gtfs_stop_times`) in the join shape of the
-original API, with no rewrites, so they check the DataFrame plans' rewrites
+API statements, with no rewrites, so they check the DataFrame plans' rewrites
 (aggregate-before-join, semi joins, pushed filters). The dialect is the common
 subset of DuckDB and Spark SQL used by the tests.
 """

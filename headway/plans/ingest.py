@@ -11,10 +11,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from headway.operators.positions import DEFAULT_FEED_TZ, normalize_positions, rejected_rows, stored_rows, validate_positions
-from headway.sources.feed import decode_feed
+from headway.sources.feed import decode_feed, read_feed
 from headway.sources.store import PositionStore
 
 
@@ -43,3 +43,8 @@ def ingest_payloads(payloads: DataFrame, store: PositionStore, batch_key: str, t
     checkpointed = validated.checkpoint(eager=True)
     n = store.append(stored_rows(checkpointed), batch_key, rejects=rejected_rows(checkpointed))
     return IngestResult(batch_key, n)
+
+
+def ingest_batch(spark: SparkSession, landing: str, store_root: str, batch_key: str, tz: str = DEFAULT_FEED_TZ) -> IngestResult:
+    """Ingests every feed file landed under `landing` as one batch (also for backfills)."""
+    return ingest_payloads(read_feed(spark, landing), PositionStore(spark, store_root), batch_key, tz)

@@ -16,7 +16,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
@@ -62,8 +62,9 @@ class ScheduleStore:
     def write(self, version: str, name: str, df: DataFrame) -> int:
         """Writes one table of an unpublished version and returns its row count."""
         path = self.folder(version, name)
-        df.write.mode("errorifexists").parquet(path)
-        return self.spark.read.parquet(path).count()
+        written = Observation(f"rows_{name}")
+        df.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
+        return written.get["rows"]
 
     def publish(self, version: str, tables: dict[str, int]) -> None:
         """Publishes the written tables of `version`; tables not given carry forward."""

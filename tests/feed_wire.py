@@ -193,7 +193,7 @@ def _stop_int(stop_id):
     return n if -(2**31) <= n < 2**31 else None
 
 
-def reference_rows(tables_dir: str, query: str):
+def expected_rows(tables_dir: str, query: str):
     payloads = duckdb.sql(f"SELECT path, length, content FROM read_parquet('{tables_dir}/feed_payloads.parquet')").fetchall()
     for path, length, content in payloads:
         status, header, entities = read_file(bytes(content) if content is not None else b"")

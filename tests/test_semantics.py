@@ -194,3 +194,11 @@ def test_route_lookup_prefers_exact_id(spark):
     assert got["3"] == ("3", 0) and got["9"] == ("AC:9", 1) and got["X"] == ("3", 0)
     (one,) = fleet.route_details(v, routes, "9").collect()
     assert (one.route_id, one.active_vehicles) == ("AC:9", 1)
+
+
+def test_week_bucket_bounds(spark):
+    from headway.functions.columns import week_bucket
+
+    df = spark.createDataFrame([(ts("2027-01-03 23:59:59"),)], "t timestamp_ntz")
+    (b,) = [r.b for r in df.select(week_bucket("t").alias("b")).collect()]
+    assert (b.iso_year, b.iso_week, b.week_start, b.week_end) == (2026, 53, dt.date(2026, 12, 28), dt.date(2027, 1, 4))
