@@ -59,12 +59,6 @@ def _rules(table: str, columns: list[str]) -> list[tuple[Column, str]]:
     return rules
 
 
-def length_violation(table: str, columns: list[str]) -> Column:
-    """True when any text column of the row is longer than its stored limit."""
-    checks = [F.coalesce(F.length(c) > LENGTH_LIMITS[c], F.lit(False)) for c in columns if c in LENGTH_LIMITS]
-    return F.greatest(*checks) if len(checks) > 1 else (checks[0] if checks else F.lit(False))
-
-
 def rule_violations(raw: DataFrame, table: str) -> DataFrame:
     """Rows of one raw schedule table breaking a rule, with every broken rule listed."""
     rules = _rules(table, raw.columns)

@@ -125,7 +125,3 @@ SCHEDULE_FILE_COLUMNS: dict[str, list[str]] = {
     ],
 }
 
-
-def text_schema(columns: list[str]) -> T.StructType:
-    """All-text schema for a schedule file read by header."""
-    return T.StructType([T.StructField(c, T.StringType(), True) for c in columns])

@@ -13,11 +13,22 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from headway.operators.positions import DEFAULT_FEED_TZ
 from headway.plans.ingest import ingest_payloads
 from headway.schemas import PAYLOADS
+
+# Columns of the binary file source; a file stream needs them stated up front.
+BINARY_FILE_SCHEMA = T.StructType(
+    [
+        T.StructField("path", T.StringType(), False),
+        T.StructField("modificationTime", T.TimestampType(), False),
+        T.StructField("length", T.LongType(), False),
+        T.StructField("content", T.BinaryType(), True),
+    ]
+)
 from headway.sources.feed import as_payloads
 from headway.sources.store import PositionStore
 
@@ -30,8 +41,7 @@ def landed_files(spark: SparkSession, landing: str, fmt: str = "binaryFile", max
     service or a replay of an old listing writes them.
     """
     reader = spark.readStream.format(fmt).option("recursiveFileLookup", "true")
-    if fmt != "binaryFile":
-        reader = reader.schema(PAYLOADS)
+    reader = reader.schema(BINARY_FILE_SCHEMA if fmt == "binaryFile" else PAYLOADS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return as_payloads(reader.load(landing))

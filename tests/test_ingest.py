@@ -139,3 +139,31 @@ def test_stream_matches_batch_across_restart(spark, sample, scratch):
     batch_store = PositionStore(spark, f"{scratch}/batch")
     ingest_payloads(sample, batch_store, "all")
     assert streamed == sorted((r.path, r.entity_index) for r in batch_store.read().collect())
+
+
+def _land(folder, files: dict[str, bytes]) -> None:
+    import os
+
+    for name, data in files.items():
+        os.makedirs(os.path.dirname(f"{folder}/{name}"), exist_ok=True)
+        with open(f"{folder}/{name}", "wb") as f:
+            f.write(data)
+
+
+def test_batch_and_stream_over_landed_binary_files(spark, scratch):
+    from headway.plans.ingest import ingest_batch
+
+    good = _feed([_entity("ok", trip={"trip_id": "T2"}, vehicle_id="V2", timestamp=EPOCH,
+                          position={"latitude": 37.5, "longitude": -122.25})]).SerializeToString()
+    landing = f"{scratch}/landing"
+    _land(landing, {"agency=SF/a.pb": good, "agency=SF/b.pb": good[:-2], "agency=SF/c.pb": b""})
+    result = ingest_batch(spark, landing, f"{scratch}/batch", "day-1")
+    assert result.stored == 1
+    assert ingest_batch(spark, landing, f"{scratch}/batch", "day-1").stored == 0
+
+    stream_store = f"{scratch}/stream"
+    ingest_stream(spark, landing, stream_store, f"{scratch}/ckpt", available_now=True).awaitTermination()
+    _land(landing, {"agency=SF/d.pb": good})
+    ingest_stream(spark, landing, stream_store, f"{scratch}/ckpt", available_now=True).awaitTermination()
+    rows = PositionStore(spark, stream_store).read().collect()
+    assert sorted(r.path.rsplit("/", 1)[-1] for r in rows) == ["a.pb", "d.pb"]

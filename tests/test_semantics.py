@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 from helpers import positions, raw_routes, raw_stops, raw_table, ts
-from pyspark.sql import functions as F
 
 from headway.functions.columns import epoch_to_local, iso_week, iso_year, route_type_name, shortest_decimal, week_start
 from headway.operators import aggregates, dimensions
