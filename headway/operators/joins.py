@@ -50,6 +50,9 @@ def with_route(positions: DataFrame, routes: DataFrame, key: str = "route_short_
     name; joined on `route_id` it never repeats. `matched_route_id` is the
     route's own id.
     """
+    if key == "route_short_name":
+        # An empty short name names no route, so '' never matches.
+        routes = routes.where(F.col(key) != "")
     r = routes.select(
         F.col(key).alias("_route_key"),
         F.col("route_id").alias("matched_route_id"),
