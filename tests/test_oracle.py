@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from compare import diff, duck, duck_rows, spark_rows
@@ -59,9 +61,7 @@ FOLDERS = ["sf0.01", "odd"]
 @pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_matches_sql(spark, name, folder):
-    from conftest import data_root
-
-    tables_dir = f"{data_root()}/{folder}"
+    tables_dir = f"{os.environ['TEST_DATA_DIR']}/{folder}"
     job, sql, ordered = CASES[name]
     got = spark_rows(job(spark, tables_dir))
     want = duck_rows(duck(tables_dir), sql)
