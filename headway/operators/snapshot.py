@@ -34,7 +34,9 @@ def latest_per_vehicle(positions: DataFrame, vehicle_id: str | None = None) -> D
 
     A grouped `max` over a (timestamp, id, ...) struct keeps one candidate per
     vehicle in each map task before the shuffle, so a vehicle with a huge
-    history costs no more than one with a short one.
+    history costs no more than one with a short one. The struct holds text, so
+    Spark runs it as a sort-based aggregate: each task sorts only its own split
+    by vehicle, and one row per vehicle and task crosses the shuffle.
     """
     df = positions if vehicle_id is None else positions.where(F.col("vehicle_id") == F.lit(vehicle_id))
     rest = [c for c in POSITION_COLUMNS if c not in ("timestamp", "id", "vehicle_id")]
