@@ -130,3 +130,15 @@ def duplicate_keys(raw_tables: dict[str, DataFrame], positions: DataFrame | None
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def validate_rows(df: DataFrame, table: str) -> DataFrame:
+    """Rule check of one table: 'positions' (normalized feed rows) gains `accepted` and
+    `reject_reason`; a raw schedule table gives its violating rows with reasons."""
+    if table == "positions":
+        from headway.operators.positions import validate_positions
+
+        return validate_positions(df)
+    if table not in SCHEDULE_KEYS:
+        raise ValueError(f"no rules for table {table!r}")
+    return rule_violations(df, table)

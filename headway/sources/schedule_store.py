@@ -75,3 +75,16 @@ class ScheduleStore:
         self.spark.createDataFrame(records, PUBLISHED_SCHEMA).coalesce(1).write.mode("errorifexists").json(
             f"{self.root}/_published/v={version}"
         )
+
+
+def replace_table(df: DataFrame, store_root: str, name: str) -> int:
+    """Replaces all rows of one schedule table by publishing a new version of it.
+
+    Readers switch from the old rows to the new ones at once; the other tables
+    carry forward unchanged. Returns the rows published.
+    """
+    store = ScheduleStore(df.sparkSession, store_root)
+    version = new_version()
+    rows = store.write(version, name, df)
+    store.publish(version, {name: rows})
+    return rows

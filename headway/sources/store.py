@@ -195,3 +195,16 @@ class PositionStore:
             f"{self.root}/_removed/run={run_id}"
         )
         return run_id
+
+
+def append_positions(positions: DataFrame, store_root: str, batch_key: str) -> int:
+    """Appends stored-layout positions to the store under `batch_key`; returns rows stored.
+
+    `week_start` is derived from each row's timestamp when absent, so a late
+    row lands in its own week. An empty batch stores nothing and returns 0.
+    """
+    from headway.functions.columns import week_start
+
+    if "week_start" not in positions.columns:
+        positions = positions.withColumn("week_start", week_start("timestamp"))
+    return PositionStore(positions.sparkSession, store_root).append(positions, batch_key)

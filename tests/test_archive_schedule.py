@@ -147,3 +147,23 @@ def test_refresh_reads_schedule_files(spark, scratch):
     v = positions(spark, [{"vehicle_id": "A", "timestamp": ts("2026-12-01 10:00:00")}])
     counts = {r.table_name: r.rows for r in refresh_schedule(spark, folder, v, f"{scratch}/store").collect()}
     assert counts == {"routes": 1, "stops": 1, "trips": 1, "stop_times": 1}
+
+
+def test_append_and_replace_entry_points(spark, scratch):
+    from headway.operators.quality import validate_rows
+    from headway.sources.schedule_store import replace_table
+    from headway.sources.store import append_positions
+
+    v = positions(spark, [{"vehicle_id": "A", "timestamp": ts("2026-12-31 23:00:00")}, {"vehicle_id": "B", "timestamp": ts("2027-01-01 01:00:00")}])
+    assert append_positions(v, f"{scratch}/hot", "b1") == 2
+    assert append_positions(v, f"{scratch}/hot", "b1") == 0
+    assert PositionStore(spark, f"{scratch}/hot").weeks() == [dt.date(2026, 12, 28)]
+
+    root = f"{scratch}/schedule"
+    stops = raw_table(spark, ["stop_id", "name"], [("1", "A")])
+    assert replace_table(stops, root, "stops") == 1
+    assert replace_table(stops.union(raw_table(spark, ["stop_id", "name"], [("2", "B")])), root, "stops") == 2
+    assert ScheduleStore(spark, root).table("stops").count() == 2
+
+    bad = validate_rows(raw_table(spark, ["stop_id", "stop_name", "stop_lat", "stop_lon"], [(None, "x", "1", "2"), ("7", "y", "n/a", "2")]), "stops")
+    assert sorted(r.reason for r in bad.collect()) == ["stop_id is missing", "stop_lat is not numeric"]
