@@ -1,6 +1,6 @@
 """Schedule refresh: load, check and publish the five schedule tables as one version.
 
-    schedule files (text) -> loaders -> length quarantine -> new version -> publish
+    schedule files (text) -> loaders -> new version (over-long rows held back) -> publish
                           -> reports: row rules, orphan keys, repeated keys
 
 Each table is an independent Spark job; nothing is published until all of
@@ -74,13 +74,13 @@ def refresh_from_tables(
     for name, report in reports.items():
         report.write.mode("errorifexists").parquet(store.folder(version, f"_reports/{name}"))
 
-    counts = {}
+    published = {}
     for name, df in loaded.items():
-        bad = too_long(name)
-        df.where(bad).write.mode("errorifexists").parquet(store.folder(version, f"_quarantine/{name}"))
-        counts[name] = store.write(version, name, df.where(~bad))
-    store.publish(version, counts)
-    return spark.createDataFrame(list(counts.items()), "table_name string, rows bigint")
+        # One pass per table: rows breaking a length limit are held back beside it.
+        folder, kept, _ = store.write_split(version, name, df, too_long(name))
+        published[name] = (folder, kept)
+    store.publish(version, published)
+    return spark.createDataFrame([(n, rows) for n, (_, rows) in published.items()], "table_name string, rows bigint")
 
 
 def refresh_schedule(
@@ -98,6 +98,5 @@ def publish_route_stops(spark: SparkSession, routes: DataFrame, positions: DataF
     """Opt-in step: sets each route's stops from observed positions and publishes the new routes table."""
     store = ScheduleStore(spark, store_root)
     version = new_version()
-    n = store.write(version, "routes", aggregates.update_route_stops(routes, positions))
-    store.publish(version, {"routes": n})
+    store.publish(version, {"routes": store.write(version, "routes", aggregates.update_route_stops(routes, positions))})
     return store.table("routes")

@@ -16,7 +16,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
@@ -59,16 +59,36 @@ class ScheduleStore:
     def folder(self, version: str, name: str) -> str:
         return f"{self.root}/versions/v={version}/{name}"
 
-    def write(self, version: str, name: str, df: DataFrame) -> int:
-        """Writes one table of an unpublished version and returns its row count."""
+    def write(self, version: str, name: str, df: DataFrame) -> tuple[str, int]:
+        """Writes one table of an unpublished version; returns its folder and row count."""
         path = self.folder(version, name)
         written = Observation(f"rows_{name}")
         df.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
-        return written.get["rows"]
-
-    def publish(self, version: str, tables: dict[str, int]) -> None:
-        """Publishes the written tables of `version`; tables not given carry forward."""
-        records = [(version, name, self.folder(version, name), rows) for name, rows in tables.items()]
+        return path, written.get["rows"]
+
+    def write_split(self, version: str, name: str, df: DataFrame, held: Column) -> tuple[str, int, int]:
+        """Writes a table and its held-back rows in one pass over `df`.
+
+        Rows where `held` is true go to `<table>/held=true`, the rest to
+        `<table>/held=false`, which is the table's folder. Returns that folder,
+        the rows kept and the rows held back.
+        """
+        base = self.folder(version, name)
+        seen = Observation(f"split_{name}")
+        flagged = df.withColumn("held", F.coalesce(held, F.lit(False)))
+        flagged = flagged.observe(
+            seen, F.count_if(~F.col("held")).alias("kept"), F.count_if(F.col("held")).alias("held_back")
+        )
+        flagged.write.mode("errorifexists").partitionBy("held").parquet(base)
+        kept, held_back = seen.get["kept"], seen.get["held_back"]
+        folder = f"{base}/held=false"
+        if kept == 0:
+            df.limit(0).write.mode("errorifexists").parquet(folder)
+        return folder, kept, held_back
+
+    def publish(self, version: str, tables: dict[str, tuple[str, int]]) -> None:
+        """Publishes written tables (name -> (folder, rows)); tables not given carry forward."""
+        records = [(version, name, folder, rows) for name, (folder, rows) in tables.items()]
         for name, (_, folder, rows) in self.current().items():
             if name not in tables:
                 records.append((version, name, folder, rows))
@@ -85,6 +105,6 @@ def replace_table(df: DataFrame, store_root: str, name: str) -> int:
     """
     store = ScheduleStore(df.sparkSession, store_root)
     version = new_version()
-    rows = store.write(version, name, df)
-    store.publish(version, {name: rows})
+    folder, rows = store.write(version, name, df)
+    store.publish(version, {name: (folder, rows)})
     return rows
