@@ -26,11 +26,31 @@ DEFAULT_CONF = {
 }
 
 
-def build_session(master: str | None = None, app_name: str = "headway", conf: dict | None = None) -> SparkSession:
+def cluster_conf(total_cores: int) -> dict[str, str]:
+    """Partition sizing for a cluster with `total_cores` executor cores.
+
+    Scan splits of 256 MB keep per-task memory bounded at any table size;
+    three shuffle partitions per core leave room for adaptive execution to
+    coalesce small ones and split skewed ones (a route or a second can hold a
+    large share of rows).
+    """
+    return {
+        "spark.sql.files.maxPartitionBytes": "256m",
+        "spark.sql.shuffle.partitions": str(max(200, 3 * total_cores)),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    }
+
+
+def build_session(
+    master: str | None = None, app_name: str = "headway", conf: dict | None = None, total_cores: int | None = None
+) -> SparkSession:
+    """A session with the engine's defaults, plus partition sizing when `total_cores` is given."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for k, v in {**DEFAULT_CONF, **(conf or {})}.items():
+    sizing = cluster_conf(total_cores) if total_cores else {}
+    for k, v in {**DEFAULT_CONF, **sizing, **(conf or {})}.items():
         builder = builder.config(k, v)
     return builder.getOrCreate()
 
