@@ -167,3 +167,24 @@ def test_batch_and_stream_over_landed_binary_files(spark, scratch):
     ingest_stream(spark, landing, stream_store, f"{scratch}/ckpt", available_now=True).awaitTermination()
     rows = PositionStore(spark, stream_store).read().collect()
     assert sorted(r.path.rsplit("/", 1)[-1] for r in rows) == ["a.pb", "d.pb"]
+
+
+def test_failed_micro_batch_is_retried_not_skipped(spark, sample, scratch, monkeypatch):
+    import headway.streaming.ingest as streaming
+
+    landing = f"{scratch}/landing"
+    sample.write.parquet(landing)
+    ckpt, store_root = f"{scratch}/ckpt", f"{scratch}/store"
+    real = streaming.ingest_payloads
+
+    def failing(*args, **kwargs):
+        raise OSError("store unavailable")  # a made-up outage for the test
+
+    monkeypatch.setattr(streaming, "ingest_payloads", failing)
+    q = ingest_stream(spark, landing, store_root, ckpt, fmt="parquet", available_now=True)
+    with pytest.raises(Exception):
+        q.awaitTermination()
+    monkeypatch.setattr(streaming, "ingest_payloads", real)
+    ingest_stream(spark, landing, store_root, ckpt, fmt="parquet", available_now=True).awaitTermination()
+    rows = PositionStore(spark, store_root).read().collect()
+    assert len(rows) == 4 and len({(r.path, r.entity_index) for r in rows}) == 4
