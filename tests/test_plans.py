@@ -75,3 +75,20 @@ def test_snapshot_on_the_store_prunes_weeks(spark, scratch):
     assert [r.vehicle_id for r in snap.collect()] == ["B"]
     p = plan(snap)
     assert "PartitionFilters: [isnotnull(week_start" in p and "week_start" in p.split("PartitionFilters:")[1].split("\n")[0]
+
+
+def test_recent_week_snapshot_matches_full_store(spark, scratch):
+    store = PositionStore(spark, scratch)
+    v = positions(spark, [
+        {"vehicle_id": "A", "timestamp": ts("2026-12-30 10:00:00")},
+        {"vehicle_id": "B", "timestamp": ts("2027-01-03 22:00:00")},
+        {"vehicle_id": "C", "timestamp": ts("2027-01-03 22:00:00")},
+        {"vehicle_id": "D", "timestamp": ts("2026-12-20 08:00:00")},
+    ])
+    store.append(v.withColumn("week_start", week_start("timestamp")), "b1")
+    late = positions(spark, [{"id": 50, "vehicle_id": "E", "timestamp": ts("2026-12-01 09:00:00")}])
+    store.append(late.withColumn("week_start", week_start("timestamp")), "b2")
+    recent = store.recent(1)
+    assert {r.week_start for r in recent.select("week_start").distinct().collect()} == {ts("2026-12-28 00:00:00").date()}
+    got = sorted(r.vehicle_id for r in latest_snapshot(recent).collect())
+    assert got == sorted(r.vehicle_id for r in latest_snapshot(store.positions()).collect()) == ["B", "C"]
