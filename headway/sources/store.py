@@ -146,7 +146,10 @@ class PositionStore:
         key = _safe_key(batch_key)
         if self.is_committed(key):
             return 0
-        attempt = uuid.uuid4().hex[:12]
+        # The leading letter keeps `batch=<key>.<attempt>` folder names text when
+        # partition values are inferred (a key like "7" with an all-digit attempt
+        # would otherwise read back as a number).
+        attempt = "a" + uuid.uuid4().hex[:11]
         cols = [F.col(f.name).cast(f.dataType) if f.name in rows.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in STORE_ROW.fields]
         out = rows.select(*cols, F.col("week_start").cast("date"), F.lit(f"{key}.{attempt}").alias("batch"))
         if rejects is not None:

@@ -188,3 +188,11 @@ def test_failed_micro_batch_is_retried_not_skipped(spark, sample, scratch, monke
     ingest_stream(spark, landing, store_root, ckpt, fmt="parquet", available_now=True).awaitTermination()
     rows = PositionStore(spark, store_root).read().collect()
     assert len(rows) == 4 and len({(r.path, r.entity_index) for r in rows}) == 4
+
+
+def test_numeric_batch_keys_keep_their_rejects(spark, sample, scratch):
+    store = PositionStore(spark, scratch)
+    ingest_payloads(sample, store, "20270104")
+    batches = {r.batch for r in store.rejects().select("batch").distinct().collect()}
+    assert len(batches) == 1 and next(iter(batches)).startswith("20270104.a")
+    assert store.rejects().count() == 4
