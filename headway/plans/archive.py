@@ -16,10 +16,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from headway.functions.columns import iso_week, iso_year
 from headway.schemas import POSITION_COLUMNS, POSITIONS
+from headway.sources.files import exists
 from headway.sources.store import PositionStore
 
 ARCHIVE_SCHEMA = T.StructType(
@@ -30,14 +30,6 @@ WEEK_RESULT = "iso_year int, iso_week int, week_start date, rows bigint"
 ARCHIVE_RESULT = "iso_year int, iso_week int, week_start date, rows_archived bigint, rows_removed bigint"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.format("binaryFile").load(path).schema
-        return True
-    except AnalysisException:
-        return False
-
-
 def _archived(spark: SparkSession, archive_root: str, weeks: list[tuple[int, int]]) -> DataFrame:
     """Archived rows of the given (iso_year, iso_week) partitions.
 
@@ -46,7 +38,7 @@ def _archived(spark: SparkSession, archive_root: str, weeks: list[tuple[int, int
     """
     root = archive_root.rstrip("/")
     paths = [f"{root}/iso_year={y}/iso_week={w}" for y, w in sorted(set(weeks))]
-    paths = [p for p in paths if _exists(spark, p)]
+    paths = [p for p in paths if exists(spark, p)]
     if not paths:
         return spark.createDataFrame([], ARCHIVE_SCHEMA)
     return spark.read.schema(ARCHIVE_SCHEMA).option("basePath", root).parquet(*paths)

@@ -28,3 +28,17 @@ def read_bytes(path: str) -> bytes:
     filesystem, p = arrow_fs(path)
     with filesystem.open_input_stream(p) as f:
         return f.read()
+
+
+def exists(spark, path: str) -> bool:
+    """True when `path` (a file, folder or glob) names at least one file.
+
+    Uses the binary file source's listing, which reads no file content.
+    """
+    from pyspark.sql.utils import AnalysisException
+
+    try:
+        spark.read.format("binaryFile").load(path).schema
+        return True
+    except AnalysisException:
+        return False

@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from headway.schemas import POSITION_COLUMNS, POSITIONS
+from headway.sources.files import exists
 
 LINEAGE = [
     T.StructField("path", T.StringType(), True),
@@ -95,11 +96,7 @@ class PositionStore:
 
     def is_committed(self, batch_key: str) -> bool:
         """Looks up one commit folder by name, never the whole commit log."""
-        try:
-            self.spark.read.format("binaryFile").load(f"{self.root}/_commits/batch={_safe_key(batch_key)}").schema
-            return True
-        except AnalysisException:
-            return False
+        return exists(self.spark, f"{self.root}/_commits/batch={_safe_key(batch_key)}")
 
     def weeks(self) -> list:
         """Distinct week_start of the live folders, from store metadata only."""
@@ -167,20 +164,13 @@ class PositionStore:
             .groupBy("week_start")
             .count()
             .collect()
-        ) if self._wrote_any(key, attempt) else []
+        ) if exists(self.spark, f"{self.data}/week_start=*/batch={key}.{attempt}") else []
         records = [(key, attempt, r["week_start"], r["count"]) for r in written] or [(key, attempt, None, 0)]
         self.spark.createDataFrame(records, COMMIT_SCHEMA).coalesce(1).write.mode("errorifexists").json(
             f"{self.root}/_commits/batch={key}"
         )
         return sum(r[3] for r in records)
 
-    def _wrote_any(self, key: str, attempt: str) -> bool:
-        try:
-            self.spark.read.format("binaryFile").load(f"{self.data}/week_start=*/batch={key}.{attempt}").schema
-            return True
-        except AnalysisException:
-            return False
-
     def rejects(self) -> DataFrame | None:
         """Rejected rows of committed attempts, with their `batch` folder name."""
         try:
