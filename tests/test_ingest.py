@@ -125,6 +125,10 @@ def test_store_replay_is_idempotent(spark, sample, scratch):
     assert len(rows) == 4 and len({r.id for r in rows}) == 4
     assert {r.path for r in rows} == {"f/good.pb", "f/good-retry.pb"}
     assert store.rejects().count() == 4
+    # Stored plus rejected rows are exactly the decoded vehicle rows.
+    decoded = {(r.path, r.entity_index) for r in normalize_positions(decode_feed(sample)).collect()}
+    kept = {(r.path, r.entity_index) for r in rows} | {(r.path, r.entity_index) for r in store.rejects().collect()}
+    assert kept == decoded and len(decoded) == 8
 
 
 def test_stream_matches_batch_across_restart(spark, sample, scratch):
