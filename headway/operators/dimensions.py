@@ -29,8 +29,8 @@ def with_columns(raw: DataFrame, names: list[str]) -> DataFrame:
 
 
 def keep_first(df: DataFrame, keys: list[str], order: list[str | Column], values: list[str]) -> DataFrame:
-    """One row per key: the row smallest by `order` (NULLs last), ties broken by `values`."""
-    packed = F.struct(smallest_first(*order).alias("o"), F.struct(*values).alias("r"))
+    """One row per key: the row smallest by `order`, ties broken by `values`, NULLs last throughout."""
+    packed = F.struct(smallest_first(*order, *values).alias("o"), F.struct(*values).alias("r"))
     return df.groupBy(*keys).agg(F.min(packed).alias("_m")).select(*keys, *[F.col(f"_m.r.{v}").alias(v) for v in values])
 
 

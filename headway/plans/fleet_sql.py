@@ -29,7 +29,8 @@ stops AS (
   SELECT stop_id, stop_name AS name, TRY_CAST(trim(stop_lat) AS DOUBLE) AS lat, TRY_CAST(trim(stop_lon) AS DOUBLE) AS lon
   FROM (
     SELECT *, row_number() OVER (
-      PARTITION BY stop_id ORDER BY stop_name ASC NULLS LAST, stop_lat NULLS LAST, stop_lon NULLS LAST) AS rn
+      PARTITION BY stop_id ORDER BY stop_name ASC NULLS LAST, TRY_CAST(trim(stop_lat) AS DOUBLE) NULLS LAST,
+      TRY_CAST(trim(stop_lon) AS DOUBLE) NULLS LAST) AS rn
     FROM gtfs_stops WHERE stop_id IS NOT NULL)
   WHERE rn = 1)"""
 

@@ -201,3 +201,14 @@ def test_week_bucket_bounds(spark):
     df = spark.createDataFrame([(ts("2027-01-03 23:59:59"),)], "t timestamp_ntz")
     (b,) = [r.b for r in df.select(week_bucket("t").alias("b")).collect()]
     assert (b.iso_year, b.iso_week, b.week_start, b.week_end) == (2026, 53, dt.date(2026, 12, 28), dt.date(2027, 1, 4))
+
+
+def test_repeated_trip_ties_prefer_set_values(spark):
+    raw = raw_table(spark, ["trip_id", "route_id", "shape_id", "direction_id"], [
+        ("SF:t", "SF:1", None, "0"),
+        ("SF:t", "SF:1", "SF:s", "0"),
+        ("SF:t", None, "SF:z", "1"),
+        ("SF:t", "SF:1", "SF:s", "0"),
+    ])
+    (row,) = dimensions.load_trips(raw).collect()
+    assert (row.route_id, row.shape_id, row.direction_id) == ("SF:1", "SF:s", 0)
