@@ -2,6 +2,7 @@
 
 from headway.functions.columns import (
     ROUTE_TYPE_NAMES,
+    archive_week,
     epoch_to_local,
     is_bad_double,
     is_bad_int,
@@ -21,6 +22,7 @@ from headway.functions.columns import (
 
 __all__ = [
     "ROUTE_TYPE_NAMES",
+    "archive_week",
     "epoch_to_local",
     "is_bad_double",
     "is_bad_int",

@@ -97,6 +97,24 @@ def week_bucket(ts: str | Column) -> Column:
     )
 
 
+def archive_week(path: str | Column) -> Column:
+    """ISO year and week named by an archive file path, in either layout.
+
+    `.../iso_year=2026/iso_week=51/part-0.parquet` and `.../2026/51.parquet`
+    both give (2026, 51); any other path gives NULLs.
+    """
+    p = col_(path)
+    hive = r"iso_year=(\d{4})/iso_week=(\d{1,2})/[^/]*$"
+    flat = r"/(\d{4})/(\d{1,2})\.parquet$"
+    year = F.coalesce(
+        F.nullif(F.regexp_extract(p, hive, 1), F.lit("")), F.nullif(F.regexp_extract(p, flat, 1), F.lit(""))
+    )
+    week = F.coalesce(
+        F.nullif(F.regexp_extract(p, hive, 2), F.lit("")), F.nullif(F.regexp_extract(p, flat, 2), F.lit(""))
+    )
+    return F.struct(year.cast("int").alias("iso_year"), week.cast("int").alias("iso_week"))
+
+
 def key_text(*parts: str | Column) -> Column:
     """Key parts as text joined by '|', NULL written as ''."""
     return F.concat_ws("|", *[F.coalesce(col_(p).cast("string"), F.lit("")) for p in parts])

@@ -212,3 +212,16 @@ def test_repeated_trip_ties_prefer_set_values(spark):
     ])
     (row,) = dimensions.load_trips(raw).collect()
     assert (row.route_id, row.shape_id, row.direction_id) == ("SF:1", "SF:s", 0)
+
+
+def test_archive_week_from_either_layout(spark):
+    from headway.functions.columns import archive_week
+
+    paths = [
+        "s3a://b/vehicle_records/iso_year=2026/iso_week=51/part-00003-x.snappy.parquet",
+        "file:/data/vehicle_records/2026/9.parquet",
+        "file:/data/vehicle_records/2026/notes.txt",
+    ]
+    df = spark.createDataFrame([(p,) for p in paths], "p string")
+    got = [(r.w.iso_year, r.w.iso_week) for r in df.select(archive_week("p").alias("w")).collect()]
+    assert got == [(2026, 51), (2026, 9), (None, None)]
