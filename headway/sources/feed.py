@@ -266,7 +266,9 @@ def decode_feed(payloads: DataFrame) -> DataFrame:
 
     File-level columns (status, header time, entity counts) repeat on each
     entity row. A valid file without entities gives a single row with NULL
-    `entity_index` and NULL `error`.
+    `entity_index` and NULL `error`. Input batches are bounded in bytes by
+    `spark.sql.execution.arrow.maxBytesPerBatch` and output batches hold at
+    most 8192 rows, so large feed files never pile up in one worker.
     """
     return payloads.select("path", "length", "content").mapInArrow(_decode_batches, DECODED_DDL)
 
