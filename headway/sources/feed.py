@@ -157,37 +157,51 @@ def _opt(msg, name):
     return getattr(msg, name) if msg.HasField(name) else None
 
 
-def decode_payload(cls, path: str, length: int | None, content: bytes | None) -> Iterator[dict]:
-    """Rows of one landed file: one per entity, or a single file-level row."""
+def _text(msg, name):
+    """A string field's value; proto2 does not check UTF-8, so invalid text arrives as bytes."""
+    value = getattr(msg, name) if msg.HasField(name) else None
+    if isinstance(value, bytes):
+        raise ValueError(f"field {name} is not UTF-8 text")
+    return value
+
+
+def decode_payload(cls, path: str, length: int | None, content: bytes | None) -> list[dict]:
+    """Rows of one landed file: one per entity, or a single file-level row.
+
+    Any failure to read the file, including text that is not valid UTF-8,
+    turns the whole file into one 'corrupt' row; it never fails the task.
+    """
     base = {"path": path, "length": length}
     if not content:
-        yield {**base, "status": "empty", "error": "empty payload"}
-        return
-    msg = cls()
+        return [{**base, "status": "empty", "error": "empty payload"}]
     try:
-        msg.ParseFromString(content)
+        return _entity_rows(cls, base, content)
     except Exception as exc:
-        yield {**base, "status": "corrupt", "error": f"not a feed message: {exc}"}
-        return
+        return [{**base, "status": "corrupt", "error": f"not a feed message: {exc}"}]
+
+
+def _entity_rows(cls, base: dict, content: bytes) -> list[dict]:
+    msg = cls()
+    msg.ParseFromString(content)
     if not msg.IsInitialized():
         missing = ", ".join(msg.FindInitializationErrors()[:3])
-        yield {**base, "status": "corrupt", "error": f"missing required fields: {missing}"}
-        return
+        return [{**base, "status": "corrupt", "error": f"missing required fields: {missing}"}]
     entities = msg.entity
-    base.update(
-        status="ok",
-        header_epoch=_opt(msg.header, "timestamp"),
-        entity_count=len(entities),
-        vehicle_entities=sum(1 for e in entities if e.HasField("vehicle")),
-    )
+    base = {
+        **base,
+        "status": "ok",
+        "header_epoch": _opt(msg.header, "timestamp"),
+        "entity_count": len(entities),
+        "vehicle_entities": sum(1 for e in entities if e.HasField("vehicle")),
+    }
     if not entities:
-        yield base
-        return
+        return [base]
+    rows = []
     for i, e in enumerate(entities):
         row = {
             **base,
             "entity_index": i,
-            "entity_id": e.id,
+            "entity_id": _text(e, "id"),
             "is_deleted": _opt(e, "is_deleted"),
             "has_vehicle": e.HasField("vehicle"),
             "has_trip_update": e.HasField("trip_update"),
@@ -199,8 +213,8 @@ def decode_payload(cls, path: str, length: int | None, content: bytes | None) ->
             row["has_trip"] = v.HasField("trip")
             if row["has_trip"]:
                 row.update(
-                    trip_id=_opt(v.trip, "trip_id"),
-                    route_id=_opt(v.trip, "route_id"),
+                    trip_id=_text(v.trip, "trip_id"),
+                    route_id=_text(v.trip, "route_id"),
                     direction_id=_opt(v.trip, "direction_id"),
                 )
             row["has_position"] = v.HasField("position")
@@ -214,12 +228,13 @@ def decode_payload(cls, path: str, length: int | None, content: bytes | None) ->
                 )
             row["current_stop_sequence"] = _opt(v, "current_stop_sequence")
             row["current_status"] = _opt(v, "current_status")
-            row["stop_id"] = _opt(v, "stop_id")
+            row["stop_id"] = _text(v, "stop_id")
             row["has_descriptor"] = v.HasField("vehicle")
             if row["has_descriptor"]:
-                row["vehicle_id"] = _opt(v.vehicle, "id")
+                row["vehicle_id"] = _text(v.vehicle, "id")
             row["occupancy_status"] = _opt(v, "occupancy_status")
-        yield row
+        rows.append(row)
+    return rows
 
 
 def _decode_batches(batches: Iterator[pa.RecordBatch], rows_per_batch: int = 8192) -> Iterator[pa.RecordBatch]:

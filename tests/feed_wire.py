@@ -145,9 +145,11 @@ def read_file(content: bytes):
         if header is None or last(header, 1, 2) is None:
             raise Corrupt("header")
         entities = [message(v) for w, v in feed.get(2, []) if w == 2]
-        for e in entities:
+        for i, e in enumerate(entities):
             check_required(e)
             text(e, 1)
+            if merged(e, 4) is not None:
+                vehicle_row("", i, e)
         return "ok", last(header, 3, 0), entities
     except (Corrupt, UnicodeDecodeError):
         return "corrupt", None, []

@@ -200,3 +200,11 @@ def test_numeric_batch_keys_keep_their_rejects(spark, sample, scratch):
     batches = {r.batch for r in store.rejects().select("batch").distinct().collect()}
     assert len(batches) == 1 and next(iter(batches)).startswith("20270104.a")
     assert store.rejects().count() == 4
+
+
+def test_invalid_text_marks_the_file_corrupt(spark):
+    # Hand-encoded feed whose entity id is the single byte 0xFF (not UTF-8), made up for the test.
+    bad_text = bytes([0x0A, 0x05, 0x0A, 0x03]) + b"2.0" + bytes([0x12, 0x03, 0x0A, 0x01, 0xFF])
+    good = _feed([_entity("ok", vehicle_id="V", timestamp=EPOCH)]).SerializeToString()
+    got = {r.path: r.status for r in feed_file_summary(decode_feed(payloads(spark, {"bad.pb": bad_text, "good.pb": good}))).collect()}
+    assert got == {"bad.pb": "corrupt", "good.pb": "ok"}
