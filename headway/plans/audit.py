@@ -69,7 +69,7 @@ def audit_archive(spark: SparkSession, root: str, year: int | None = None) -> Ar
         row = [("no_files", 0, 0) + (None,) * 8]
         return ArchiveAudit(spark.createDataFrame(row, AUDIT_COLUMNS), None, None, None)
     footers = file_footers(listing)
-    content = read_position_files(spark, footers)
+    content = read_position_files(spark, footers, skip_unreadable=True)
     s = history_summary(content)
     files = footers.agg(F.count(F.lit(1))).scalar()
     empty = footers.agg(F.count(F.when(F.col("rows") == 0, 1))).scalar()

@@ -46,7 +46,7 @@ ARROW_POSITIONS = pa.schema(
     ]
 )
 
-FOOTER_DDL = "path string, rows bigint, columns array<string>, native boolean"
+FOOTER_DDL = "path string, rows bigint, columns array<string>, native boolean, error string"
 
 
 def _is_native(schema: pa.Schema) -> bool:
@@ -61,18 +61,28 @@ def _is_native(schema: pa.Schema) -> bool:
 
 def _footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rb in batches:
-        out = {"path": [], "rows": [], "columns": [], "native": []}
+        out = {"path": [], "rows": [], "columns": [], "native": [], "error": []}
         for path in rb.column("path").to_pylist():
-            f = _open(path)
-            schema = f.schema_arrow
+            try:
+                f = _open(path)
+                schema = f.schema_arrow
+                row = (f.metadata.num_rows, list(schema.names), _is_native(schema), None)
+            except Exception as exc:
+                # An unreadable file is reported, not fatal: the audit must list it.
+                row = (None, None, None, f"unreadable Parquet footer: {exc}")
             out["path"].append(path)
-            out["rows"].append(f.metadata.num_rows)
-            out["columns"].append(list(schema.names))
-            out["native"].append(_is_native(schema))
+            for k, v in zip(("rows", "columns", "native", "error"), row):
+                out[k].append(v)
         yield pa.RecordBatch.from_pydict(
             out,
             schema=pa.schema(
-                [("path", pa.string()), ("rows", pa.int64()), ("columns", pa.list_(pa.string())), ("native", pa.bool_())]
+                [
+                    ("path", pa.string()),
+                    ("rows", pa.int64()),
+                    ("columns", pa.list_(pa.string())),
+                    ("native", pa.bool_()),
+                    ("error", pa.string()),
+                ]
             ),
         )
 
@@ -134,13 +144,19 @@ def _read_legacy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield pa.RecordBatch.from_arrays(cols, schema=ARROW_POSITIONS)
 
 
-def read_position_files(spark: SparkSession, footers: DataFrame) -> DataFrame:
+def read_position_files(spark: SparkSession, footers: DataFrame, skip_unreadable: bool = False) -> DataFrame:
     """All rows of the given files as the 15 declared position columns, repeats kept.
 
     `footers` is the output of `file_footers`; only its (small) path and type
-    check columns are brought to the driver to split the read in two.
+    check columns are brought to the driver to split the read in two. A file
+    whose footer cannot be read fails the read, unless `skip_unreadable` (for
+    audits, which report such files separately).
     """
-    files = footers.select("path", "native").collect()
+    files = footers.select("path", "native", "error").collect()
+    broken = [r.path for r in files if r.error is not None]
+    files = [r for r in files if r.error is None]
+    if broken and not skip_unreadable:
+        raise ValueError(f"{len(broken)} archive file(s) cannot be read, e.g. {broken[0]}")
     native = [r.path for r in files if r.native]
     legacy = [r.path for r in files if not r.native]
     frames = []

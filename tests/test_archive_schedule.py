@@ -167,3 +167,30 @@ def test_append_and_replace_entry_points(spark, scratch):
 
     bad = validate_rows(raw_table(spark, ["stop_id", "stop_name", "stop_lat", "stop_lon"], [(None, "x", "1", "2"), ("7", "y", "n/a", "2")]), "stops")
     assert sorted(r.reason for r in bad.collect()) == ["stop_id is missing", "stop_lat is not numeric"]
+
+
+def test_unreadable_archive_file_is_reported(spark, scratch):
+    root = f"{scratch}/vehicle_records"
+    os.makedirs(f"{root}/2025")
+    with open(f"{root}/2025/7.parquet", "wb") as f:
+        f.write(b"not parquet at all")  # a made-up broken file for the test
+    pq.write_table(ARROW_POSITIONS.empty_table(), f"{root}/2025/8.parquet")
+    stats = {r.file_name: (r.rows, r.is_empty) for r in archive_file_stats(spark, root, 2025).collect()}
+    assert stats == {"2025/7.parquet": (None, None), "2025/8.parquet": (0, True)}
+    with pytest.raises(ValueError, match="cannot be read"):
+        read_archive(spark, root, 2025)
+
+
+def test_audit_counts_readable_files_and_lists_broken_ones(spark, scratch):
+    from headway.plans.audit import audit_archive
+
+    root = f"{scratch}/vehicle_records"
+    os.makedirs(f"{root}/2025")
+    with open(f"{root}/2025/7.parquet", "wb") as f:
+        f.write(b"not parquet at all")  # a made-up broken file for the test
+    rows = {c: [None] for c in POSITION_COLUMNS} | {"id": [1], "vehicle_id": ["A"], "timestamp": [dt.datetime(2025, 2, 20, 9)], "active": [True]}
+    pq.write_table(pa.table(rows, schema=ARROW_POSITIONS), f"{root}/2025/8.parquet")
+    audit = audit_archive(spark, root, 2025)
+    (s,) = audit.summary.collect()
+    assert (s.status, s.files, s.empty_files, s.total_rows) == ("ok", 2, 0, 1)
+    assert [r.file_name for r in audit.files.where("rows IS NULL").collect()] == ["2025/7.parquet"]
