@@ -80,7 +80,8 @@ def _unpacker(staging: str):
                                     n += len(chunk)
                             for k, v in (("archive", path), ("member", member), ("bytes", n), ("staged_path", target), ("error", None)):
                                 out[k].append(v)
-                except (zipfile.BadZipFile, OSError, EOFError) as exc:
+                except Exception as exc:
+                    # A broken archive becomes an error row of the manifest, never a failed task.
                     for k, v in (("archive", path), ("member", None), ("bytes", None), ("staged_path", None), ("error", str(exc))):
                         out[k].append(v)
             yield pa.RecordBatch.from_pydict(

@@ -194,3 +194,20 @@ def test_audit_counts_readable_files_and_lists_broken_ones(spark, scratch):
     (s,) = audit.summary.collect()
     assert (s.status, s.files, s.empty_files, s.total_rows) == ("ok", 2, 0, 1)
     assert [r.file_name for r in audit.files.where("rows IS NULL").collect()] == ["2025/7.parquet"]
+
+
+def test_unpack_reports_broken_archives(spark, scratch):
+    import zipfile
+
+    from headway.sources.schedule_files import unpack_schedules
+
+    zips = f"{scratch}/zips"
+    os.makedirs(zips)
+    with zipfile.ZipFile(f"{zips}/good.zip", "w") as zf:
+        zf.writestr("stops.txt", "stop_id,stop_name\n1,A\n")
+    with open(f"{zips}/broken.zip", "wb") as f:
+        f.write(b"PK\x03\x04 truncated")  # a made-up broken archive for the test
+    rows = unpack_schedules(spark, zips, f"{scratch}/staging").collect()
+    got = sorted((r.archive.rsplit("/", 1)[-1], r.member, r.error is None) for r in rows)
+    assert got == [("broken.zip", None, False), ("good.zip", "stops.txt", True)]
+    assert read_schedule(spark, f"{scratch}/staging/good", "stops").collect()[0].stop_name == "A"
