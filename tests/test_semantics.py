@@ -225,3 +225,21 @@ def test_archive_week_from_either_layout(spark):
     df = spark.createDataFrame([(p,) for p in paths], "p string")
     got = [(r.w.iso_year, r.w.iso_week) for r in df.select(archive_week("p").alias("w")).collect()]
     assert got == [(2026, 51), (2026, 9), (None, None)]
+
+
+def test_one_key_lookups_of_unknown_keys_give_no_rows(spark):
+    routes = dimensions.clean_routes(raw_routes(spark, [{"route_id": "SF:1", "route_short_name": "1"}]))
+    stops = dimensions.clean_stops(raw_stops(spark, [{"stop_id": "7", "stop_name": "Main"}]))
+    v = positions(spark, [
+        {"vehicle_id": "A", "route_id": "1", "stop_id": 7, "timestamp": ts("2026-12-01 10:00:00")},
+        {"vehicle_id": "B", "route_id": "SF:1", "stop_id": 7, "timestamp": ts("2026-12-01 10:00:00")},
+    ])
+    assert fleet.vehicle_details(v, routes, stops, "nope").count() == 0
+    assert fleet.route_details(v, routes, "nope").count() == 0
+    assert fleet.stop_details(v, stops, "nope").count() == 0
+    (one,) = fleet.stop_details(v, stops, "7").collect()
+    assert one.vehicles_approaching == 2
+    assert fleet.current_vehicles(v, routes, stops, "").count() == 2
+    assert [r.vehicle_id for r in fleet.current_vehicles(v, routes, stops, "1").collect()] == ["A"]
+    (idle,) = fleet.route_details(positions(spark, [{"vehicle_id": "C", "route_id": "x", "timestamp": ts("2026-12-01 10:00:00")}]), routes, "1").collect()
+    assert (idle.route_id, idle.active_vehicles) == ("SF:1", 0)
