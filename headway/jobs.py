@@ -324,7 +324,7 @@ def schedule_duplicate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def feed_file_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per landed feed file: status, header time and entity counts."""
-    return feed.feed_file_summary(feed.decode_feed(Tables(spark, tables_dir).payloads))
+    return feed.feed_file_summary(feed.decode_files(Tables(spark, tables_dir).payloads))
 
 
 def decode_feed_entities(spark: SparkSession, tables_dir: str) -> DataFrame:

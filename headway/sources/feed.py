@@ -237,7 +237,9 @@ def _entity_rows(cls, base: dict, content: bytes) -> list[dict]:
     return rows
 
 
-def _decode_batches(batches: Iterator[pa.RecordBatch], rows_per_batch: int = 8192) -> Iterator[pa.RecordBatch]:
+def _decode_batches(
+    batches: Iterator[pa.RecordBatch], rows_per_batch: int = 8192, files_only: bool = False
+) -> Iterator[pa.RecordBatch]:
     cls = feed_message_class()
     names = DECODED_ARROW.names
     buf: list[dict] = []
@@ -251,7 +253,8 @@ def _decode_batches(batches: Iterator[pa.RecordBatch], rows_per_batch: int = 819
         lengths = rb.column("length").to_pylist()
         contents = rb.column("content").to_pylist()
         for path, length, content in zip(paths, lengths, contents):
-            buf.extend(decode_payload(cls, path, length, content))
+            rows = decode_payload(cls, path, length, content)
+            buf.extend(rows[:1] if files_only else rows)
             if len(buf) >= rows_per_batch:
                 yield flush()
                 buf = []
@@ -288,6 +291,19 @@ def decode_feed(payloads: DataFrame) -> DataFrame:
     return payloads.select("path", "length", "content").mapInArrow(_decode_batches, DECODED_DDL)
 
 
+def _decode_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return _decode_batches(batches, files_only=True)
+
+
+def decode_files(payloads: DataFrame) -> DataFrame:
+    """One decoded row per landed file (its first row), for file-level summaries.
+
+    Files are parsed and checked exactly as in `decode_feed`, but entity rows
+    never leave the Python worker.
+    """
+    return payloads.select("path", "length", "content").mapInArrow(_decode_files, DECODED_DDL)
+
+
 def feed_file_summary(decoded: DataFrame) -> DataFrame:
     """One row per landed file: status, header time and entity counts (NULL unless 'ok').
 

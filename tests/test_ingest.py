@@ -208,3 +208,11 @@ def test_invalid_text_marks_the_file_corrupt(spark):
     good = _feed([_entity("ok", vehicle_id="V", timestamp=EPOCH)]).SerializeToString()
     got = {r.path: r.status for r in feed_file_summary(decode_feed(payloads(spark, {"bad.pb": bad_text, "good.pb": good}))).collect()}
     assert got == {"bad.pb": "corrupt", "good.pb": "ok"}
+
+
+def test_file_level_decode_gives_the_same_summary(spark, sample):
+    from headway.sources.feed import decode_files
+
+    full = sorted(tuple(r) for r in feed_file_summary(decode_feed(sample)).collect())
+    files = sorted(tuple(r) for r in feed_file_summary(decode_files(sample)).collect())
+    assert full == files and len(files) == 6
