@@ -23,6 +23,10 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.compression.codec": "snappy",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Ingest checkpoints each decoded batch once; let Spark drop those files
+    # when the batch is no longer referenced, so a long-running stream does
+    # not grow the checkpoint folder without bound.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
