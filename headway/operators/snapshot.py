@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from headway.schemas import POSITION_COLUMNS
 
 
 def latest_snapshot(positions: DataFrame) -> DataFrame:
@@ -37,11 +36,13 @@ def latest_per_vehicle(positions: DataFrame, vehicle_id: str | None = None) -> D
     history costs no more than one with a short one. The struct holds text, so
     Spark runs it as a sort-based aggregate: each task sorts only its own split
     by vehicle, and one row per vehicle and task crosses the shuffle.
+    The result keeps the input's columns, so a caller that selects only the
+    columns it needs first also prunes the scan.
     """
     df = positions if vehicle_id is None else positions.where(F.col("vehicle_id") == F.lit(vehicle_id))
-    rest = [c for c in POSITION_COLUMNS if c not in ("timestamp", "id", "vehicle_id")]
+    rest = [c for c in df.columns if c not in ("timestamp", "id", "vehicle_id")]
     newest = df.groupBy("vehicle_id").agg(F.max(F.struct("timestamp", "id", *rest)).alias("_r"))
-    return newest.select(*[F.col("vehicle_id") if c == "vehicle_id" else F.col(f"_r.{c}").alias(c) for c in POSITION_COLUMNS])
+    return newest.select(*[F.col("vehicle_id") if c == "vehicle_id" else F.col(f"_r.{c}").alias(c) for c in df.columns])
 
 
 def rows_per_timestamp(positions: DataFrame, ts_col: str = "timestamp") -> DataFrame:

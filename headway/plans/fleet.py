@@ -79,14 +79,19 @@ def _vehicle_details(newest: DataFrame, routes: DataFrame, stops: DataFrame) ->
     )
 
 
+def _detail_input(positions: DataFrame) -> DataFrame:
+    """Only the columns vehicle details use (id breaks timestamp ties), so the scan is pruned."""
+    return positions.select("id", *VEHICLE_COLUMNS, "stop_id")
+
+
 def vehicle_details(positions: DataFrame, routes: DataFrame, stops: DataFrame, vehicle_id: str) -> DataFrame:
     """Newest row of one vehicle anywhere in history, with stop details and its route by id."""
-    return _vehicle_details(latest_per_vehicle(positions, vehicle_id), routes, stops)
+    return _vehicle_details(latest_per_vehicle(_detail_input(positions), vehicle_id), routes, stops)
 
 
 def fleet_vehicle_details(positions: DataFrame, routes: DataFrame, stops: DataFrame) -> DataFrame:
     """Vehicle details of every vehicle in one job."""
-    return _vehicle_details(latest_per_vehicle(positions), routes, stops)
+    return _vehicle_details(latest_per_vehicle(_detail_input(positions)), routes, stops)
 
 
 # ---------------------------------------------------------------- routes
