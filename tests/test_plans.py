@@ -92,3 +92,9 @@ def test_recent_week_snapshot_matches_full_store(spark, scratch):
     assert {r.week_start for r in recent.select("week_start").distinct().collect()} == {ts("2026-12-28 00:00:00").date()}
     got = sorted(r.vehicle_id for r in latest_snapshot(recent).collect())
     assert got == sorted(r.vehicle_id for r in latest_snapshot(store.positions()).collect()) == ["B", "C"]
+
+
+@pytest.mark.parametrize("name", ["with_next_stop", "with_route_by_short_name", "with_route_by_id", "stop_vehicles_per_snapshot"])
+def test_history_joins_broadcast_the_checked_dimension(spark, sf001, name):
+    p = plan(getattr(jobs, name)(spark, sf001))
+    assert "BroadcastHashJoin" in p and "SortMergeJoin" not in p
