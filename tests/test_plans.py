@@ -98,3 +98,16 @@ def test_recent_week_snapshot_matches_full_store(spark, scratch):
 def test_history_joins_broadcast_the_checked_dimension(spark, sf001, name):
     p = plan(getattr(jobs, name)(spark, sf001))
     assert "BroadcastHashJoin" in p and "SortMergeJoin" not in p
+
+
+@pytest.mark.parametrize(
+    "name, partial",
+    [
+        ("latest_per_vehicle", "partial_max(struct"),
+        ("repeated_position_reports", "partial_count"),
+        ("rows_per_timestamp", "partial_count"),
+        ("observed_route_stops", "partial_collect_set"),
+    ],
+)
+def test_hot_keys_are_combined_before_the_shuffle(spark, sf001, name, partial):
+    assert partial in plan(getattr(jobs, name)(spark, sf001))
