@@ -243,3 +243,21 @@ def test_one_key_lookups_of_unknown_keys_give_no_rows(spark):
     assert [r.vehicle_id for r in fleet.current_vehicles(v, routes, stops, "1").collect()] == ["A"]
     (idle,) = fleet.route_details(positions(spark, [{"vehicle_id": "C", "route_id": "x", "timestamp": ts("2026-12-01 10:00:00")}]), routes, "1").collect()
     assert (idle.route_id, idle.active_vehicles) == ("SF:1", 0)
+
+
+def test_results_do_not_depend_on_the_session_zone(spark, sf001):
+    from collections import Counter
+
+    from compare import spark_rows
+
+    from headway import jobs
+
+    names = ["normalize_positions", "expired_weeks", "positions_per_week", "time_coverage", "latest_snapshot"]
+    runs = {}
+    for tz in ("UTC", "America/New_York"):
+        spark.conf.set("spark.sql.session.timeZone", tz)
+        try:
+            runs[tz] = {n: Counter(spark_rows(getattr(jobs, n)(spark, sf001))) for n in names}
+        finally:
+            spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert runs["UTC"] == runs["America/New_York"]
