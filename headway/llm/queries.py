@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from headway.llm import mixing, rules
+from headway.llm import mixing, near_copies, rules
 from headway.sources.tables import read_table
 
 
@@ -19,3 +19,8 @@ def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     judged = rules.judge_quality(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
     first = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
     return judged.select(*first, *rules.LADDER, "level")
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The near-copy component of each document, by 4-word shingles."""
+    return near_copies.near_copies(read_table(spark, tables_dir, "documents"), shingle_words=4)
