@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from headway.llm import mixing, near_copies, rules
+from headway.llm import credentials as credential_scan
+from headway.llm import mixing, near_copies, rules, urls
 from headway.sources.tables import read_table
 
 
@@ -24,3 +25,23 @@ def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The near-copy component of each document, by 4-word shingles."""
     return near_copies.near_copies(read_table(spark, tables_dir, "documents"), shingle_words=4)
+
+
+def credentials(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Credentials in each document, with how many look live and how many are copied examples."""
+    return credential_scan.find_credentials(read_table(spark, tables_dir, "documents"))
+
+
+# Sites whose pages are taken or left out whatever the model says.
+URL_RULES = (
+    ("com/", True),
+    ("example.com/en/", False),
+    ("www.example.com/en/", True),
+    ("net/es/", False),
+    ("net/fr/", False),
+)
+
+
+def url_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed, by rule or else by the URL model."""
+    return urls.judge_urls(read_table(spark, tables_dir, "pages"), URL_RULES)
