@@ -9,10 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from headway.llm.storage import stored
-
-# Tables of large groups up to this number of rows are broadcast; more are joined by a shuffle.
-BROADCAST_GROUPS = 200_000
+from headway.llm.storage import small_side, stored
 
 
 def in_pairs_of_blocks(members: DataFrame, group: str, key: str, weight: str, limit: int) -> DataFrame:
@@ -26,12 +23,10 @@ def in_pairs_of_blocks(members: DataFrame, group: str, key: str, weight: str, li
         members.groupBy(F.col(group).alias("_group")).agg(F.ceil(F.sum(weight) / F.lit(limit)).cast("int").alias("_blocks")).where("_blocks > 1"),
         "large-groups",
     )
-    if large.count() <= BROADCAST_GROUPS:
-        large = F.broadcast(large)
     blocks = F.coalesce("_blocks", F.lit(1))
     own = F.pmod(F.xxhash64(F.col(key)), blocks).cast("int")
     return (
-        members.join(large, F.col(group) == F.col("_group"), "left")
+        members.join(small_side(large), F.col(group) == F.col("_group"), "left")
         .withColumn("_own", own)
         .withColumn("_other", F.explode(F.sequence(F.lit(0), blocks - 1)))
         .withColumn("task", F.xxhash64(group, F.least("_own", "_other"), F.greatest("_own", "_other")))

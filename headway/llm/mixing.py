@@ -30,12 +30,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from headway.llm.storage import stored
+from headway.llm.storage import small_side, stored
 from headway.llm.words import word_count
 
 HASH_STEPS = 4096
-# Sources up to this number are broadcast to the documents; more are joined by a shuffle.
-BROADCAST_SOURCES = 100_000
 
 
 def hash_step(key: Column, seed: int) -> Column:
@@ -116,12 +114,10 @@ def mixing_plan(
         "sizes",
     )
     per_source = stored(draw_thresholds(sized, source_rates(sized, weights, max_repeats)), "rates")
-    if per_source.count() <= BROADCAST_SOURCES:
-        per_source = F.broadcast(per_source)
     copies = F.when(F.col("size") > 0, F.col("whole_copies") + (F.col("step") < F.col("threshold")).cast("int")).otherwise(0)
     return (
         sized.withColumns({"name": F.coalesce("source", F.lit("")), "no_name": F.col("source").isNull()})
-        .join(per_source, ["name", "no_name"])
+        .join(small_side(per_source), ["name", "no_name"])
         .withColumn("copies", copies)
         .select(F.col("key").alias(key), "size", "source_size", "target", "copies", (F.col("size") * F.col("copies")).alias("taken"))
     )

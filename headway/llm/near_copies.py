@@ -37,7 +37,7 @@ from pyspark.sql import functions as F
 
 from headway.llm.flat import flat, mixed, pieces, shingle_sets, words
 from headway.llm.links import components, in_pairs_of_blocks, whole_groups
-from headway.llm.storage import stored
+from headway.llm.storage import small_side, stored
 
 COORDINATES = 128
 TEXT_BYTES = 4 << 20
@@ -193,8 +193,9 @@ def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80, key:
     met = dealt.repartition("task").sortWithinPartitions("task").mapInArrow(partial(_meet, needed=collisions_needed(percent)), "a long, b long")
     clusters = components(met)
 
-    clusters = clusters.union(clusters.select(F.col("component").alias("id"), "component").distinct())
-    sets = texts.join(clusters, "id").mapInArrow(partial(_sets, n=shingle_words), "id long, component long, shingles binary")
+    # Few documents have near copies. While their ids fit into memory, texts are not shuffled to find them.
+    clusters = stored(clusters.union(clusters.select(F.col("component").alias("id"), "component").distinct()), "clusters")
+    sets = texts.join(small_side(clusters, 2_000_000), "id").mapInArrow(partial(_sets, n=shingle_words), "id long, component long, shingles binary")
     sets = stored(sets.withColumn("n", F.octet_length("shingles") / 8), "shingle-sets")
     dealt = in_pairs_of_blocks(sets, "component", "id", "n", CLUSTER_SHINGLES).select("task", "id", "shingles")
     linked = components(dealt.repartition("task").sortWithinPartitions("task").mapInArrow(partial(_confirm, percent=percent), "a long, b long"))

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from headway.llm import classifier
 from headway.llm import credentials as credential_scan
+from headway.llm import languages as language_model
 from headway.llm import mixing, near_copies, rules, urls
 from headway.sources.tables import read_table
 
@@ -45,3 +48,17 @@ URL_RULES = (
 def url_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each page's URL is allowed, by rule or else by the URL model."""
     return urls.judge_urls(read_table(spark, tables_dir, "pages"), URL_RULES)
+
+
+def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of each document, by a model that learns from four fifths of them."""
+    docs = read_table(spark, tables_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    model = language_model.fit(docs.where(~held_out))
+    return language_model.predict(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def quality_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The probability that each document is good and not toxic, with its verdict."""
+    good = (F.col("quality") == 1) & (F.col("toxic") == 0)
+    return classifier.classify_quality(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"), good)

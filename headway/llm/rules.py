@@ -29,7 +29,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from headway.llm.storage import stored
+from headway.llm.storage import small_side, stored
 from headway.llm.words import BLANKS, bound, trimmed, word_array
 
 WINDOW_WORDS = 5
@@ -45,8 +45,6 @@ LADDER = {
     "repeated_line_share": (0.9, 0.8, 0.7, 0.6, 0.5, 0.4),
     "repeated_word_share": (0.2, 0.19, 0.18, 0.17, 0.16, 0.15),
 }
-# Strata up to this number are broadcast to the documents; more are joined by a shuffle.
-BROADCAST_STRATA = 100_000
 
 
 def repeated_window_words(words: Column, window: int = WINDOW_WORDS) -> Column:
@@ -185,9 +183,7 @@ def judge_quality(
     # Documents that the base rules reject anyway say nothing about the cutoffs.
     holdout = counts.where(~F.col("base_failed")).join(judged, "key", "left_semi")
     cutoffs = stored(controlled_cutoffs(holdout, max_false_rejection, risk), "cutoffs")
-    if cutoffs.count() <= BROADCAST_STRATA:
-        cutoffs = F.broadcast(cutoffs)
-    cutoffs = cutoffs.withColumnRenamed("stratum", "cutoff_stratum")
+    cutoffs = small_side(cutoffs).withColumnRenamed("stratum", "cutoff_stratum")
     exceeded = F.lit(False)
     for s in LADDER:
         exceeded = exceeded | F.coalesce(F.col(s) > F.col(f"{s}_cutoff"), F.lit(False))

@@ -10,6 +10,7 @@ from __future__ import annotations
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from headway.session import work_path
 
@@ -34,3 +35,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     folder = shared_folder(spark, name)
     df.write.parquet(folder)
     return spark.read.schema(df.schema).parquet(folder)
+
+
+def small_side(df: DataFrame, rows: int = 200_000) -> DataFrame:
+    """`df` marked for broadcast if it has at most `rows` rows, else unchanged for a shuffled join.
+
+    Meant for stored tables of a few narrow columns, which are cheap to count.
+    """
+    return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
