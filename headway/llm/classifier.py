@@ -190,9 +190,9 @@ def _shrunk(groups: DataFrame, above: Column, name: str) -> DataFrame:
 
 
 def classify_quality(
-    docs: DataFrame, labels: DataFrame, good: Column, key: str = "doc_id", text: str = "text", site: str = "source", section: str = "lang"
+    docs: DataFrame, labels: DataFrame, good: Column, key: str = "doc_id", text: str = "text", site: str = "source", section: str = "lang", least_quality: float = 0.3
 ) -> DataFrame:
-    """Per document: key, evidence, site and section shares, quality (a probability) and kept (at least 0.5).
+    """Per document: key, evidence, site and section shares, quality (a probability) and kept (at least `least_quality`).
 
     `labels` has the key; `good` is a condition on its other columns.
     """
@@ -219,4 +219,4 @@ def classify_quality(
     levels = stored(sections.select("site", "no_site", "section", "no_section", "site_share", "section_share"), "site-levels")
     quality = chance(F.least(F.greatest("section_share", F.lit(0.01)), F.lit(0.99)), F.col("evidence"))
     judged = weighed.select("id", "evidence", *keys).join(small_side(levels), ["site", "no_site", "section", "no_section"])
-    return judged.select(F.col("id").alias(key), "evidence", "site_share", "section_share", quality.alias("quality"), (quality >= 0.5).alias("kept"))
+    return judged.select(F.col("id").alias(key), "evidence", "site_share", "section_share", quality.alias("quality"), (quality >= least_quality).alias("kept"))

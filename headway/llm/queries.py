@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from headway.llm import classifier
 from headway.llm import credentials as credential_scan
 from headway.llm import languages as language_model
-from headway.llm import mixing, near_copies, rules, urls
+from headway.llm import mixing, near_copies, passages, rules, urls
 from headway.sources.tables import read_table
 
 
@@ -62,3 +62,8 @@ def quality_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The probability that each document is good and not toxic, with its verdict."""
     good = (F.col("quality") == 1) & (F.col("toxic") == 0)
     return classifier.classify_quality(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"), good)
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without 50-byte strings of earlier documents."""
+    return passages.remove_repeats(read_table(spark, tables_dir, "documents"), kept_text=False)
