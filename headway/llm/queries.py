@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headway.llm import classifier
 from headway.llm import credentials as credential_scan
 from headway.llm import languages as language_model
-from headway.llm import mixing, near_copies, passages, rules, urls
+from headway.llm import leaks, mixing, near_copies, passages, rules, token_files, urls
+from headway.llm.storage import shared_folder
 from headway.sources.tables import read_table
 
 
@@ -67,3 +70,20 @@ def quality_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of each document without 50-byte strings of earlier documents."""
     return passages.remove_repeats(read_table(spark, tables_dir, "documents"), kept_text=False)
+
+
+def corpus_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Place, length and checksum of each document's token ids, read back from the files they are written to."""
+    return tokenized(read_table(spark, tables_dir, "documents"))
+
+
+def tokenized(docs: DataFrame) -> DataFrame:
+    """Writes token files of `docs` with the tokenizer in $TOKENIZER_DIR and describes what they hold."""
+    folder = shared_folder(docs.sparkSession, "tokens")
+    token_files.write_tokens(docs, folder, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), end_id=2)
+    return token_files.read_tokens(docs.sparkSession, folder, with_ids=False)
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Benchmark items found in documents, also edited ones: one row per document and item."""
+    return leaks.find_leaks(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
