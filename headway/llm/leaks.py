@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from headway.llm.flat import chained, flat, pieces, words
+from headway.llm.storage import rows_of
 
 SEED = 3
 RARE = 10
@@ -191,5 +192,4 @@ def find_leaks(
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", **options) -> DataFrame:
     """The rows of `docs` in which no benchmark item was found."""
-    found = find_leaks(docs, benchmark, key=key, **options).select(F.col(key).alias("_leak_key")).distinct()
-    return docs.join(found, docs[key] == F.col("_leak_key"), "left_anti")
+    return rows_of(docs, key, find_leaks(docs, benchmark, key=key, **options).select(key).distinct(), "left_anti")

@@ -129,5 +129,5 @@ def mix(docs: DataFrame, key: str = "doc_id", **options) -> DataFrame:
     Keys must be unique.
     """
     plan = mixing_plan(docs, key=key, **options).where("copies > 0").select(F.col(key).alias("_mix_key"), F.col("copies").alias("_mix_copies"))
-    repeated = docs.join(plan, docs[key] == F.col("_mix_key"))
+    repeated = docs.join(small_side(stored(plan, "copies"), 2_000_000), docs[key] == F.col("_mix_key"))
     return repeated.withColumn("_mix_copy", F.explode(F.sequence(F.lit(1), F.col("_mix_copies")))).select(*(docs[c] for c in docs.columns))

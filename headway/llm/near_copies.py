@@ -37,7 +37,7 @@ from pyspark.sql import functions as F
 
 from headway.llm.flat import flat, mixed, pieces, shingle_sets, words
 from headway.llm.links import components, in_pairs_of_blocks, whole_groups
-from headway.llm.storage import small_side, stored
+from headway.llm.storage import rows_of, small_side, stored
 
 COORDINATES = 128
 TEXT_BYTES = 4 << 20
@@ -213,5 +213,4 @@ def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80, key:
 
 def drop_near_copies(docs: DataFrame, key: str = "doc_id", **options) -> DataFrame:
     """The rows of `docs` without near copies: of each component, the one with the smallest id stays."""
-    kept = near_copies(docs, key=key, **options).where("kept").select(F.col(key).alias("_kept_key"))
-    return docs.join(kept, docs[key] == F.col("_kept_key"), "left_semi")
+    return rows_of(docs, key, near_copies(docs, key=key, **options).where("kept"))

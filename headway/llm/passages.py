@@ -44,10 +44,10 @@ ANCHOR = 12
 # Places an anchor can have in a string; a record holds the text that all of them can reach.
 PLACES = LENGTH - ANCHOR + 1
 WIDTH = PLACES - 1 + LENGTH
-TEXT_BYTES = 4 << 20
-# Text per sorting task and per task that cuts documents.
-SORTED_TEXT = 16 << 20
-CUT_TEXT = 24 << 20
+TEXT_BYTES = 3 << 20
+# Text per bucket of suffixes to sort, and per group of documents to cut.
+SORTED_TEXT = 8 << 20
+CUT_TEXT = 12 << 20
 
 _POWER = np.cumprod(np.full(WIDTH + 1, 0xD6E8FEB86659FD93, np.uint64), dtype=np.uint64)
 _INVERSE = np.array([pow(int(p), -1, 1 << 64) for p in _POWER], np.uint64)
@@ -95,13 +95,18 @@ def anchored_runs(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tup
     return first, last - first + 1, anchor[first], hashes[anchor[first]]
 
 
-def _records(data: np.ndarray, first: np.ndarray, count: np.ndarray, anchor: np.ndarray) -> np.ndarray:
+def _reached(count: np.ndarray, place: np.ndarray) -> np.ndarray:
+    """Which bytes of a record its suffixes reach; `place` is the anchor's place in the first of them."""
+    column = np.arange(WIDTH, dtype=np.uint8)
+    low = (PLACES - 1 - place).astype(np.uint8)[:, None]
+    return (column >= low) & (column < low + (count + LENGTH - 1).astype(np.uint8)[:, None])
+
+
+def _records(data: np.ndarray, reached: np.ndarray, anchor: np.ndarray) -> np.ndarray:
     """Text around each anchor, with 0 where the run's suffixes do not reach."""
     around = np.concatenate([np.zeros(PLACES - 1, np.uint8), data, np.zeros(LENGTH, np.uint8)])
     records = np.lib.stride_tricks.sliding_window_view(around, WIDTH)[anchor]
-    column = np.arange(WIDTH, dtype=np.uint8)
-    low = (first - anchor + PLACES - 1).astype(np.uint8)[:, None]
-    records[(column < low) | (column >= low + (count + LENGTH - 1).astype(np.uint8)[:, None])] = 0
+    records *= reached
     return records
 
 
@@ -116,9 +121,11 @@ def _deal(batches: Iterator[pa.RecordBatch], buckets: int, targets: int) -> Iter
         if not len(first):
             continue
         owner = np.searchsorted(starts, first, "right") - 1
-        records = _records(data, first, count, anchor)
+        place = anchor - first
+        reached = _reached(count, place)
+        records = _records(data, reached, anchor)
         factors = mixed(np.arange(1, WIDTH // 8 + 1, dtype=np.uint64)) | np.uint64(1)
-        same = hashes + (count + 64 * (anchor - first)).astype(np.uint64)
+        same = hashes + (count + 64 * place).astype(np.uint64)
         for k, f in enumerate(factors):
             same = mixed(same + np.ascontiguousarray(records[:, 8 * k : 8 * k + 8]).view("<u8").ravel() * f)
         doc = ids[owner]
@@ -137,8 +144,8 @@ def _deal(batches: Iterator[pa.RecordBatch], buckets: int, targets: int) -> Iter
         blobs = []
         for a, b in zip(cuts, cuts[1:]):
             part = open_[a:b]
-            places = _packed(doc[part], start[part].astype(np.int32), count[part].astype(np.uint8), (anchor - first)[part].astype(np.uint8))
-            blobs.append((int(bucket[a]), b - a, places, zstandard.ZstdCompressor(level=3).compress(records[part].tobytes())))
+            places = _packed(doc[part], start[part].astype(np.int32), count[part].astype(np.uint8), place[part].astype(np.uint8))
+            blobs.append((int(bucket[a]), b - a, places, zstandard.ZstdCompressor(level=3).compress(records[part][reached[part]].tobytes())))
         yield _rows(blobs, settled=False)
 
 
@@ -234,7 +241,10 @@ def _sort(batches: Iterator[pa.RecordBatch], targets: int) -> Iterator[pa.Record
     def spans(held: list[tuple]) -> Iterator[pa.RecordBatch]:
         places = [_unpacked(p, n, np.int64, np.int32, np.uint8, np.uint8) for n, p, _ in held]
         doc, start, count, place = (np.concatenate(x) for x in zip(*places))
-        records = np.concatenate([np.frombuffer(zstandard.ZstdDecompressor().decompress(r), np.uint8).reshape(-1, WIDTH) for _, _, r in held])
+        records, done = np.zeros((len(doc), WIDTH), np.uint8), 0
+        for n, _, packed in held:
+            part = slice(done, done := done + n)
+            records[part][_reached(count[part], place[part])] = np.frombuffer(zstandard.ZstdDecompressor().decompress(packed), np.uint8)
         which, flags = repeated_suffixes(records, doc, count.astype(np.int64), place)
         edge = np.diff(np.pad(flags, ((0, 0), (1, 1))).astype(np.int8), axis=1)
         row, low = np.nonzero(edge == 1)
@@ -254,30 +264,52 @@ def _sort(batches: Iterator[pa.RecordBatch], targets: int) -> Iterator[pa.Record
         yield from spans(held)
 
 
+def _pack_texts(batches: Iterator[pa.RecordBatch], targets: int) -> Iterator[pa.RecordBatch]:
+    """Texts compressed together by the task that will cut them, which takes less room than rows."""
+    for batch in pieces(batches, "text", TEXT_BYTES):
+        data, starts, ends = flat(batch.column("text"))
+        ids, raw = batch.column("id").to_numpy(), data.tobytes()
+        target = ids % targets
+        order = np.argsort(target, kind="stable")
+        cuts = np.flatnonzero(np.diff(target[order], prepend=-1)).tolist() + [len(order)]
+        packed = []
+        for a, b in zip(cuts, cuts[1:]):
+            part = order[a:b]
+            texts = b"".join(raw[s:e] for s, e in zip(starts[part].tolist(), ends[part].tolist()))
+            packed.append((int(target[part[0]]), b - a, _packed(ids[part], (ends - starts)[part]), zstandard.ZstdCompressor(level=3).compress(texts)))
+        yield _rows(packed, settled=False).select(["bucket", "n", "places", "records"])
+
+
 def _cut(texts: pa.Table, spans: pa.Table, kept_text: bool) -> pa.Table:
     """Documents of one target without the bytes in their spans."""
-    ids = texts.column("id").to_numpy()
     found = [_unpacked(p, n, np.int64, np.int32, np.int32) for n, p in zip(spans.column("n").to_pylist(), spans.column("places").to_pylist())]
     doc, start, end = (np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, np.int64),) * 3
     order = np.lexsort((start, doc))
     doc, start, end = doc[order], start[order], end[order]
-    low, high = np.searchsorted(doc, ids), np.searchsorted(doc, ids, "right")
     rows = []
-    for text, a, b in zip(texts.column("text"), low.tolist(), high.tolist()):
-        raw = (text.as_py() or "").encode()
-        gone, runs, kept, at = 0, 0, [], 0
-        if b > a:
-            reach = np.maximum.accumulate(end[a:b])
-            fresh = np.flatnonzero(np.concatenate([[True], start[a + 1 : b] > reach[:-1]]))
-            stops = reach[np.append(fresh[1:] - 1, b - a - 1)]
-            for s, e in zip(start[a:b][fresh].tolist(), stops.tolist()):
-                kept.append(raw[at:s])
-                gone, runs, at = gone + e - s, runs + 1, e
-        kept = b"".join([*kept, raw[at:]])
-        rows.append((len(raw), gone, runs, sha256(kept).hexdigest(), kept if kept_text else None))
-    columns = zip(*rows) if rows else [()] * 5
-    kinds = (pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.binary())
-    return pa.table([texts.column("id"), *(pa.array(c, k) for c, k in zip(columns, kinds))], ["id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
+    for n, places, packed in zip(*(texts.column(c) for c in ("n", "places", "records"))):
+        ids, length = _unpacked(places.as_py(), n.as_py(), np.int64, np.int64)
+        data, ends = zstandard.ZstdDecompressor().decompress(packed.as_py()), np.cumsum(length)
+        low, high = np.searchsorted(doc, ids), np.searchsorted(doc, ids, "right")
+        for i, s, e, a, b in zip(*(x.tolist() for x in (ids, ends - length, ends, low, high))):
+            rows.append((i, *_without_spans(data[s:e], start[a:b], end[a:b], kept_text)))
+    columns = zip(*rows) if rows else [()] * 6
+    kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.binary())
+    return pa.table([pa.array(c, k) for c, k in zip(columns, kinds)], ["id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
+
+
+def _without_spans(raw: bytes, start: np.ndarray, end: np.ndarray, kept_text: bool) -> tuple[int, int, int, str, bytes | None]:
+    """Length, removed bytes, removed runs and the rest of one text. Spans are sorted by start."""
+    gone, runs, kept, at = 0, 0, [], 0
+    if len(start):
+        reach = np.maximum.accumulate(end)
+        fresh = np.flatnonzero(np.concatenate([[True], start[1:] > reach[:-1]]))
+        stops = reach[np.append(fresh[1:] - 1, len(start) - 1)]
+        for s, e in zip(start[fresh].tolist(), stops.tolist()):
+            kept.append(raw[at:s])
+            gone, runs, at = gone + e - s, runs + 1, e
+    kept = b"".join([*kept, raw[at:]])
+    return len(raw), gone, runs, sha256(kept).hexdigest(), kept if kept_text else None
 
 
 def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", kept_text: bool = True) -> DataFrame:
@@ -295,7 +327,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", kep
     spans = by_task.mapInArrow(partial(_settle, targets=targets), packed).select("bucket", "n", "places")
     cut = lambda texts, spans: _cut(texts, spans, kept_text)
     result = (
-        texts.withColumn("bucket", F.pmod("id", F.lit(targets)).cast("int"))
+        texts.mapInArrow(partial(_pack_texts, targets=targets), "bucket int, n int, places binary, records binary")
         .groupBy("bucket")
         .cogroup(spans.groupBy("bucket"))
         .applyInArrow(cut, "id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")

@@ -29,7 +29,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from headway.llm.storage import small_side, stored
+from headway.llm.storage import rows_of, small_side, stored
 from headway.llm.words import BLANKS, bound, trimmed, word_array
 
 WINDOW_WORDS = 5
@@ -197,5 +197,4 @@ def judge_quality(
 
 def keep_good(docs: DataFrame, labels: DataFrame, key: str = "doc_id", **options) -> DataFrame:
     """The rows of `docs` that the rules keep, unchanged. Keys must be unique."""
-    kept = judge_quality(docs, labels, key=key, **options).where("kept").select(F.col(key).alias("_kept_key"))
-    return docs.join(kept, docs[key] == F.col("_kept_key"), "left_semi")
+    return rows_of(docs, key, judge_quality(docs, labels, key=key, **options).where("kept"))

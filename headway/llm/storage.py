@@ -43,3 +43,12 @@ def small_side(df: DataFrame, rows: int = 200_000) -> DataFrame:
     Meant for stored tables of a few narrow columns, which are cheap to count.
     """
     return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
+
+
+def rows_of(docs: DataFrame, key: str, chosen: DataFrame, how: str = "left_semi") -> DataFrame:
+    """Rows of `docs` whose key is among those of `chosen` (or is not, with `how` left_anti).
+
+    Texts are not shuffled while the chosen keys fit into memory.
+    """
+    keys = small_side(stored(chosen.select(F.col(key).alias("_key")), "chosen"), 2_000_000)
+    return docs.join(keys, docs[key] == F.col("_key"), how)
