@@ -198,6 +198,8 @@ def classify_quality(
     """
     rows = docs.select(F.col(key).alias("id"), F.col(site).cast("string").alias("site"), F.col(section).cast("string").alias("section"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     truth = labels.select(F.col(key).alias("id"), good.cast("int").alias("good")).where("good is not null")
+    # Texts are not shuffled to find the labelled ones while the labels fit into memory.
+    truth = small_side(stored(truth, "labels"), 2_000_000)
     weights = feature_weights(without_copies(rows.join(truth, "id").select("id", "text", "good")).select("text", "good"))
     weighed = stored(text_evidence(rows, weights), "evidence")
 
