@@ -29,6 +29,19 @@ def available() -> dict:
     }
 
 
+def converted(fn, params: dict[str, str]) -> dict:
+    """Command-line text as the types that the query's parameters declare; lists are comma-separated."""
+    kinds = {n: str(p.annotation) for n, p in inspect.signature(fn).parameters.items()}
+    values = {}
+    for name, text in params.items():
+        if name not in kinds:
+            raise SystemExit(f"{fn.__name__} has no parameter {name}")
+        kind = kinds[name]
+        many = any(k in kind for k in ("Iterable", "Sequence", "list", "tuple"))
+        values[name] = text.split(",") if many else int(text) if kind.startswith("int") else float(text) if kind.startswith("float") else text
+    return values
+
+
 def run_operation(spark, args) -> None:
     """Runs one operational job and prints its outcome."""
     if args.job == "ingest":
@@ -104,7 +117,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.job in OPERATIONS:
         run_operation(spark, args)
         return 0
-    kwargs = dict(p.split("=", 1) for p in args.param)
+    kwargs = converted(table[args.job], dict(p.split("=", 1) for p in args.param))
     df = table[args.job](spark, args.tables_dir, **kwargs)
     if args.out:
         df.write.mode("errorifexists").parquet(args.out)

@@ -26,7 +26,7 @@ ROUTE_TYPE_NAMES = {
 }
 UNKNOWN_ROUTE_TYPE = "Unknown"
 
-_INTEGER_TEXT = r"^[+-]?[0-9]+$"
+_INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 
 
 def col_(c: str | Column) -> Column:
@@ -68,8 +68,13 @@ def stop_key(stop_id: str | Column) -> Column:
 
 
 def epoch_to_local(epoch_seconds: str | Column, tz: str) -> Column:
-    """Epoch seconds as wall-clock time in `tz`, independent of the session time zone."""
-    utc_wall = F.timestamp_add("SECOND", col_(epoch_seconds), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+    """Epoch seconds as wall-clock time in `tz`, independent of the session time zone.
+
+    NULL outside years 1 to 9999 (less a day at either end, for the zone), as for a
+    time given in milliseconds by mistake.
+    """
+    seconds = F.when(col_(epoch_seconds).between(-62135510400, 253402214399), col_(epoch_seconds))
+    utc_wall = F.timestamp_add("SECOND", seconds, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
     return F.convert_timezone(F.lit("UTC"), F.lit(tz), utc_wall)
 
 

@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from headway.operators import aggregates, dimensions, positions, quality, snapshot
+from headway.operators import aggregates, dimensions, positions, quality, service, snapshot
 from headway.plans import fleet, ingest
 from headway.session import work_path
 from headway.sources import feed
@@ -22,6 +22,11 @@ from headway.sources import tables as T
 from headway.sources.store import PositionStore
 
 
+# The day from which retention counts unless a caller names another. It never follows the data:
+# one report dated in the future would expire live weeks.
+RETENTION_AS_OF = dt.date(2027, 1, 4)
+
+
 class Tables:
     """Lazy access to the tables of one folder, with the cleaned schedule dimensions."""
 
@@ -245,17 +250,11 @@ def positions_per_week(spark: SparkSession, tables_dir: str) -> DataFrame:
     return aggregates.positions_per_week(Tables(spark, tables_dir).positions)
 
 
-def default_as_of(positions: DataFrame):
-    """The day after the newest stored report, as a column: archive relative to the data."""
-    return F.date_add(F.to_date(positions.agg(F.max("timestamp")).scalar()), 1)
-
-
 def expired_weeks(
-    spark: SparkSession, tables_dir: str, as_of: dt.date | str | None = None, weeks: int = 2
+    spark: SparkSession, tables_dir: str, as_of: dt.date | str = RETENTION_AS_OF, weeks: int = 2
 ) -> DataFrame:
     """ISO weeks old enough to move to the archive (retention in weeks before `as_of`)."""
-    positions = Tables(spark, tables_dir).positions
-    return aggregates.expired_weeks(positions, as_of if as_of is not None else default_as_of(positions), weeks)
+    return aggregates.expired_weeks(Tables(spark, tables_dir).positions, as_of, weeks)
 
 
 def repeated_position_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -319,6 +318,41 @@ def schedule_duplicate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.duplicate_keys(t.raw_all(), t.positions)
 
 
+# ---------------------------------------------------------------- service quality
+
+
+def stale_vehicles(spark: SparkSession, tables_dir: str, threshold_seconds: float = 300) -> DataFrame:
+    """Vehicles not heard of for longer than the threshold, which the current snapshot leaves out."""
+    return service.stale_vehicles(Tables(spark, tables_dir).positions, threshold_seconds)
+
+
+def vehicle_speed_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reported speeds per route and hour of day, to spot slow segments of service."""
+    return service.vehicle_speed_profile(Tables(spark, tables_dir).positions)
+
+
+def route_headways(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gaps between successive vehicles per route and stop: the regularity a rider sees."""
+    return service.route_headways(Tables(spark, tables_dir).positions)
+
+
+def segment_travel_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Travel times between successive stops per route and hour, to find where vehicles lose time."""
+    return service.segment_travel_times(Tables(spark, tables_dir).positions)
+
+
+def schedule_adherence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How early or late each vehicle reached each scheduled stop: the basis of punctuality reports."""
+    t = Tables(spark, tables_dir)
+    return service.schedule_adherence(t.positions, t.raw("stop_times"))
+
+
+def route_deviation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distance of each position from its trip's planned line, to find detours and bad fixes."""
+    t = Tables(spark, tables_dir)
+    return service.route_deviation(t.positions, t.raw("trips"), t.raw("shapes"))
+
+
 # ---------------------------------------------------------------- realtime feed
 
 
@@ -378,14 +412,13 @@ def ingest_feed_batch(
 
 
 def export_weeks(
-    spark: SparkSession, tables_dir: str, archive_root: str | None = None, as_of: dt.date | str | None = None, weeks: int = 2
+    spark: SparkSession, tables_dir: str, archive_root: str | None = None, as_of: dt.date | str = RETENTION_AS_OF, weeks: int = 2
 ) -> DataFrame:
     """Exports the expired weeks of the stored positions to an archive; rows per week."""
     from headway.plans.archive import export_weeks as export
 
     positions = Tables(spark, tables_dir).positions
-    cutoff_as_of = as_of if as_of is not None else default_as_of(positions)
-    expired = [r.week_start for r in aggregates.expired_weeks(positions, cutoff_as_of, weeks).collect()]
+    expired = [r.week_start for r in aggregates.expired_weeks(positions, as_of, weeks).collect()]
     return export(positions, expired, archive_root or work_path(spark, "archive"))
 
 

@@ -32,14 +32,18 @@ def vehicles_per_stop(positions: DataFrame, by_time: bool = False) -> DataFrame:
 
 def fleet_summary(positions: DataFrame, by_time: bool = False) -> DataFrame:
     """Distinct vehicles, distinct non-NULL routes and mean speed (repeats weigh each time)."""
-    aggs = [
+    speed = F.avg("speed_mph").alias("avg_speed")
+    if by_time:
+        # One moment holds at most the fleet, so its vehicles and routes fit into sets, which
+        # spares the repeated rows that several distinct counts need.
+        sets = [F.size(F.collect_set(c)).cast("long").alias(n) for c, n in (("vehicle_id", "total_vehicles"), ("route_id", "total_routes"))]
+        return positions.groupBy("timestamp").agg(*sets, speed)
+    return positions.agg(
         F.count_distinct("vehicle_id").alias("total_vehicles"),
         F.count_distinct("route_id").alias("total_routes"),
-        F.avg("speed_mph").alias("avg_speed"),
-    ]
-    if by_time:
-        return positions.groupBy("timestamp").agg(*aggs)
-    return positions.agg(*aggs, F.max("timestamp").alias("last_update"))
+        speed,
+        F.max("timestamp").alias("last_update"),
+    )
 
 
 def observed_route_stops(positions: DataFrame, min_rows: int = 5, min_vehicles: int = 1) -> DataFrame:
@@ -182,8 +186,9 @@ def expired_weeks(positions: DataFrame, as_of: dt.date | str | Column, weeks: in
     Weeks compare as dates, so week 10 is never taken for earlier than week 9.
     """
     ws = week_start("timestamp")
+    # The cutoff is a Monday, so a plain time comparison picks the same weeks and reaches the scan.
     return (
-        positions.where(ws < retention_cutoff(as_of, weeks))
+        positions.where(F.col("timestamp") < retention_cutoff(as_of, weeks).cast("timestamp_ntz"))
         .select(iso_year("timestamp").alias("iso_year"), iso_week("timestamp").alias("iso_week"), ws.alias("week_start"))
         .distinct()
     )

@@ -72,7 +72,7 @@ def normalize_positions(decoded: DataFrame, tz: str = DEFAULT_FEED_TZ) -> DataFr
 def stop_integer(stop_id):
     """Integer stop id from text of ASCII digits with an optional leading '-', in 32-bit range."""
     c = F.col(stop_id) if isinstance(stop_id, str) else stop_id
-    return F.when(c.rlike(r"^-?[0-9]+$"), c.try_cast("int"))
+    return F.when(c.rlike(r"^-?[0-9]+\z"), c.try_cast("int"))
 
 
 def validate_positions(normalized: DataFrame) -> DataFrame:

@@ -29,9 +29,10 @@ LENGTH_LIMITS = {
     "departure_time": 8,
 }
 INTEGER_COLUMNS = {"route_type", "route_sort_order", "direction_id", "stop_sequence", "shape_pt_sequence"}
-# Numeric columns of the stored tables (stop_times keeps no distance column).
+# Columns that hold numbers.
 NUMERIC_COLUMNS = {
     "stops": {"stop_lat", "stop_lon"},
+    "stop_times": {"shape_dist_traveled"},
     "shapes": {"shape_pt_lat", "shape_pt_lon", "shape_dist_traveled"},
 }
 SCHEDULE_KEYS = {

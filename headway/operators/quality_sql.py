@@ -3,7 +3,23 @@
 from __future__ import annotations
 
 from headway.operators.dimensions_sql import LOAD_ROUTES, LOAD_STOP_TIMES, LOAD_STOPS, LOAD_TRIPS
-from headway.operators.quality import INTEGER_COLUMNS, LENGTH_LIMITS, NUMERIC_COLUMNS, SCHEDULE_KEYS
+
+# The rules as the stored tables state them, written out apart from the code that applies them.
+SCHEDULE_KEYS = {
+    "routes": ["route_id"],
+    "stops": ["stop_id"],
+    "trips": ["trip_id"],
+    "stop_times": ["trip_id", "stop_sequence"],
+    "shapes": ["shape_id", "shape_pt_sequence"],
+}
+LENGTH_LIMITS = {
+    **dict.fromkeys(["route_id", "agency_id", "route_short_name", "trip_id", "shape_id", "stop_id"], 50),
+    **dict.fromkeys(["route_long_name", "route_url", "stop_name"], 255),
+    **dict.fromkeys(["route_color", "route_text_color"], 10),
+    **dict.fromkeys(["arrival_time", "departure_time"], 8),
+}
+INTEGER_COLUMNS = ["route_type", "route_sort_order", "direction_id", "stop_sequence", "shape_pt_sequence"]
+NUMERIC_COLUMNS = ["stop_lat", "stop_lon", "shape_pt_lat", "shape_pt_lon", "shape_dist_traveled"]
 
 # Column order of the raw schedule tables as published.
 RAW_COLUMNS = {
@@ -30,7 +46,7 @@ def _violations(table: str) -> str:
                 f"OR (regexp_matches(trim({c}), '^[+-]?[0-9]+$') AND TRY_CAST(trim({c}) AS INTEGER) IS NULL) "
                 f"THEN '{c} is not an integer' END"
             )
-        if c in NUMERIC_COLUMNS.get(table, ()):
+        if c in NUMERIC_COLUMNS:
             checks.append(f"CASE WHEN {c} IS NOT NULL AND TRY_CAST(trim({c}) AS DOUBLE) IS NULL THEN '{c} is not numeric' END")
     key = " || '|' || ".join(f"COALESCE({k}, '')" for k in SCHEDULE_KEYS[table])
     return f"""

@@ -13,35 +13,34 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from headway.functions.columns import iso_week, iso_year
-from headway.schemas import POSITION_COLUMNS, POSITIONS
+from headway.schemas import POSITION_COLUMNS
+from headway.sources.archive import read_files_at
 from headway.sources.files import exists
 from headway.sources.store import PositionStore
 
-ARCHIVE_SCHEMA = T.StructType(
-    list(POSITIONS.fields)
-    + [T.StructField("iso_year", T.IntegerType(), True), T.StructField("iso_week", T.IntegerType(), True)]
-)
 WEEK_RESULT = "iso_year int, iso_week int, week_start date, rows bigint"
 ARCHIVE_RESULT = "iso_year int, iso_week int, week_start date, rows_archived bigint, rows_removed bigint"
 
 
-def _archived(spark: SparkSession, archive_root: str, weeks: list[tuple[int, int]]) -> DataFrame:
-    """Archived rows of the given (iso_year, iso_week) partitions.
+def week_folder(archive_root: str, week: dt.date) -> str:
+    """Where a week's files go: `<iso year>/<iso week>` below the archive root."""
+    year, number, _ = week.isocalendar()
+    return f"{archive_root.rstrip('/')}/{year}/{number}"
 
-    Only those week folders are listed and read, so the cost does not grow
-    with the size of the whole archive.
+
+def archived_week(spark: SparkSession, archive_root: str, week: dt.date) -> DataFrame:
+    """Archived rows of one week, from every layout an archive may hold it in.
+
+    Only that week's files are listed and read, so the cost does not grow with the
+    size of the whole archive.
     """
-    root = archive_root.rstrip("/")
-    paths = [f"{root}/iso_year={y}/iso_week={w}" for y, w in sorted(set(weeks))]
-    paths = [p for p in paths if exists(spark, p)]
-    if not paths:
-        return spark.createDataFrame([], ARCHIVE_SCHEMA)
-    return spark.read.schema(ARCHIVE_SCHEMA).option("basePath", root).parquet(*paths)
+    year, number, _ = week.isocalendar()
+    folder = week_folder(archive_root, week)
+    places = [folder, f"{folder}.parquet", f"{archive_root.rstrip('/')}/iso_year={year}/iso_week={number}"]
+    return read_files_at(spark, [p for p in places if exists(spark, p)])
 
 
 def retention_cutoff_date(as_of: dt.date | str, weeks: int = 2) -> dt.date:
@@ -55,53 +54,42 @@ def export_weeks(positions: DataFrame, weeks: list[dt.date], archive_root: str)
 
     Returns one row per week with the number of positions rows in it, repeats
     counted. Rows already archived are not written again; the archive is only
-    appended to, never rewritten.
+    appended to, never rewritten. Each week is a job of its own that reads only its
+    time range and writes files of consecutive times.
     """
     spark = positions.sparkSession
-    if not weeks:
-        return spark.createDataFrame([], WEEK_RESULT)
-    week_col = F.trunc(F.to_date("timestamp"), "week")
-    rows = positions.where(week_col.isin(list(weeks))).select(*POSITION_COLUMNS).withColumns(
-        {"iso_year": iso_year("timestamp"), "iso_week": iso_week("timestamp"), "week_start": week_col}
-    )
-    # Per-week row counts are observed while the write job reads the rows, so
-    # the weeks are not read a second time just to count them.
-    seen = Observation("exported_rows")
-    rows = rows.observe(seen, *[F.count_if(F.col("week_start") == F.lit(w)).alias(w.isoformat()) for w in weeks])
-    keys = [tuple(w.isocalendar())[:2] for w in weeks]
-    archived = _archived(spark, archive_root, keys).select("id", "timestamp")
-    # Both the de-duplication and the anti join are keyed on (id, timestamp), so
-    # they share one shuffle; each task then writes its own files per week.
-    new_rows = rows.dropDuplicates(["id", "timestamp"]).join(archived, ["id", "timestamp"], "left_anti")
-    (
-        new_rows.select(*POSITION_COLUMNS, "iso_year", "iso_week")
-        .sortWithinPartitions("iso_year", "iso_week", "timestamp", "route_id")
-        .write.mode("append")
-        .option("compression", "snappy")
-        .partitionBy("iso_year", "iso_week")
-        .parquet(archive_root)
-    )
-    counts = seen.get
-    result = [(*w.isocalendar()[:2], w, counts.get(w.isoformat(), 0)) for w in weeks if counts.get(w.isoformat(), 0) > 0]
+    result = []
+    for week in sorted(weeks):
+        rows = week_rows(positions, week)
+        count = rows.count()
+        if not count:
+            continue
+        archived = archived_week(spark, archive_root, week).select("id", "timestamp")
+        new_rows = rows.dropDuplicates(["id", "timestamp"]).join(archived, ["id", "timestamp"], "left_anti")
+        (
+            new_rows.select(*POSITION_COLUMNS)
+            .repartitionByRange("timestamp")
+            .sortWithinPartitions("timestamp", "route_id")
+            .write.mode("append")
+            .option("compression", "snappy")
+            .parquet(week_folder(archive_root, week))
+        )
+        result.append((*week.isocalendar()[:2], week, count))
     return spark.createDataFrame(result, WEEK_RESULT)
 
 
-def verify_weeks(archive_weeks: DataFrame, hot_rows: DataFrame) -> dict[tuple[int, int], tuple[int, int, int]]:
-    """Per (iso_year, iso_week): archived rows, hot keys found in the archive, hot keys.
+def week_rows(positions: DataFrame, week: dt.date) -> DataFrame:
+    """Rows of one week, chosen by a time range that the Parquet scan can use."""
+    start, end = (F.lit(str(d)).cast("timestamp_ntz") for d in (week, week + dt.timedelta(days=7)))
+    return positions.where((F.col("timestamp") >= start) & (F.col("timestamp") < end)).select(*POSITION_COLUMNS)
 
-    One full outer join of the two key sets gives all three counts.
-    """
-    a = archive_weeks.select("id", "timestamp", "iso_year", "iso_week", F.lit(True).alias("_a"))
+
+def verify_week(archived: DataFrame, hot_rows: DataFrame) -> tuple[int, int, int]:
+    """Archived rows of a week, hot keys found among them, and hot keys."""
+    a = archived.select("id", "timestamp", F.lit(True).alias("_a"))
     h = hot_rows.select("id", "timestamp").distinct().withColumn("_h", F.lit(True))
-    j = a.join(h, ["id", "timestamp"], "full_outer")
-    stats = j.groupBy(
-        F.coalesce("iso_year", iso_year("timestamp")).alias("y"), F.coalesce("iso_week", iso_week("timestamp")).alias("w")
-    ).agg(
-        F.count("_a").alias("archived"),
-        F.count_if(F.col("_a") & F.col("_h")).alias("covered"),
-        F.count("_h").alias("expected"),
-    )
-    return {(r.y, r.w): (r.archived, r.covered, r.expected) for r in stats.collect()}
+    found = a.join(h, ["id", "timestamp"], "full_outer").agg(F.count("_a"), F.count_if(F.col("_a") & F.col("_h")), F.count("_h"))
+    return tuple(found.first())
 
 
 def archive_expired(
@@ -121,20 +109,16 @@ def archive_expired(
     # Fix the set of folders first: exactly these are exported, verified and
     # removed, so a batch committed meanwhile stays hot for the next run.
     folders = store.live_folders().where(F.col("week_start").isin(week_starts)).collect()
-    week_rows = store.positions(folders).drop("week_start")
-    exported = {r.week_start: r for r in export_weeks(week_rows, week_starts, archive_root).collect()}
-
-    keys = [(r.iso_year, r.iso_week) for r in exported.values()]
-    checks = verify_weeks(_archived(spark, archive_root, keys), week_rows)
-    for k, (_, covered, expected) in checks.items():
+    hot = store.positions(folders)
+    exported = {r.week_start: r for r in export_weeks(hot, week_starts, archive_root).collect()}
+    result = []
+    for week, moved in exported.items():
+        archived, covered, expected = verify_week(archived_week(spark, archive_root, week), week_rows(hot, week))
         if covered != expected:
-            raise RuntimeError(f"archive check failed for week {k}: {covered} of {expected} rows archived")
-
+            raise RuntimeError(f"archive check failed for week {week}: {covered} of {expected} rows archived")
+        # Commit records know how many rows the removed folders hold.
+        result.append((moved.iso_year, moved.iso_week, week, archived, sum(f.rows for f in folders if f.week_start == week)))
     store.remove_folders(folders)
-    result = [
-        (r.iso_year, r.iso_week, r.week_start, checks.get((r.iso_year, r.iso_week), (0, 0, 0))[0], r.rows)
-        for r in exported.values()
-    ]
     return spark.createDataFrame(result, ARCHIVE_RESULT)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headway.operators.aggregates import history_summary, snapshot_size_stats
-from headway.sources.archive import archive_file_stats, archive_samples, file_footers, list_archive_files, read_position_files
+from headway.sources.archive import FOOTER_DDL, archive_file_stats, archive_samples, file_footers, list_archive_files, read_position_files
 
 SUMMARY_COLUMNS = [
     "total_rows",
@@ -57,19 +57,22 @@ class ArchiveAudit:
     snapshot_sizes: DataFrame | None
 
 
-def audit_archive(spark: SparkSession, root: str, year: int | None = None) -> ArchiveAudit:
+def audit_archive(spark: SparkSession, root: str, year: int | None = None, skip_unreadable: bool = False) -> ArchiveAudit:
     """Audits the archive (or one ISO year): file health, totals, coverage, snapshot sizes.
 
     Status is 'no_files' without `.parquet` files, 'all_empty' when every file
     has zero rows, else 'ok'; the statistics are NULL unless 'ok'. File counts
     and content statistics are separate aggregates joined as scalar subqueries.
+    Files that cannot be read fail the audit by name, unless `skip_unreadable` asks to
+    leave their rows out; `files` then shows them without a row count.
     """
     listing = list_archive_files(spark, root, year)
     if listing is None:
         row = [("no_files", 0, 0) + (None,) * 8]
         return ArchiveAudit(spark.createDataFrame(row, AUDIT_COLUMNS), None, None, None)
-    footers = file_footers(listing)
-    content = read_position_files(spark, footers, skip_unreadable=True)
+    # Footers are read once; every part of the audit uses this small table.
+    footers = spark.createDataFrame(file_footers(listing).collect(), FOOTER_DDL)
+    content = read_position_files(spark, footers, skip_unreadable=skip_unreadable)
     s = history_summary(content)
     files = footers.agg(F.count(F.lit(1))).scalar()
     empty = footers.agg(F.count(F.when(F.col("rows") == 0, 1))).scalar()

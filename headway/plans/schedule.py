@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from headway.operators import aggregates, dimensions, quality
 from headway.operators.dimensions import DEFAULT_AGENCY_PREFIX
-from headway.sources.schedule_files import read_schedule
+from headway.sources.schedule_files import read_schedule, unpack_schedules
 from headway.sources.schedule_store import ScheduleStore, new_version
 
 # Length limits of the published tables' text columns, by table.
@@ -68,17 +68,21 @@ def refresh_from_tables(
     present = {k: v for k, v in raw.items() if v is not None}
     loaded = load_tables(present, positions, prefix)
 
+    published, written = {}, {}
+    for name, df in loaded.items():
+        # One pass per table: rows breaking a length limit are held back beside it.
+        folder, kept, _ = store.write_split(version, name, df, too_long(name))
+        published[name] = (folder, kept)
+        # Both parts are read back, so reports do not load the tables a second time.
+        written[name] = spark.read.schema(df.schema).parquet(folder.rsplit("/", 1)[0])
+    loaded = written
+
     reports = {"row_rules": quality.validate_schedule_rows(present), "duplicate_keys": quality.duplicate_keys(present)}
     if all(k in loaded for k in ("routes", "stops", "trips", "stop_times")):
         reports["orphan_keys"] = quality.orphan_keys(loaded["routes"], loaded["stops"], loaded["trips"], loaded["stop_times"])
     for name, report in reports.items():
         report.write.mode("errorifexists").parquet(store.folder(version, f"_reports/{name}"))
 
-    published = {}
-    for name, df in loaded.items():
-        # One pass per table: rows breaking a length limit are held back beside it.
-        folder, kept, _ = store.write_split(version, name, df, too_long(name))
-        published[name] = (folder, kept)
     store.publish(version, published)
     return spark.createDataFrame([(n, rows) for n, (_, rows) in published.items()], "table_name string, rows bigint")
 
@@ -94,6 +98,21 @@ def refresh_schedule(
     return refresh_from_tables(spark, raw, positions, store_root, prefix)
 
 
+def refresh_from_archive(
+    spark: SparkSession, archive: str, staging: str, positions: DataFrame, store_root: str, prefix: str = DEFAULT_AGENCY_PREFIX
+) -> DataFrame:
+    """Unpacks one schedule ZIP below `staging` and publishes what it holds as a new version.
+
+    An archive that cannot be unpacked raises an error before anything is loaded, so
+    the published tables stay as they are.
+    """
+    manifest = unpack_schedules(spark, archive, staging).collect()
+    broken = [r.error for r in manifest if r.error is not None]
+    if broken or not manifest:
+        raise ValueError(f"{archive} cannot be unpacked: {broken[0] if broken else 'no files in it'}")
+    return refresh_schedule(spark, manifest[0].staged_path.rsplit("/", 1)[0], positions, store_root, prefix)
+
+
 def publish_route_stops(spark: SparkSession, routes: DataFrame, positions: DataFrame, store_root: str) -> DataFrame:
     """Opt-in step: sets each route's stops from observed positions and publishes the new routes table."""
     store = ScheduleStore(spark, store_root)

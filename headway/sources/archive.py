@@ -1,8 +1,8 @@
 """The position archive: Parquet files keyed by ISO year and week.
 
-This library writes the archive as `iso_year=<Y>/iso_week=<W>/part-*.parquet`;
-older archives hold one file per week as `<Y>/<W>.parquet`. Readers accept
-both, take only `.parquet` objects and skip any other file.
+This library writes the archive as `<Y>/<W>/part-*.parquet`; older archives hold
+one file per week as `<Y>/<W>.parquet`, or folders `iso_year=<Y>/iso_week=<W>`.
+Readers accept all of them, take only `.parquet` objects and skip any other file.
 
 Files written under older table layouts may lack the later columns, store
 `id` as a double or keep timestamps at nanosecond precision, which Spark's
@@ -46,6 +46,9 @@ ARROW_POSITIONS = pa.schema(
     ]
 )
 
+# Rows of older-layout files that one task reads, file by file.
+LEGACY_TASK_ROWS = 500_000
+
 FOOTER_DDL = "path string, rows bigint, columns array<string>, native boolean, error string"
 
 
@@ -91,6 +94,21 @@ def year_prefix(root: str, year: int | None) -> str:
     return root.rstrip("/") if year is None else f"{root.rstrip('/')}/{year}"
 
 
+def _listing(spark: SparkSession, paths: list[str]) -> DataFrame:
+    return (
+        spark.read.format("binaryFile")
+        .option("pathGlobFilter", "*.parquet")
+        .option("recursiveFileLookup", "true")
+        .load(paths)
+        .select("path", "length", F.col("modificationTime").alias("modification_time"))
+    )
+
+
+def read_files_at(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """All rows of the Parquet files at or below the given paths, whatever layout they were written in."""
+    return read_position_files(spark, file_footers(_listing(spark, paths))) if paths else spark.createDataFrame([], POSITIONS)
+
+
 def list_archive_files(spark: SparkSession, root: str, year: int | None = None) -> DataFrame | None:
     """Listing of `.parquet` objects under the archive root or one year's prefix (either layout).
 
@@ -103,13 +121,7 @@ def list_archive_files(spark: SparkSession, root: str, year: int | None = None)
     frames = []
     for prefix in prefixes:
         try:
-            frames.append(
-                spark.read.format("binaryFile")
-                .option("pathGlobFilter", "*.parquet")
-                .option("recursiveFileLookup", "true")
-                .load(prefix)
-                .select("path", "length", F.col("modificationTime").alias("modification_time"))
-            )
+            frames.append(_listing(spark, [prefix]))
         except AnalysisException:
             continue
     if not frames:
@@ -117,7 +129,8 @@ def list_archive_files(spark: SparkSession, root: str, year: int | None = None)
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
-    return out
+    # A folder may hold other files only.
+    return None if out.isEmpty() else out
 
 
 def file_footers(listing: DataFrame) -> DataFrame:
@@ -152,18 +165,21 @@ def read_position_files(spark: SparkSession, footers: DataFrame, skip_unreadable
     whose footer cannot be read fails the read, unless `skip_unreadable` (for
     audits, which report such files separately).
     """
-    files = footers.select("path", "native", "error").collect()
+    files = footers.select("path", "native", "error", "rows").collect()
     broken = [r.path for r in files if r.error is not None]
     files = [r for r in files if r.error is None]
     if broken and not skip_unreadable:
-        raise ValueError(f"{len(broken)} archive file(s) cannot be read, e.g. {broken[0]}")
+        raise ValueError(f"{len(broken)} archive file(s) cannot be read: {', '.join(sorted(broken)[:20])}")
     native = [r.path for r in files if r.native]
     legacy = [r.path for r in files if not r.native]
+    legacy_rows = sum(r.rows for r in files if not r.native)
     frames = []
     if native:
         frames.append(spark.read.schema(POSITIONS).parquet(*native).select(*POSITION_COLUMNS))
     if legacy:
-        paths = spark.createDataFrame([(p,) for p in legacy], "path string").repartition(min(len(legacy), 200))
+        paths = spark.createDataFrame([(p,) for p in legacy], "path string").repartition(
+            min(len(legacy), legacy_rows // LEGACY_TASK_ROWS + 1)
+        )
         frames.append(paths.mapInArrow(_read_legacy, POSITIONS))
     if not frames:
         return spark.createDataFrame([], POSITIONS)

@@ -157,6 +157,12 @@ def _opt(msg, name):
     return getattr(msg, name) if msg.HasField(name) else None
 
 
+def _epoch(msg, name):
+    """A time in seconds; a value too large for a signed number is no time."""
+    value = _opt(msg, name)
+    return value if value is None or value < 1 << 63 else None
+
+
 def _text(msg, name):
     """A string field's value; proto2 does not check UTF-8, so invalid text arrives as bytes."""
     value = getattr(msg, name) if msg.HasField(name) else None
@@ -190,7 +196,7 @@ def _entity_rows(cls, base: dict, content: bytes) -> list[dict]:
     base = {
         **base,
         "status": "ok",
-        "header_epoch": _opt(msg.header, "timestamp"),
+        "header_epoch": _epoch(msg.header, "timestamp"),
         "entity_count": len(entities),
         "vehicle_entities": sum(1 for e in entities if e.HasField("vehicle")),
     }
@@ -209,7 +215,7 @@ def _entity_rows(cls, base: dict, content: bytes) -> list[dict]:
         }
         if e.HasField("vehicle"):
             v = e.vehicle
-            row["vehicle_timestamp"] = _opt(v, "timestamp")
+            row["vehicle_timestamp"] = _epoch(v, "timestamp")
             row["has_trip"] = v.HasField("trip")
             if row["has_trip"]:
                 row.update(
@@ -315,7 +321,7 @@ def feed_file_summary(decoded: DataFrame) -> DataFrame:
         "path",
         "length",
         "status",
-        F.when(ok, F.timestamp_seconds("header_epoch")).alias("header_timestamp"),
+        F.when(ok & F.col("header_epoch").between(0, 253402214399), F.timestamp_seconds("header_epoch")).alias("header_timestamp"),
         F.when(ok, F.col("entity_count")).alias("entity_count"),
         F.when(ok, F.col("vehicle_entities")).alias("vehicle_entities"),
     )

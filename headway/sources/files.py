@@ -17,6 +17,13 @@ def arrow_fs(path: str):
     return fs.FileSystem.from_uri(uri)
 
 
+def qualified(spark, path: str) -> str:
+    """`path` with its file system named, as Spark resolves it, for use inside tasks."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    configuration = spark.sparkContext._jsc.hadoopConfiguration()
+    return target.getFileSystem(configuration).makeQualified(target).toString()
+
+
 def open_parquet(path: str):
     import pyarrow.parquet as pq
 

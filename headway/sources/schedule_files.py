@@ -9,7 +9,7 @@ reads as NULL.
 
 from __future__ import annotations
 
-import io
+import hashlib
 import zipfile
 from collections.abc import Iterator
 
@@ -19,15 +19,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from headway.schemas import SCHEDULE_FILE_COLUMNS
+from headway.sources.files import qualified
 
 BOM = "\ufeff"
 
 
-def read_schedule(spark: SparkSession, folder: str, name: str, multiline: bool = False) -> DataFrame | None:
+def read_schedule(spark: SparkSession, folder: str, name: str, multiline: bool = True) -> DataFrame | None:
     """One schedule file (`routes`, `stops`, `trips`, `stop_times`, `shapes`) as text columns.
 
-    Returns None when the file is missing. `multiline` allows line breaks
-    inside quoted values at the cost of reading each file in one task.
+    Returns None when the file is missing. Quoted values may
+    hold line breaks, so each file is read by one task; with `multiline` off, a file known
+    to have none is split over many.
     """
     path = f"{folder.rstrip('/')}/{name}.txt"
     try:
@@ -56,16 +58,24 @@ def read_schedule(spark: SparkSession, folder: str, name: str, multiline: bool =
 MANIFEST_DDL = "archive string, member string, bytes bigint, staged_path string, error string"
 
 
+def staged_name(archive: str) -> str:
+    """Folder name for an archive's files: its own name and a mark of its full path, as names can repeat."""
+    name = archive.rstrip("/").rsplit("/", 1)[-1].rsplit(".", 1)[0]
+    return f"{name}-{hashlib.sha1(archive.encode()).hexdigest()[:8]}"
+
+
 def _unpacker(staging: str):
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from headway.sources.files import arrow_fs, read_bytes
+        from headway.sources.files import arrow_fs
 
         for rb in batches:
             out = {k: [] for k in ("archive", "member", "bytes", "staged_path", "error")}
             for path in rb.column("path").to_pylist():
-                stem = path.rstrip("/").rsplit("/", 1)[-1].rsplit(".", 1)[0]
+                stem = staged_name(path)
                 try:
-                    with zipfile.ZipFile(io.BytesIO(read_bytes(path))) as zf:
+                    source, p = arrow_fs(path)
+                    # The archive is read in place: a ZIP's directory is at its end.
+                    with source.open_input_file(p) as packed, zipfile.ZipFile(packed) as zf:
                         for info in zf.infolist():
                             if info.is_dir():
                                 continue
@@ -96,7 +106,7 @@ def _unpacker(staging: str):
 
 
 def unpack_schedules(spark: SparkSession, archives: str, staging: str) -> DataFrame:
-    """Extracts every `.zip` under `archives` into `staging/<archive name>/`, in parallel by archive.
+    """Extracts every `.zip` under `archives` into `staging/<archive name>-<mark of its path>/`, in parallel by archive.
 
     Returns a manifest with one row per extracted file, or one error row per
     unreadable archive. A ZIP cannot be split, so parallelism is across archives.
@@ -110,4 +120,4 @@ def unpack_schedules(spark: SparkSession, archives: str, staging: str) -> DataFr
     )
     # Only paths are shuffled (one archive per task where possible); each task
     # reads its archives itself, so ZIP bytes never pass through a shuffle.
-    return listing.repartition("path").mapInArrow(_unpacker(staging), MANIFEST_DDL)
+    return listing.repartition("path").mapInArrow(_unpacker(qualified(spark, staging)), MANIFEST_DDL)

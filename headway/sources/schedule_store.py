@@ -56,6 +56,10 @@ class ScheduleStore:
         cur = self.current().get(name)
         return None if cur is None else self.spark.read.parquet(cur[1])
 
+    def tables(self) -> dict[str, DataFrame]:
+        """All published tables as of one moment: a refresh published meanwhile changes none of them."""
+        return {name: self.spark.read.parquet(folder) for name, (_, folder, _) in self.current().items()}
+
     def folder(self, version: str, name: str) -> str:
         return f"{self.root}/versions/v={version}/{name}"
 

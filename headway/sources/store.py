@@ -43,6 +43,12 @@ COMMIT_SCHEMA = T.StructType(
         T.StructField("attempt", T.StringType(), False),
         T.StructField("week_start", T.DateType(), True),
         T.StructField("rows", T.LongType(), True),
+        # Folders of the same week whose rows this one holds instead.
+        T.StructField(
+            "replaces",
+            T.ArrayType(T.StructType([T.StructField("batch_key", T.StringType()), T.StructField("attempt", T.StringType())])),
+            True,
+        ),
     ]
 )
 REMOVAL_SCHEMA = T.StructType(
@@ -88,15 +94,17 @@ class PositionStore:
         A batch that stored no rows commits one record without a week; it marks
         the key as done and names no folder.
         """
-        return (
-            self.commits()
-            .where(F.col("week_start").isNotNull())
-            .join(self.removals(), ["batch_key", "attempt", "week_start"], "left_anti")
-        )
+        commits = self.commits().where(F.col("week_start").isNotNull())
+        replaced = commits.select("week_start", F.inline("replaces")).select("batch_key", "attempt", "week_start")
+        gone = self.removals().select("batch_key", "attempt", "week_start").union(replaced)
+        return commits.drop("replaces").join(gone, ["batch_key", "attempt", "week_start"], "left_anti")
 
     def is_committed(self, batch_key: str) -> bool:
-        """Looks up one commit folder by name, never the whole commit log."""
-        return exists(self.spark, f"{self.root}/_commits/batch={_safe_key(batch_key)}")
+        """Looks for the batch's own commit record, never through the whole commit log.
+
+        A folder without a record is left from a commit that failed, and does not count.
+        """
+        return exists(self.spark, f"{self.root}/_commits/batch={_safe_key(batch_key)}/part-*.json")
 
     def weeks(self) -> list:
         """Distinct week_start of the live folders, from store metadata only."""
@@ -166,11 +174,40 @@ class PositionStore:
             .collect()
         ) if exists(self.spark, f"{self.data}/week_start=*/batch={key}.{attempt}") else []
         records = [(key, attempt, r["week_start"], r["count"]) for r in written] or [(key, attempt, None, 0)]
-        self.spark.createDataFrame(records, COMMIT_SCHEMA).coalesce(1).write.mode("errorifexists").json(
-            f"{self.root}/_commits/batch={key}"
-        )
+        self._commit(key, records)
         return sum(r[3] for r in records)
 
+    def _commit(self, key: str, records: list[tuple]) -> None:
+        """Writes the record that makes a batch visible, into the folder a failed try may have left."""
+        frame = self.spark.createDataFrame([(*r, *[None] * (len(COMMIT_SCHEMA) - len(r))) for r in records], COMMIT_SCHEMA)
+        frame.coalesce(1).write.mode("append").json(f"{self.root}/_commits/batch={key}")
+
+    def compact(self, max_folders: int = 1) -> int:
+        """Merges the batches of every week that has more than `max_folders`; returns the weeks merged.
+
+        The merged copy and the folders it replaces are named in one commit record, so
+        readers switch from the old files to the new ones at once. Batches that arrive
+        meanwhile are untouched, and merged batch keys stay known. A copy with another
+        number of rows than the originals is never committed. The old files stay until
+        the storage's own lifecycle rules remove them.
+        """
+        live = self.live_folders().collect()
+        merged = 0
+        for week in sorted({r.week_start for r in live}):
+            old = [r for r in live if r.week_start == week]
+            if len(old) <= max_folders:
+                continue
+            key, attempt = f"merged-{uuid.uuid4().hex[:12]}", "a" + uuid.uuid4().hex[:11]
+            folder = f"{self.data}/week_start={week.isoformat()}/batch={key}.{attempt}"
+            rows = self.read(old).select(*STORE_ROW.names)
+            rows.repartitionByRange("timestamp").sortWithinPartitions("timestamp", "route_id").write.parquet(folder)
+            copied, expected = self.spark.read.schema(STORE_ROW).parquet(folder).count(), sum(r.rows for r in old)
+            if copied != expected:
+                raise RuntimeError(f"merging week {week} copied {copied} of {expected} rows; the week is unchanged")
+            self._commit(key, [(key, attempt, week, copied, [(r.batch_key, r.attempt) for r in old])])
+            merged += 1
+        return merged
+
     def rejects(self) -> DataFrame | None:
         """Rejected rows of committed attempts, with their `batch` folder name."""
         try:

@@ -190,7 +190,9 @@ def test_audit_counts_readable_files_and_lists_broken_ones(spark, scratch):
         f.write(b"not parquet at all")  # a made-up broken file for the test
     rows = {c: [None] for c in POSITION_COLUMNS} | {"id": [1], "vehicle_id": ["A"], "timestamp": [dt.datetime(2025, 2, 20, 9)], "active": [True]}
     pq.write_table(pa.table(rows, schema=ARROW_POSITIONS), f"{root}/2025/8.parquet")
-    audit = audit_archive(spark, root, 2025)
+    with pytest.raises(ValueError, match="7.parquet"):
+        audit_archive(spark, root, 2025)
+    audit = audit_archive(spark, root, 2025, skip_unreadable=True)
     (s,) = audit.summary.collect()
     assert (s.status, s.files, s.empty_files, s.total_rows) == ("ok", 2, 0, 1)
     assert [r.file_name for r in audit.files.where("rows IS NULL").collect()] == ["2025/7.parquet"]
@@ -210,4 +212,4 @@ def test_unpack_reports_broken_archives(spark, scratch):
     rows = unpack_schedules(spark, zips, f"{scratch}/staging").collect()
     got = sorted((r.archive.rsplit("/", 1)[-1], r.member, r.error is None) for r in rows)
     assert got == [("broken.zip", None, False), ("good.zip", "stops.txt", True)]
-    assert read_schedule(spark, f"{scratch}/staging/good", "stops").collect()[0].stop_name == "A"
+    assert read_schedule(spark, next(r.staged_path for r in rows if r.member).rsplit("/", 1)[0], "stops").collect()[0].stop_name == "A"

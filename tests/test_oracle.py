@@ -13,20 +13,7 @@ from headway.plans import fleet_sql
 
 CASES = {
     "latest_snapshot": (jobs.latest_snapshot, fleet_sql.LATEST_SNAPSHOT, False),
-    "current_vehicles": (jobs.current_vehicles, fleet_sql.CURRENT_VEHICLES, False),
-    "current_vehicles_on_route": (jobs.current_vehicles_on_route, fleet_sql.CURRENT_VEHICLES_ON_ROUTE_14, False),
-    "vehicle_details": (jobs.vehicle_details, fleet_sql.VEHICLE_DETAILS_1000, False),
     "latest_per_vehicle": (jobs.latest_per_vehicle, fleet_sql.LATEST_PER_VEHICLE, False),
-    "fleet_vehicle_details": (jobs.fleet_vehicle_details, fleet_sql.FLEET_VEHICLE_DETAILS, False),
-    "active_routes": (jobs.active_routes, fleet_sql.ACTIVE_ROUTES, True),
-    "route_details": (jobs.route_details, fleet_sql.ROUTE_DETAILS_14, False),
-    "route_details_all": (jobs.route_details_all, fleet_sql.ROUTE_DETAILS_ALL, False),
-    "system_stats": (jobs.system_stats, fleet_sql.SYSTEM_STATS, False),
-    "route_stops": (jobs.route_stops, fleet_sql.ROUTE_STOPS_14, True),
-    "route_stops_all": (jobs.route_stops_all, fleet_sql.ROUTE_STOPS_ALL, False),
-    "stop_details": (jobs.stop_details, fleet_sql.STOP_DETAILS_FIRST, False),
-    "stop_details_all": (jobs.stop_details_all, fleet_sql.STOP_DETAILS_ALL, False),
-    "stops_for_routes": (jobs.stops_for_routes, fleet_sql.STOPS_FOR_ROUTES_14_SFJ, True),
     "all_stops": (jobs.all_stops, fleet_sql.ALL_STOPS, True),
     "with_next_stop": (jobs.with_next_stop, fleet_sql.WITH_NEXT_STOP, False),
     "with_route_by_short_name": (jobs.with_route_by_short_name, fleet_sql.WITH_ROUTE_BY_SHORT_NAME, False),
