@@ -35,7 +35,7 @@ TEXT_BYTES = 3 << 20
 SHARD = "shard int, n_tokens long, bits int, doc_ids array<long>, lengths array<int>, matrix binary"
 
 
-def _shards(batches: Iterator[pa.RecordBatch], tokenizer_path: str, end_id: int) -> Iterator[pa.RecordBatch]:
+def _shards(batches: Iterator[pa.RecordBatch], tokenizer_path: str, end_id: int, shard_tokens: int) -> Iterator[pa.RecordBatch]:
     encode = encoder(tokenizer_path)
     bits = max(encode.tokenizer.get_vocab_size() - 1, end_id).bit_length()
     held: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
@@ -55,18 +55,20 @@ def _shards(batches: Iterator[pa.RecordBatch], tokenizer_path: str, end_id: int)
         ids, lengths = encode.encode(batch.column("text"))
         ends = np.cumsum(lengths)
         held.append((np.insert(ids, ends, end_id), batch.column("id").to_numpy(), lengths + 1))
-        if sum(len(h[0]) for h in held) >= SHARD_TOKENS:
+        if sum(len(h[0]) for h in held) >= shard_tokens:
             yield shard(*(np.concatenate(x) for x in zip(*held)))
             held = []
     if held:
         yield shard(*(np.concatenate(x) for x in zip(*held)))
 
 
-def write_tokens(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int, key: str = "doc_id", text: str = "text", files: int | None = None) -> None:
+def write_tokens(
+    docs: DataFrame, folder: str, tokenizer_path: str, end_id: int, key: str = "doc_id", text: str = "text", files: int | None = None, shard_tokens: int = SHARD_TOKENS
+) -> None:
     """Writes the corpus to new files in `folder`. `tokenizer_path` must be readable by every executor."""
     rows = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
     ranges = rows.repartitionByRange(files, "id") if files else rows.repartitionByRange("id")
-    shards = ranges.sortWithinPartitions("id").mapInArrow(partial(_shards, tokenizer_path=tokenizer_path, end_id=end_id), SHARD)
+    shards = ranges.sortWithinPartitions("id").mapInArrow(partial(_shards, tokenizer_path=tokenizer_path, end_id=end_id, shard_tokens=shard_tokens), SHARD)
     shards.withColumn("file", F.spark_partition_id()).write.option("compression", "zstd").parquet(folder)
 
 
