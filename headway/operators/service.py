@@ -154,22 +154,19 @@ def route_deviation(positions: DataFrame, trips_raw: DataFrame, shapes_raw: Data
     the size of a city.
     """
     shapes = trips_raw.where(F.col("shape_id").isNotNull()).groupBy(F.col("trip_id").alias("call_trip")).agg(F.min("shape_id").alias("shape_id"))
-    lines = shapes.join(build_shapes(shapes_raw).select("shape_id", "points"), "shape_id")
+    ends = lambda i: F.struct(*(F.get("points", i + k)[c].alias(f"{c}{k}") for k in (0, 1) for c in ("lon", "lat")))
+    segments = F.transform(F.sequence(F.lit(0), F.size("points") - 2), ends).alias("segments")
+    lines = shapes.join(build_shapes(shapes_raw).select("shape_id", segments), "shape_id")
     finite = lambda c: ~F.isnan(c) & (F.abs(c) < float("inf"))
     placed = positions.where(finite("lat") & finite("lon")).select("id", "vehicle_id", "trip_id", "lat", "lon")
     met = placed.join(bounded_broadcast(lines, 100_000), F.concat(F.lit(prefix), "trip_id") == F.col("call_trip"))
-    east = lambda p: (p["lon"] - F.col("lon")) * F.cos(F.radians("lat")) * EARTH_METRES_PER_DEGREE
-    north = lambda p: (p["lat"] - F.col("lat")) * EARTH_METRES_PER_DEGREE
-
-    def to_segment(acc: Column, p: Column) -> Column:
-        """Squared distance to the segment from the point before to this one, if nearer than any so far."""
-        x, y = east(p), north(p)
-        dx, dy = x - acc["x"], y - acc["y"]
-        length = dx * dx + dy * dy
-        along = F.when(length > 0, F.least(F.greatest(-(acc["x"] * dx + acc["y"] * dy) / length, F.lit(0.0)), F.lit(1.0))).otherwise(F.lit(0.0))
-        px, py = acc["x"] + along * dx, acc["y"] + along * dy
-        return F.struct(x.alias("x"), y.alias("y"), F.least(acc["d"], px * px + py * py).alias("d"))
-
-    first = F.get("points", 0)
-    start = F.struct(east(first).alias("x"), north(first).alias("y"), F.lit(float("inf")).alias("d"))
-    return met.select("id", "vehicle_id", "trip_id", "shape_id", F.aggregate("points", start, to_segment, lambda acc: F.sqrt(acc["d"])).alias("distance_m"))
+    own = ["id", "vehicle_id", "trip_id", "shape_id"]
+    # One row per segment is made and reduced again inside the task that read the position.
+    parts = met.select(*own, "lat", "lon", F.cos(F.radians("lat")).alias("narrowing"), F.inline("segments"))
+    east = lambda k: (F.col(f"lon{k}") - F.col("lon")) * F.col("narrowing") * EARTH_METRES_PER_DEGREE
+    north = lambda k: (F.col(f"lat{k}") - F.col("lat")) * EARTH_METRES_PER_DEGREE
+    flat = parts.select(*own, east(0).alias("x"), north(0).alias("y"), (east(1) - east(0)).alias("dx"), (north(1) - north(0)).alias("dy"))
+    length = F.expr("dx * dx + dy * dy")
+    along = F.when(length > 0, F.least(F.greatest(F.expr("-(x * dx + y * dy)") / length, F.lit(0.0)), F.lit(1.0))).otherwise(F.lit(0.0))
+    away = flat.withColumn("along", along).withColumn("squared", F.expr("pow(x + along * dx, 2) + pow(y + along * dy, 2)"))
+    return away.groupBy(*own).agg(F.sqrt(F.min("squared")).alias("distance_m"))

@@ -20,9 +20,9 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from headway.schemas import POSITION_COLUMNS, POSITIONS
+from headway.sources.files import exists
 from headway.sources.files import open_parquet as _open
 
 # Arrow types of the declared position columns, as Spark writes them.
@@ -120,10 +120,8 @@ def list_archive_files(spark: SparkSession, root: str, year: int | None = None)
         prefixes.append(f"{root.rstrip('/')}/iso_year={year}")
     frames = []
     for prefix in prefixes:
-        try:
+        if exists(spark, prefix):
             frames.append(_listing(spark, [prefix]))
-        except AnalysisException:
-            continue
     if not frames:
         return None
     out = frames[0]

@@ -38,14 +38,7 @@ def read_bytes(path: str) -> bytes:
 
 
 def exists(spark, path: str) -> bool:
-    """True when `path` (a file, folder or glob) names at least one file.
-
-    Uses the binary file source's listing, which reads no file content.
-    """
-    from pyspark.sql.utils import AnalysisException
-
-    try:
-        spark.read.format("binaryFile").load(path).schema
-        return True
-    except AnalysisException:
-        return False
+    """True when `path`, which may be a pattern, names at least one file or folder."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    found = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(target)
+    return found is not None and len(found) > 0

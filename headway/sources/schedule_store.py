@@ -19,7 +19,8 @@ import uuid
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
+
+from headway.sources.files import exists
 
 PUBLISHED_SCHEMA = T.StructType(
     [
@@ -42,10 +43,9 @@ class ScheduleStore:
         self.root = root.rstrip("/")
 
     def published(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(PUBLISHED_SCHEMA).json(f"{self.root}/_published").select(*PUBLISHED_SCHEMA.names)
-        except AnalysisException:
+        if not exists(self.spark, f"{self.root}/_published"):
             return self.spark.createDataFrame([], PUBLISHED_SCHEMA)
+        return self.spark.read.schema(PUBLISHED_SCHEMA).json(f"{self.root}/_published").select(*PUBLISHED_SCHEMA.names)
 
     def current(self) -> dict[str, tuple[str, str, int]]:
         """Newest published (version, folder, rows) of each table."""

@@ -23,7 +23,6 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from headway.schemas import POSITION_COLUMNS, POSITIONS
 from headway.sources.files import exists
@@ -68,10 +67,7 @@ def _safe_key(batch_key: str) -> str:
 
 
 def _read_json(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    try:
-        return spark.read.schema(schema).json(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).json(path) if exists(spark, path) else spark.createDataFrame([], schema)
 
 
 class PositionStore:
@@ -210,10 +206,9 @@ class PositionStore:
 
     def rejects(self) -> DataFrame | None:
         """Rejected rows of committed attempts, with their `batch` folder name."""
-        try:
-            df = self.spark.read.parquet(f"{self.root}/_rejects")
-        except AnalysisException:
+        if not exists(self.spark, f"{self.root}/_rejects"):
             return None
+        df = self.spark.read.parquet(f"{self.root}/_rejects")
         committed = self.commits().select(F.concat_ws(".", "batch_key", "attempt").alias("batch")).distinct()
         return df.join(committed, "batch", "left_semi")
 
