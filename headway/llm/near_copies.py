@@ -200,12 +200,14 @@ def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80, key:
     dealt = in_pairs_of_blocks(sets, "component", "id", "n", CLUSTER_SHINGLES).select("task", "id", "shingles")
     linked = components(dealt.repartition("task").sortWithinPartitions("task").mapInArrow(partial(_confirm, percent=percent), "a long, b long"))
 
-    first = sketched.where("n_shingles > 0").groupBy("digest").agg(F.min("id").alias("first"))
+    # Only classes of several documents need a look-up, so they are usually few enough to send to all tasks.
+    first = sketched.where("n_shingles > 0").groupBy("digest").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    first = small_side(stored(first.select("digest", "first"), "classes"), 2_000_000)
     found = (
         sketched.select("id", "n_shingles", "digest")
         .join(first, "digest", "left")
         .withColumn("first", F.coalesce("first", "id"))
-        .join(linked.select(F.col("id").alias("first"), "component"), "first", "left")
+        .join(small_side(linked.select(F.col("id").alias("first"), "component"), 2_000_000), "first", "left")
         .withColumn("component_id", F.coalesce("component", "first"))
     )
     return found.select(F.col("id").alias(key), "n_shingles", "component_id", (F.col("id") == F.col("component_id")).alias("kept"))
