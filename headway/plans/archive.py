@@ -12,6 +12,9 @@ landing in that week later stays hot until the next run.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +24,8 @@ from headway.sources.archive import read_files_at
 from headway.sources.files import exists
 from headway.sources.store import PositionStore
 
+T = TypeVar("T")
+WEEKS_AT_ONCE = 4
 WEEK_RESULT = "iso_year int, iso_week int, week_start date, rows bigint"
 ARCHIVE_RESULT = "iso_year int, iso_week int, week_start date, rows_archived bigint, rows_removed bigint"
 
@@ -58,12 +63,12 @@ def export_weeks(positions: DataFrame, weeks: list[dt.date], archive_root: str)
     time range and writes files of consecutive times.
     """
     spark = positions.sparkSession
-    result = []
-    for week in sorted(weeks):
+
+    def export(week: dt.date) -> tuple | None:
         rows = week_rows(positions, week)
         count = rows.count()
         if not count:
-            continue
+            return None
         archived = archived_week(spark, archive_root, week).select("id", "timestamp")
         new_rows = rows.dropDuplicates(["id", "timestamp"]).join(archived, ["id", "timestamp"], "left_anti")
         (
@@ -74,8 +79,15 @@ def export_weeks(positions: DataFrame, weeks: list[dt.date], archive_root: str)
             .option("compression", "snappy")
             .parquet(week_folder(archive_root, week))
         )
-        result.append((*week.isocalendar()[:2], week, count))
-    return spark.createDataFrame(result, WEEK_RESULT)
+        return (*week.isocalendar()[:2], week, count)
+
+    return spark.createDataFrame([r for r in side_by_side(export, sorted(weeks)) if r], WEEK_RESULT)
+
+
+def side_by_side(job: Callable[[dt.date], T], weeks: Iterable[dt.date]) -> list[T]:
+    """Runs one Spark job per week, a few at a time, so that small weeks do not wait for each other."""
+    with ThreadPoolExecutor(WEEKS_AT_ONCE) as pool:
+        return list(pool.map(job, weeks))
 
 
 def week_rows(positions: DataFrame, week: dt.date) -> DataFrame:
@@ -111,9 +123,9 @@ def archive_expired(
     folders = store.live_folders().where(F.col("week_start").isin(week_starts)).collect()
     hot = store.positions(folders)
     exported = {r.week_start: r for r in export_weeks(hot, week_starts, archive_root).collect()}
+    checks = side_by_side(lambda w: verify_week(archived_week(spark, archive_root, w), week_rows(hot, w)), exported)
     result = []
-    for week, moved in exported.items():
-        archived, covered, expected = verify_week(archived_week(spark, archive_root, week), week_rows(hot, week))
+    for (week, moved), (archived, covered, expected) in zip(exported.items(), checks):
         if covered != expected:
             raise RuntimeError(f"archive check failed for week {week}: {covered} of {expected} rows archived")
         # Commit records know how many rows the removed folders hold.
