@@ -40,11 +40,15 @@ from headway.llm.storage import small_side, stored
 CELL_BITS = 20
 CELLS = 1 << CELL_BITS
 TEXT_BYTES = 2 << 20
-# Documents that must hold a feature, how many standard errors its weight must be from 0, and
-# its least size. Common words lean slightly towards good text; there are so many of them in
-# a long document that together they would outweigh anything else.
-LEAST_HOLDERS = 8
-LEAST_ERRORS = 3.5
+# A feature weighs something only if
+# - enough documents hold it: at least LEAST_HOLDERS, and a quarter of the root of all labelled
+#   ones, as the copies of one text that chance puts among them grow too;
+# - how its holders divide into good and bad is no chance: a likelihood-ratio statistic of at
+#   least LEAST_EVIDENCE, about one in 100,000 for a feature that says nothing;
+# - its weight is at least LEAST_WEIGHT. Common words lean slightly towards good text, and there
+#   are so many of them in a long document that together they would outweigh anything else.
+LEAST_HOLDERS = 6
+LEAST_EVIDENCE = 20
 LEAST_WEIGHT = 1.5
 
 # Kinds of bytes that a word's shape tells apart: capital, letter, digit, and each sign by itself.
@@ -142,11 +146,12 @@ def feature_weights(labelled: DataFrame) -> np.ndarray:
     if not sizes.get(0) or not sizes.get(1):
         return weights
     summed = labelled.mapInArrow(_count, "place long, bad long, good long").groupBy("place").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"))
-    # Only features with enough holders can weigh anything.
-    found = summed.where(F.col("bad") + F.col("good") >= LEAST_HOLDERS).toArrow()
-    bad, good = (found.column(c).to_numpy().astype(np.float64) + 0.5 for c in ("bad", "good"))
-    log_odds = np.log(good / (sizes[1] + 1)) - np.log(bad / (sizes[0] + 1))
-    clear = np.abs(log_odds) >= np.maximum(LEAST_WEIGHT, LEAST_ERRORS * np.sqrt(1 / good + 1 / bad))
+    labelled_documents = sizes[0] + sizes[1]
+    found = summed.where(F.col("bad") + F.col("good") >= max(LEAST_HOLDERS, labelled_documents**0.5 / 4)).toArrow()
+    bad, good = (found.column(c).to_numpy().astype(np.float64) for c in ("bad", "good"))
+    surprise = sum(n * np.log(np.maximum(n, 1) / ((bad + good) * sizes[k] / labelled_documents)) for k, n in enumerate((bad, good)))
+    log_odds = np.log((good + 0.5) / (sizes[1] + 1)) - np.log((bad + 0.5) / (sizes[0] + 1))
+    clear = (2 * surprise >= LEAST_EVIDENCE) & (np.abs(log_odds) >= LEAST_WEIGHT)
     weights.reshape(-1)[found.column("place").to_numpy()] = np.where(clear, log_odds, 0)
     return weights
 
