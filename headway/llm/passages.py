@@ -33,6 +33,7 @@ from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -343,7 +344,7 @@ def _settle(batches: Iterator[pa.RecordBatch], targets: int) -> Iterator[pa.Reco
         for batch in batches:
             flags = batch.column("settled")
             if flags.true_count < len(batch):
-                yield batch.filter(pa.compute.invert(flags))
+                yield batch.filter(pc.invert(flags))
             if flags.true_count:
                 settled.append(batch.filter(flags))
 

@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from headway.llm.storage import rows_of, small_side, stored
-from headway.llm.words import BLANKS, bound, trimmed, word_array
+from headway.llm.words import bound, trimmed, word_array
 
 WINDOW_WORDS = 5
 MIN_WORDS = 10
@@ -77,7 +77,7 @@ def repeated_window_words(words: Column, window: int = WINDOW_WORDS) -> Column:
     return F.when(F.size(words) > window, bound(hashed(words), count)).otherwise(F.lit(0)).cast("long")
 
 
-def _without(text: Column, kept: str) -> Column:
+def _characters_in(text: Column, kept: str) -> Column:
     """Number of characters of `text` in the class `kept`."""
     return F.length(F.regexp_replace(text, f"[^{kept}]+", "")).cast("long")
 
@@ -100,9 +100,9 @@ def text_counts(text: Column) -> Column:
     return F.struct(
         bound(word_array(text), of_words).alias("words"),
         bound(lines, of_lines).alias("lines"),
-        _without(text, r"#*$%&|<>").alias("n_symbols"),
-        _without(text, r"!?").alias("n_shouts"),
-        _without(text, r"\p{Lu}").alias("n_capitals"),
+        _characters_in(text, r"#*$%&|<>").alias("n_symbols"),
+        _characters_in(text, r"!?").alias("n_shouts"),
+        _characters_in(text, r"\p{Lu}").alias("n_capitals"),
     )
 
 
