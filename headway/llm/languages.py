@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from headway.llm.flat import BLANK, LOWER, flat, pieces
+from headway.llm.storage import stored
 
 GRAMS = (2, 3, 4)
 CELLS = 1 << 12
@@ -105,13 +106,10 @@ def train(profiles: np.ndarray, labels: np.ndarray, n: int, epochs: int = 15, ra
 
 def fit(labelled: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang") -> Model:
     """A model from rows with text and a non-null language."""
-    sample = (
-        labelled.where(F.col(lang).isNotNull() & F.col(text).rlike(r"\p{L}"))
-        .select(F.col(text).alias("text"), F.col(lang).alias("lang"), F.xxhash64(F.col(key)).alias("at"))
-        .orderBy("at")
-        .limit(SAMPLE)
-        .select("text", "lang")
-    )
+    usable = labelled.where(F.col(lang).isNotNull() & F.col(text).rlike(r"\p{L}"))
+    # Keys are chosen first, so that texts of other documents are never gathered.
+    chosen = stored(usable.select(F.col(key).alias("_key"), F.xxhash64(F.col(key)).alias("_at")).orderBy("_at").limit(SAMPLE).select("_key"), "language-sample")
+    sample = usable.join(F.broadcast(chosen), F.col(key) == F.col("_key")).select(F.col(text).alias("text"), F.col(lang).alias("lang"))
     rows = sample.mapInArrow(_profiles, "lang string, profile binary").toArrow()
     names = rows.column("lang").to_pylist()
     languages = sorted(set(names))
