@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from headway.llm.flat import pieces
+from headway.llm.storage import small_side, stored
 from headway.llm.tokens import encoder
 from headway.llm.wavelet import WaveletMatrix
 
@@ -94,6 +95,8 @@ def read_tokens(spark: SparkSession, folder: str, with_ids: bool = True) -> Data
     # One row per file is ordered as a whole, shards only within their file.
     files = slim.groupBy("file").agg(F.sum("n_tokens").alias("n_tokens")).select("file", before(Window.orderBy("file")).alias("file_start"))
     places = slim.select("file", "shard", before(Window.partitionBy("file").orderBy("shard")).alias("in_file")).join(files, "file")
-    placed = shards.join(places.select("file", "shard", (F.col("file_start") + F.col("in_file")).alias("start")), ["file", "shard"])
+    places = stored(places.select("file", "shard", (F.col("file_start") + F.col("in_file")).alias("start")), "shard-places")
+    # A few numbers per shard go to the shards, not the shards to them.
+    placed = shards.join(small_side(places, 1_000_000), ["file", "shard"])
     columns = "doc_id long, start long, n_tokens long, ids_crc32 long" + ", ids array<int>" * with_ids
     return placed.mapInArrow(partial(_documents, with_ids=with_ids), columns)
