@@ -1,14 +1,13 @@
 """Benchmark items that leaked into documents, whole or edited.
 
-Seeds are word n-grams of the items. A first pass over the documents counts in how
-many each seed occurs, and rare seeds are kept: those that occur in few documents, or
-in no more than usual for their item. The second condition matters for an item that
-has leaked into very many documents, since all its seeds are frequent then.
+Seeds are word n-grams of the items. Wherever a seed occurs in a document, the item and
+the text around the place are aligned word by word (Smith-Waterman), which scores copies
+with replaced, missing or added words. A pair is reported from a similarity of `least`
+on: alignment score over the item's length, 1 for an exact copy.
 
-A second pass looks for rare seeds. Where one is found, the item and the text around
-the place are aligned word by word (Smith-Waterman), which scores copies with replaced,
-missing or added words. A pair is reported from a similarity of `least` on: alignment
-score over the item's length, 1 for an exact copy.
+Frequent seeds count like rare ones, so it does not matter how many documents hold an
+item. Most places where only a common phrase is shared are passed over unaligned: the
+text around them has too few of the item's words to reach `least` in any alignment.
 
 Benchmarks are small next to a corpus. They are sent to all tasks in blocks of at most
 `BLOCK_BYTES` of text; a larger benchmark takes more passes, not more memory.
@@ -30,13 +29,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from headway.llm.flat import chained, flat, pieces, words
+from headway.llm.flat import Words, chained, flat, pieces, words
 from headway.llm.storage import rows_of
 
 SEED = 3
-RARE = 10
 BLOCK_BYTES = 16 << 20
 TEXT_BYTES = 4 << 20
+# Seed places, and words of items at them, that are looked at together.
+PLACES = 1 << 20
 _FILTER = 1 << 20
 
 
@@ -61,7 +61,7 @@ def _items(table: pa.Table) -> Items:
     return Items(table.column("id").to_pylist(), found.hashes, found.first, found.last, grams[order], item[order], order - found.first[item[order]])
 
 
-def _seed_places(found, seeds: np.ndarray, coarse: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _seed_places(found: Words, seeds: np.ndarray, coarse: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Places of words where a seed starts, and the number of the seed's first row in `seeds`."""
     grams = chained(found.hashes, SEED)
     maybe = np.flatnonzero(coarse[(grams % np.uint64(_FILTER)).astype(np.int64)])
@@ -95,74 +95,82 @@ def aligned(item: np.ndarray, text: np.ndarray) -> tuple[float, int]:
     return best / len(item), end
 
 
-def _document_leaks(text: np.ndarray, items: Items, item: np.ndarray, start: np.ndarray, least: float) -> Iterator[tuple[int, float, int]]:
-    """Item number, similarity and last word of each item found in one text.
+class _Places(NamedTuple):
+    """Parts of a batch's texts where an item may lie: document, item, first and last word."""
 
-    `item` and `start` say which items' seeds were met and where the items would start.
-    """
-    order = np.lexsort((start, item))
-    item, start = item[order], start[order]
-    bounds = np.flatnonzero(np.concatenate([[True], np.diff(item) != 0])).tolist() + [len(item)]
-    for a, b in zip(bounds, bounds[1:]):
-        own = items.words[items.first[item[a]] : items.last[item[a]]]
-        n, best, end = len(own), 0.0, 0
-        parts = np.split(start[a:b], np.flatnonzero(np.diff(start[a:b]) > n) + 1)
-        for part in parts:
-            low = max(0, int(part[0]) - n // 2 - 2)
-            around = text[low : int(part[-1]) + n + n // 2 + 2]
-            if np.isin(own, around).sum() < least * n:
-                continue
-            score, at = aligned(own, around)
-            if score > best:
-                best, end = score, low + at - 1
-        if best >= least:
-            yield int(item[a]), best, end
+    doc: np.ndarray
+    item: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+
+
+def _around_seeds(found: Words, items: Items, place: np.ndarray, low: np.ndarray, least: float) -> _Places:
+    """The text that alignments through the given seeds can reach, joined where seeds of one item are near."""
+    count = np.searchsorted(items.seeds, items.seeds[low], "right") - low
+    seed = np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
+    place = np.repeat(place, count)
+    doc, item, start = np.searchsorted(found.last, place, "right"), items.item[seed], place - items.place[seed]
+    order = np.lexsort((start, item, doc))
+    doc, item, start = doc[order], item[order], start[order]
+    size = (items.last - items.first)[item]
+    new = np.ones(len(doc) + 1, bool)
+    new[1:-1] = (doc[1:] != doc[:-1]) | (item[1:] != item[:-1]) | (np.diff(start) > size[1:])
+    first, last = np.flatnonzero(new[:-1]), np.flatnonzero(new[1:])
+    doc, item, size = doc[first], item[first], size[first]
+    # Each added word costs a half, so an alignment that reaches `least` has no more than these.
+    added = np.ceil(2 * (1 - least) * size).astype(np.int64)
+    return _Places(doc, item, np.maximum(start[first] - added, found.first[doc]), np.minimum(start[last] + size + added, found.last[doc]))
+
+
+def _with_enough_words(found: Words, items: Items, places: _Places, least: float) -> _Places:
+    """Those places whose text has at least the share `least` of the item's words."""
+    vocabulary, of_item = np.unique(items.words, return_inverse=True)
+    number = np.minimum(np.searchsorted(vocabulary, found.hashes), len(vocabulary) - 1)
+    known = np.flatnonzero(vocabulary[number] == found.hashes)
+    total = len(found.hashes) + 1
+    met = np.sort(number[known] * total + known)
+    size = (items.last - items.first)[places.item]
+    enough = np.zeros(len(size), bool)
+    block = np.cumsum(size) // PLACES
+    cuts = np.flatnonzero(np.diff(block, prepend=-1)).tolist() + [len(size)]
+    for a, b in zip(cuts, cuts[1:]):
+        n = size[a:b]
+        first = np.cumsum(n) - n
+        word = of_item[np.repeat(items.first[places.item[a:b]] - first, n) + np.arange(n.sum())] * total
+        next_ = np.searchsorted(met, word + np.repeat(places.low[a:b], n))
+        inside = (next_ < len(met)) & (met[np.minimum(next_, len(met) - 1)] < word + np.repeat(places.high[a:b], n))
+        enough[a:b] = np.add.reduceat(inside, first, dtype=np.int64) >= least * n
+    return _Places(*(x[enough] for x in places))
+
+
+def text_leaks(found: Words, items: Items, coarse: np.ndarray, least: float) -> Iterator[tuple[int, int, float, int]]:
+    """Document number, item number, similarity and last word of each item found in a batch of texts."""
+    place, low = _seed_places(found, items.seeds, coarse)
+    count = np.searchsorted(items.seeds, items.seeds[low], "right") - low
+    doc = np.searchsorted(found.last, place, "right")
+    # Whole documents at a time, so that each pair is judged once.
+    block = (np.cumsum(count) // PLACES)[np.searchsorted(doc, doc)]
+    cuts = np.flatnonzero(np.diff(block, prepend=-1)).tolist() + [len(block)]
+    for a, b in zip(cuts, cuts[1:]):
+        best: dict[tuple[int, int], tuple[float, int]] = {}
+        places = _with_enough_words(found, items, _around_seeds(found, items, place[a:b], low[a:b], least), least)
+        for d, i, first, last in zip(*(x.tolist() for x in places)):
+            score, end = aligned(items.words[items.first[i] : items.last[i]], found.hashes[first:last])
+            if score >= least and score > best.get((d, i), (0.0, 0))[0]:
+                best[d, i] = score, first + end - 1 - int(found.first[d])
+        for (d, i), (score, end) in best.items():
+            yield d, i, score, end
 
 
 def _block_leaks(docs: DataFrame, items: Items, least: float) -> DataFrame:
-    spark = docs.sparkSession
-    seeds, first = np.unique(items.seeds, return_index=True)
-    shared = spark.sparkContext.broadcast(seeds)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seeds, total = shared.value, np.zeros(len(shared.value), np.int64)
-        coarse = _coarse(seeds)
-        for batch in pieces(batches, "text", TEXT_BYTES):
-            found = words(flat(batch.column("text")))
-            place, seed = _seed_places(found, seeds, coarse)
-            owner = np.searchsorted(found.last, place, "right")
-            total += np.bincount(np.unique(owner * len(seeds) + seed) % len(seeds), minlength=len(seeds))
-        met = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(met, pa.int64()), pa.array(total[met], pa.int64())], ["seed", "n"])
-
-    # As many rows as the block has seeds at most.
-    counted = docs.mapInArrow(count, "seed long, n long").groupBy("seed").agg(F.sum("n").alias("n")).toArrow()
-    holders = np.zeros(len(seeds), np.int64)
-    holders[counted.column("seed").to_numpy()] = counted.column("n").to_numpy()
-    each = holders[np.searchsorted(seeds, items.seeds)]
-    usual = np.zeros(len(items.ids))
-    by_item = np.argsort(items.item, kind="stable")
-    for part in np.split(by_item, np.flatnonzero(np.diff(items.item[by_item])) + 1):
-        usual[items.item[part[:1]]] = np.median(each[part]) if len(part) else 0
-    rare = each <= np.maximum(RARE, 2 * usual[items.item])
-    kept = spark.sparkContext.broadcast(items._replace(seeds=items.seeds[rare], item=items.item[rare], place=items.place[rare]))
+    shared = docs.sparkSession.sparkContext.broadcast(items)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        items = kept.value
+        items = shared.value
         coarse = _coarse(items.seeds)
         for batch in pieces(batches, "text", TEXT_BYTES):
-            found, rows = words(flat(batch.column("text"))), []
-            place, low = _seed_places(found, items.seeds, coarse)
-            count = np.searchsorted(items.seeds, items.seeds[low], "right") - low
-            seed = np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
-            place = np.repeat(place, count)
-            owner = np.searchsorted(found.last, place, "right")
-            bounds = np.flatnonzero(np.diff(owner, prepend=-1)).tolist() + [len(owner)]
-            for a, b in zip(bounds, bounds[1:]):
-                doc, part = int(owner[a]), seed[a:b]
-                text = found.hashes[found.first[doc] : found.last[doc]]
-                for i, score, end in _document_leaks(text, items, items.item[part], place[a:b] - found.first[doc] - items.place[part], least):
-                    rows.append((batch.column("id")[doc].as_py(), items.ids[i], score, end))
+            ids = batch.column("id")
+            rows = [(ids[d].as_py(), items.ids[i], score, end) for d, i, score, end in text_leaks(words(flat(batch.column("text"))), items, coarse, least)]
             columns = list(zip(*rows)) or [()] * 4
             kinds = (batch.schema.field("id").type, id_type, pa.float64(), pa.int64())
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["id", "item", "similarity", "last_word"])

@@ -28,3 +28,17 @@ def test_empty_tables(spark, documents, prose):
     none = spark.createDataFrame([], "item_id long, text string")
     assert find_leaks(documents([(1, prose(1))]), none).collect() == []
     assert find_leaks(documents([]), spark.createDataFrame([(1, prose(1))], "item_id long, text string")).collect() == []
+
+
+def test_edited_item_in_many_documents(spark, documents, prose):
+    """Neither how often an edited copy occurs nor how often a part of the item does hides a pair."""
+    edited, half = prose(900, 40), prose(901, 40)
+    changed = " ".join("other" if i % 5 == 4 else w for i, w in enumerate(edited.split()))
+    widely = " ".join(half.split()[:20])
+    rows = [(i, f"{prose(i, 30)} {changed} {prose(100 + i, 30)}") for i in range(60)]
+    rows += [(100 + i, f"{prose(200 + i, 30)} {widely} {prose(300 + i, 30)}") for i in range(60)]
+    benchmark = spark.createDataFrame([(0, edited), (1, half)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id): (r.similarity, r.last_word) for r in find_leaks(documents(rows), benchmark).collect()}
+    assert set(found) == {(i, 0) for i in range(60)} | {(100 + i, 1) for i in range(60)}
+    # 32 words stay, 7 replaced ones lie between them.
+    assert {found[i, 0] for i in range(60)} == {((32 - 7 / 2) / 40, 68)}
