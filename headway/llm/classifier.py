@@ -13,10 +13,10 @@ before it counts as much as the level above is estimated from how much levels di
 beyond chance (empirical Bayes), so sparse sites follow the whole. The section's
 shrunk share is the prior with which a document's own evidence is combined.
 
-Labelled documents are all counted, in two tables of `CELLS` hashed cells that Spark
-sums; these tables, whose size is fixed, are what is broadcast. A feature weighs what
-its cells in both tables agree on, so one that shares a cell with a telling feature
-does not take over its weight. Site levels are joined, not
+Labelled documents are all counted, near copies with equal labels once, in two tables of
+`CELLS` hashed cells that Spark sums; these tables, whose size is fixed, are what is
+broadcast. A feature weighs what its cells in both tables agree on, so one that shares a
+cell with a telling feature does not take over its weight. Site levels are joined, not
 collected. A site with most of the documents is averaged partially in each task.
 
 Defined results: null and empty texts have only the features of an empty text; null
@@ -28,13 +28,15 @@ count each time; an empty table gives no rows.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from headway.llm.flat import BYTE_CODE, chained, flat, mixed, pieces, words
+from headway.llm.flat import BYTE_CODE, flat, mixed, pieces, words
+from headway.llm.near_copies import drop_near_copies
 from headway.llm.storage import small_side, stored
 
 CELL_BITS = 20
@@ -104,23 +106,13 @@ def _cells(features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return features & (CELLS - 1), features >> CELL_BITS
 
 
-def _marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A mark per text that most of its near copies share: its smallest three-word hash."""
-    for batch in pieces(batches, "text", TEXT_BYTES):
-        found = words(flat(batch.column("text")))
-        runs = chained(found.hashes, 3)
-        marks = [int(runs[a : b - 2].min()) >> 1 if b - a >= 3 else -1 - i for i, (a, b) in enumerate(zip(found.first.tolist(), found.last.tolist()))]
-        yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(marks, pa.int64())], ["id", "mark"])
-
-
 def without_copies(labelled: DataFrame) -> DataFrame:
-    """`labelled` with one document of those that share a mark.
+    """`labelled` with one document of each group of near copies that have the same label.
 
     Copies of one bad document would make each of its words look like a sign of bad text.
     """
-    marks = labelled.select("id", "text").mapInArrow(_marks, f"id {labelled.schema['id'].dataType.simpleString()}, mark long")
-    first = stored(marks.groupBy("mark").agg(F.min("id").alias("id")).select("id"), "distinct-labelled")
-    return labelled.join(small_side(first, 2_000_000), "id", "left_semi")
+    kinds = (labelled.where(F.col("good") == kind) for kind in (0, 1))
+    return reduce(DataFrame.unionByName, (drop_near_copies(docs, key="id") for docs in kinds))
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -58,3 +58,11 @@ def test_quality_classes(spark, documents, prose, odd_texts):
     nothing = spark.createDataFrame([], "doc_id long, good int")
     assert {(r.quality, r.kept) for r in classifier.classify_quality(documents(rows[:5]), nothing, F.col("good") == 1).collect()} == {(0.5, True)}
     assert classifier.classify_quality(documents([]), nothing, F.col("good") == 1).collect() == []
+
+
+def test_only_copies_with_equal_labels_leave_training(spark, prose):
+    """A passage in common does not make texts copies, nor does a copy with the other label count as one."""
+    rows = [(i, f"{prose(i, 30)} {prose(999, 30)}", i % 2) for i in range(40)]
+    rows += [(100 + i, rows[i][1], rows[i][2]) for i in range(20)] + [(200, rows[0][1], 1)]
+    left = classifier.without_copies(spark.createDataFrame(rows, "id long, text string, good int"))
+    assert sorted(r.id for r in left.collect()) == [*range(40), 200]
