@@ -43,8 +43,7 @@ CELL_BITS = 20
 CELLS = 1 << CELL_BITS
 TEXT_BYTES = 2 << 20
 # A feature weighs something only if
-# - enough documents hold it: at least LEAST_HOLDERS, and a quarter of the root of all labelled
-#   ones, as the copies of one text that chance puts among them grow too;
+# - at least LEAST_HOLDERS documents hold it, however many are labelled;
 # - how its holders divide into good and bad is no chance: a likelihood-ratio statistic of at
 #   least LEAST_EVIDENCE, about one in 100,000 for a feature that says nothing;
 # - its weight is at least LEAST_WEIGHT. Common words lean slightly towards good text, and there
@@ -139,7 +138,7 @@ def feature_weights(labelled: DataFrame) -> np.ndarray:
         return weights
     summed = labelled.mapInArrow(_count, "place long, bad long, good long").groupBy("place").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"))
     labelled_documents = sizes[0] + sizes[1]
-    found = summed.where(F.col("bad") + F.col("good") >= max(LEAST_HOLDERS, labelled_documents**0.5 / 4)).toArrow()
+    found = summed.where(F.col("bad") + F.col("good") >= LEAST_HOLDERS).toArrow()
     bad, good = (found.column(c).to_numpy().astype(np.float64) for c in ("bad", "good"))
     surprise = sum(n * np.log(np.maximum(n, 1) / ((bad + good) * sizes[k] / labelled_documents)) for k, n in enumerate((bad, good)))
     log_odds = np.log((good + 0.5) / (sizes[1] + 1)) - np.log((bad + 0.5) / (sizes[0] + 1))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from headway.llm import classifier, languages, urls
@@ -66,3 +67,11 @@ def test_only_copies_with_equal_labels_leave_training(spark, prose):
     rows += [(100 + i, rows[i][1], rows[i][2]) for i in range(20)] + [(200, rows[0][1], 1)]
     left = classifier.without_copies(spark.createDataFrame(rows, "id long, text string, good int"))
     assert sorted(r.id for r in left.collect()) == [*range(40), 200]
+
+
+def test_rare_telling_words_weigh_with_many_labels(spark, prose):
+    """Nine bad texts with an invented insult are evidence among any number of labelled texts."""
+    rows = [(prose(i, 8), 1) for i in range(4000)] + [(f"{prose(5000 + i, 8)} {'grotz' if i < 9 else 'flimp'}", 0) for i in range(200)]
+    weights = classifier.feature_weights(spark.createDataFrame(rows, "text string, good int"))
+    plain, insult = classifier.summed_weights(weights, pa.array([prose(9000, 8), f"{prose(9000, 8)} grotz"]))
+    assert insult < plain - 3
