@@ -19,6 +19,11 @@ Digits are ordered by 64-bit hashes of their bytes. Two different strings in a t
 Records that repeat inside one task's piece of text are settled there, so a passage
 that most documents share is sent once per piece, not once per document.
 
+Where such a passage begins or ends, each document has a record of its own, all with one
+anchor. Records are therefore counted first. Those of frequent anchors are taken apart
+into their strings, which are dealt by the hash of all `LENGTH` bytes, and of each string
+a piece sends only the document with its smallest id.
+
 Defined results: null text counts as empty; texts shorter than `LENGTH` keep all their
 bytes; a repeat inside one document only is kept; repeated documents lose
 everything but their first copy; an empty table gives no rows. Ids must be unique whole
@@ -49,6 +54,11 @@ TEXT_BYTES = 3 << 20
 # Text per bucket of suffixes to sort, and per group of documents to cut.
 SORTED_TEXT = 8 << 20
 CUT_TEXT = 12 << 20
+# Anchors are counted in this many cells per bucket. A cell has some 25,000 records; one with
+# more than FREQUENT is dealt by strings, of which a bucket gets about SORTED_STRINGS.
+CELLS = 16
+FREQUENT = 100_000
+SORTED_STRINGS = 2_000_000
 
 _POWER = np.cumprod(np.full(WIDTH + 1, 0xD6E8FEB86659FD93, np.uint64), dtype=np.uint64)
 _INVERSE = np.array([pow(int(p), -1, 1 << 64) for p in _POWER], np.uint64)
@@ -111,7 +121,60 @@ def _records(data: np.ndarray, reached: np.ndarray, anchor: np.ndarray) -> np.nd
     return records
 
 
-def _deal(batches: Iterator[pa.RecordBatch], buckets: int, targets: int) -> Iterator[pa.RecordBatch]:
+def _tally(batches: Iterator[pa.RecordBatch], cells: int) -> Iterator[pa.RecordBatch]:
+    """Records of one task per cell of anchors."""
+    total = np.zeros(cells, np.int64)
+    for batch in pieces(batches, "text", TEXT_BYTES):
+        texts = flat(batch.column("text"))
+        if len(texts.data):
+            hashes = anchored_runs(*texts)[3]
+            total += np.bincount((hashes % np.uint64(cells)).astype(np.int64), minlength=cells)
+    met = np.flatnonzero(total)
+    yield pa.RecordBatch.from_arrays([pa.array(met, pa.int64()), pa.array(total[met], pa.int64())], ["cell", "n"])
+
+
+def _repeated_strings(key: np.ndarray, doc: np.ndarray) -> np.ndarray:
+    """Which strings also start in a document with a smaller id."""
+    order = np.argsort(key)
+    group = np.flatnonzero(np.concatenate([[True], np.diff(key[order]) != 0])) if len(key) else np.zeros(0, np.int64)
+    repeated = np.zeros(len(key), bool)
+    if len(key):
+        lowest = np.minimum.reduceat(doc[order], group)
+        repeated[order] = doc[order] > np.repeat(lowest, np.diff(group, append=len(key)))
+    return repeated
+
+
+def _string_spans(doc: np.ndarray, start: np.ndarray, targets: int) -> Iterator[pa.RecordBatch]:
+    """Spans of strings, joined where one starts right after another."""
+    order = np.lexsort((start, doc))
+    doc, start = doc[order], start[order].astype(np.int64)
+    new = np.ones(len(doc) + 1, bool)
+    new[1:-1] = (doc[1:] != doc[:-1]) | (np.diff(start) > 1)
+    first, last = np.flatnonzero(new[:-1]), np.flatnonzero(new[1:])
+    if len(doc):
+        yield from _span_rows(doc[first], start[first], start[last] + LENGTH, targets)
+
+
+def _deal_strings(
+    records: np.ndarray, doc: np.ndarray, start: np.ndarray, count: np.ndarray, place: np.ndarray, buckets: int, string_buckets: int, targets: int
+) -> Iterator[pa.RecordBatch]:
+    """The strings of records by their hashes, in buckets after those of records, and the spans settled among them."""
+    column = np.arange(PLACES)
+    low = (PLACES - 1 - place)[:, None]
+    live = (column >= low) & (column < low + count[:, None])
+    key = _string_hashes(records, live)
+    at, doc = (start[:, None] + column - low)[live], np.broadcast_to(doc[:, None], live.shape)[live]
+    repeated = _repeated_strings(key, doc)
+    yield from _string_spans(doc[repeated], at[repeated], targets)
+    key, doc, at = key[~repeated], doc[~repeated], at[~repeated]
+    bucket = (key % np.uint64(string_buckets)).astype(np.int64)
+    order = np.argsort(bucket, kind="stable")
+    cuts = np.flatnonzero(np.diff(bucket[order], prepend=-1)).tolist() + [len(order)]
+    parts = [order[a:b] for a, b in zip(cuts, cuts[1:])]
+    yield _rows([(buckets + int(bucket[o[0]]), len(o), _packed(doc[o], at[o].astype(np.int32), key[o]), None) for o in parts], settled=False)
+
+
+def _deal(batches: Iterator[pa.RecordBatch], buckets: int, targets: int, frequent: np.ndarray, string_buckets: int) -> Iterator[pa.RecordBatch]:
     """Records by anchor, and the spans already settled inside a piece."""
     for batch in pieces(batches, "text", TEXT_BYTES):
         data, starts, ends = flat(batch.column("text"))
@@ -139,6 +202,13 @@ def _deal(batches: Iterator[pa.RecordBatch], buckets: int, targets: int) -> Iter
         settled = np.flatnonzero(doc > lowest)
         yield from _span_rows(doc[settled], start[settled], start[settled] + count[settled] + LENGTH - 1, targets)
         open_ = np.flatnonzero(doc == lowest)
+        by_string = np.isin((hashes[open_] % np.uint64(buckets * CELLS)).astype(np.int64), frequent)
+        if by_string.any():
+            o = open_[by_string]
+            yield from _deal_strings(records[o], doc[o], start[o], count[o], place[o], buckets, string_buckets, targets)
+            open_ = open_[~by_string]
+            if not len(open_):
+                continue
         bucket = (hashes[open_] % np.uint64(buckets)).astype(np.int64)
         open_, bucket = open_[o := np.argsort(bucket, kind="stable")], bucket[o]
         cuts = np.flatnonzero(np.concatenate([[True], np.diff(bucket) != 0])).tolist() + [len(bucket)]
@@ -185,6 +255,19 @@ def _prefixes(records: np.ndarray) -> np.ndarray:
     return sums
 
 
+def _string_hashes(records: np.ndarray, live: np.ndarray, rows: np.ndarray | None = None) -> np.ndarray:
+    """Hashes of the `LENGTH` bytes from each live column on, of all records or the given ones."""
+    rows = np.arange(len(records)) if rows is None else rows
+    key, done = np.empty(live.sum(), np.uint64), 0
+    for k in range(0, len(rows), 4096):
+        sums = _prefixes(records[rows[k : k + 4096]])
+        whole = mixed((sums[:, LENGTH:] - sums[:, :PLACES]) * _INVERSE[:PLACES])
+        found = whole[live[k : k + 4096]]
+        key[done : done + len(found)] = found
+        done += len(found)
+    return key
+
+
 def repeated_suffixes(records: np.ndarray, doc: np.ndarray, count: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which suffixes of which records also start in a document with a smaller id.
 
@@ -208,21 +291,8 @@ def repeated_suffixes(records: np.ndarray, doc: np.ndarray, count: np.ndarray, p
     offset = PLACES - 1 - column
     low = (PLACES - 1 - place[keep].astype(np.int64))[:, None]
     live = (column >= low) & (column < low + count[keep][:, None]) & np.where(offset <= middle, after[:, None], before[:, None])
-    key = np.empty(live.sum(), np.uint64)
-    done = 0
-    for k in range(0, len(keep), 4096):
-        sums = _prefixes(records[keep[k : k + 4096]])
-        whole = mixed((sums[:, LENGTH:] - sums[:, :PLACES]) * _INVERSE[:PLACES])
-        found = whole[live[k : k + 4096]]
-        key[done : done + len(found)] = found
-        done += len(found)
     owner = np.broadcast_to(doc[keep][:, None], live.shape)[live]
-    order = np.argsort(key)
-    group = np.flatnonzero(np.concatenate([[True], np.diff(key[order]) != 0])) if len(key) else np.zeros(0, np.int64)
-    repeated = np.zeros(len(key), bool)
-    if len(key):
-        lowest = np.minimum.reduceat(owner[order], group)
-        repeated[order] = owner[order] > np.repeat(lowest, np.diff(group, append=len(key)))
+    repeated = _repeated_strings(_string_hashes(records, live, keep), owner)
     flags = np.zeros(live.shape, bool)
     flags[live] = repeated
     some = flags.any(axis=1)
@@ -240,6 +310,12 @@ def _sort(batches: Iterator[pa.RecordBatch], targets: int) -> Iterator[pa.Record
     """Spans of repeated strings from all records of each bucket."""
 
     def spans(held: list[tuple]) -> Iterator[pa.RecordBatch]:
+        if held[0][2] is None:
+            strings = [_unpacked(p, n, np.int64, np.int32, np.uint64) for n, p, _ in held]
+            doc, start, key = (np.concatenate(x) for x in zip(*strings))
+            repeated = _repeated_strings(key, doc)
+            yield from _string_spans(doc[repeated], start[repeated], targets)
+            return
         places = [_unpacked(p, n, np.int64, np.int32, np.uint8, np.uint8) for n, p, _ in held]
         doc, start, count, place = (np.concatenate(x) for x in zip(*places))
         records, done = np.zeros((len(doc), WIDTH), np.uint8), 0
@@ -322,7 +398,11 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", kep
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets, targets = size // SORTED_TEXT + 1, size // CUT_TEXT + 1
     packed = "settled boolean, bucket int, n int, places binary, records binary"
-    dealt = texts.mapInArrow(partial(_deal, buckets=buckets, targets=targets), packed)
+    tallied = texts.mapInArrow(partial(_tally, cells=buckets * CELLS), "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n"))
+    frequent = tallied.where(F.col("n") > FREQUENT).toArrow()
+    string_buckets = int(frequent.column("n").to_numpy().sum()) * PLACES // 2 // SORTED_STRINGS + 1
+    deal = partial(_deal, buckets=buckets, targets=targets, frequent=frequent.column("cell").to_numpy(), string_buckets=string_buckets)
+    dealt = texts.mapInArrow(deal, packed)
     # Settled spans pass through the same exchange, so texts are read and dealt once.
     by_task = dealt.repartition("settled", "bucket").sortWithinPartitions("settled", "bucket")
     spans = by_task.mapInArrow(partial(_settle, targets=targets), packed).select("bucket", "n", "places")

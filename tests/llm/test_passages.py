@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from hashlib import sha256
 
+from headway.llm import passages
 from headway.llm.passages import LENGTH, remove_repeats
 
 
@@ -39,3 +40,11 @@ def test_odd_rows(documents, odd_texts):
 
 def test_empty_table(documents):
     assert remove_repeats(documents([])).collect() == []
+
+
+def test_frequent_anchors_are_dealt_by_string(documents, prose, odd_texts, monkeypatch):
+    """A passage in every document, with other text around it each time, is cut the same in many small buckets."""
+    monkeypatch.setattr(passages, "FREQUENT", 20)
+    monkeypatch.setattr(passages, "SORTED_STRINGS", 500)
+    rows = [(i, f"{prose(100 + i, 12)} {prose(5, 40)} {prose(200 + i, 9)}") for i in range(60)]
+    check(documents, [*rows, *((100 + i, t) for i, t in enumerate(odd_texts) if len(t or "") < 50_000)])
