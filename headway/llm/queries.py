@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from headway.llm import classifier
+from headway.llm import chat_format, chat_repair, classifier
 from headway.llm import credentials as credential_scan
 from headway.llm import languages as language_model
 from headway.llm import leaks, mixing, near_copies, passages, rules, token_files, urls
@@ -87,3 +87,27 @@ def tokenized(docs: DataFrame) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Benchmark items found in documents, also edited ones: one row per document and item."""
     return leaks.find_leaks(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def chat_repairs(conversations: DataFrame) -> DataFrame:
+    """Faults, cheapest repair and a digest of the repaired turns of each conversation."""
+    lines = F.transform("messages", lambda m: F.concat(m["role"], F.lit(":"), m["text"]))
+    return chat_repair.repair_conversations(conversations).select(
+        "conv_id", "gaps", "blank", "duplicate", "truncated", "illegal", "cost", "audit",
+        F.sha2(F.array_join(lines, "\n"), 256).alias("repaired_sha256"),
+    )
+
+
+def chat_examples(conversations: DataFrame) -> DataFrame:
+    """Digests of the turns and of the trainable text of each conversation, read back from its formatted text."""
+    told = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
+    learned = F.array_join("replies", "")
+    return chat_format.read_chats(chat_format.format_chats(conversations)).select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(told, ""), 256).alias("turns_sha256"),
+        F.length(learned).cast("long").alias("loss_chars"),
+        F.sha2(learned, 256).alias("loss_sha256"),
+        "formatted_chars",
+        F.size("replies").cast("long").alias("examples"),
+    )
