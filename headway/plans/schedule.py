@@ -16,6 +16,7 @@ from headway.operators import aggregates, dimensions, quality
 from headway.operators.dimensions import DEFAULT_AGENCY_PREFIX
 from headway.sources.schedule_files import read_schedule, unpack_schedules
 from headway.sources.schedule_store import ScheduleStore, new_version
+from headway.sources.tables import SCHEDULE_TABLES
 
 # Length limits of the published tables' text columns, by table.
 PUBLISHED_LIMITS = {
@@ -94,7 +95,7 @@ def refresh_schedule(
 
     A missing file carries its table's previous version forward.
     """
-    raw = {name: read_schedule(spark, feed_dir, name) for name in ("routes", "stops", "trips", "stop_times", "shapes")}
+    raw = {name: read_schedule(spark, feed_dir, name) for name in SCHEDULE_TABLES}
     return refresh_from_tables(spark, raw, positions, store_root, prefix)
 
 
@@ -103,14 +104,18 @@ def refresh_from_archive(
 ) -> DataFrame:
     """Unpacks one schedule ZIP below `staging` and publishes what it holds as a new version.
 
-    An archive that cannot be unpacked raises an error before anything is loaded, so
-    the published tables stay as they are.
+    An archive that cannot be unpacked, or holds schedule files in several folders, raises
+    an error before anything is loaded, so the published tables stay as they are.
     """
     manifest = unpack_schedules(spark, archive, staging).collect()
     broken = [r.error for r in manifest if r.error is not None]
     if broken or not manifest:
         raise ValueError(f"{archive} cannot be unpacked: {broken[0] if broken else 'no files in it'}")
-    return refresh_schedule(spark, manifest[0].staged_path.rsplit("/", 1)[0], positions, store_root, prefix)
+    files = [r.staged_path.rsplit("/", 1) for r in manifest]
+    folders = {folder for folder, file in files if file.removesuffix(".txt") in SCHEDULE_TABLES}
+    if len(folders) != 1:
+        raise ValueError(f"{archive} holds schedule files in {len(folders)} folders, not in one")
+    return refresh_schedule(spark, folders.pop(), positions, store_root, prefix)
 
 
 def publish_route_stops(spark: SparkSession, routes: DataFrame, positions: DataFrame, store_root: str) -> DataFrame:

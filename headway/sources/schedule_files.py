@@ -1,8 +1,7 @@
 """Schedule (GTFS) files: unpacking ZIP archives and reading CSV files by header.
 
 Every value is read as text, exactly as written: no type inference (which
-would strip leading zeros or read 'NA' as NULL), doubled quotes are one
-quote, and an empty unquoted field is NULL. Columns are picked by name, so
+would strip leading zeros or read 'NA' as NULL). Columns are picked by name, so
 column order and extra columns do not matter, and a missing optional column
 reads as NULL.
 """
@@ -15,44 +14,19 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from headway.schemas import SCHEDULE_FILE_COLUMNS
-from headway.sources.files import qualified
+from headway.sources.csv_blocks import read_csv
+from headway.sources.files import exists, qualified
 
-BOM = "\ufeff"
 
-
-def read_schedule(spark: SparkSession, folder: str, name: str, multiline: bool = True) -> DataFrame | None:
+def read_schedule(spark: SparkSession, folder: str, name: str) -> DataFrame | None:
     """One schedule file (`routes`, `stops`, `trips`, `stop_times`, `shapes`) as text columns.
 
-    Returns None when the file is missing. Quoted values may
-    hold line breaks, so each file is read by one task; with `multiline` off, a file known
-    to have none is split over many.
+    Returns None when the file is missing.
     """
     path = f"{folder.rstrip('/')}/{name}.txt"
-    try:
-        raw = (
-            spark.read.option("header", "true")
-            .option("inferSchema", "false")
-            .option("quote", '"')
-            .option("escape", '"')
-            # An unquoted empty field is NULL and a quoted "" stays an empty string:
-            # the parser maps the former to nullValue, so nullValue must not be "".
-            .option("nullValue", "\u0000")
-            .option("emptyValue", "")
-            .option("multiLine", str(multiline).lower())
-            .option("mode", "PERMISSIVE")
-            .csv(path)
-        )
-    except AnalysisException:
-        return None
-    renamed = raw.toDF(*[c.lstrip(BOM).strip() for c in raw.columns])
-    wanted = SCHEDULE_FILE_COLUMNS[name]
-    return renamed.select(
-        *[F.col(f"`{c}`").cast("string").alias(c) if c in renamed.columns else F.lit(None).cast("string").alias(c) for c in wanted]
-    )
+    return read_csv(spark, path, SCHEDULE_FILE_COLUMNS[name]) if exists(spark, path) else None
 
 
 MANIFEST_DDL = "archive string, member string, bytes bigint, staged_path string, error string"
@@ -64,6 +38,14 @@ def staged_name(archive: str) -> str:
     return f"{name}-{hashlib.sha1(archive.encode()).hexdigest()[:8]}"
 
 
+def member_path(name: str) -> str:
+    """Where an archive's member goes below the archive's folder; names that lead out of it are refused."""
+    parts = [part for part in name.replace("\\", "/").split("/") if part not in ("", ".")]
+    if not parts or ".." in parts:
+        raise ValueError(f"archive member has an unsafe name: {name!r}")
+    return "/".join(parts)
+
+
 def _unpacker(staging: str):
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from headway.sources.files import arrow_fs
@@ -79,7 +61,7 @@ def _unpacker(staging: str):
                         for info in zf.infolist():
                             if info.is_dir():
                                 continue
-                            member = info.filename.rsplit("/", 1)[-1]
+                            member = member_path(info.filename)
                             target = f"{staging.rstrip('/')}/{stem}/{member}"
                             filesystem, p = arrow_fs(target)
                             filesystem.create_dir(p.rsplit("/", 1)[0], recursive=True)
