@@ -6,6 +6,8 @@ and streaming ingest.
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +16,8 @@ from headway.functions.columns import epoch_to_local, week_start
 # Time zone of the realtime agency's wall clock.
 DEFAULT_FEED_TZ = "America/Los_Angeles"
 MAX_ID_LENGTH = 50
+# An id is a batch number followed by so many bits for the row: 10^8 batches of up to 6 x 10^10 rows.
+BATCH_ROW_BITS = 36
 
 NORMALIZED_COLUMNS = [
     "path",
@@ -95,18 +99,26 @@ def validate_positions(normalized: DataFrame) -> DataFrame:
     ).withColumn("accepted", F.col("reject_reason").isNull())
 
 
-def position_id(path="path", entity_index="entity_index"):
-    """64-bit id that is the same every time a given (path, entity_index) is stored."""
-    return F.xxhash64(F.col(path), F.col(entity_index))
+def with_ids(rows: DataFrame, number: int) -> DataFrame:
+    """Replaces `id` by ids that no other batch has, given a batch number that no other batch has.
+
+    Each partition takes the range after the ranges of those before it. `rows` must come
+    from storage, so that every job sees the same partitions.
+    """
+    partition = F.spark_partition_id()
+    counts = {r.partition: r["count"] for r in rows.groupBy(partition.alias("partition")).count().collect()}
+    starts = list(accumulate((counts.get(n, 0) for n in range(max(counts, default=0))), initial=0))
+    place = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    return rows.withColumn("id", F.lit(number << BATCH_ROW_BITS) + F.element_at(F.lit(starts), partition + 1) + place)
 
 
 def stored_rows(validated: DataFrame) -> DataFrame:
-    """Accepted rows in the stored layout: id, the 15 position columns, week_start, lineage."""
+    """Accepted rows in the stored layout: the 15 position columns, week_start and lineage; `id` is still to be given."""
     ok = validated.where(F.col("accepted"))
     return ok.select(
         "path",
         "entity_index",
-        position_id().alias("id"),
+        F.lit(None).cast("long").alias("id"),
         "vehicle_id",
         "route_id",
         "lat",

@@ -6,7 +6,8 @@ A week is exported by appending only the rows the archive does not hold yet,
 so a rerun, or a late row for a week already archived, never doubles a row.
 The hot store forgets a week only after the archive's count for it is
 verified, and it forgets only the batch folders that were exported, so a row
-landing in that week later stays hot until the next run.
+landing in that week later stays hot until the next run. If another job merged those
+folders meanwhile, nothing is removed and the export runs again from the merged ones.
 """
 
 from __future__ import annotations
@@ -21,11 +22,14 @@ from pyspark.sql import functions as F
 
 from headway.schemas import POSITION_COLUMNS
 from headway.sources.archive import read_files_at
+from headway.sources.commit_log import ConflictError
 from headway.sources.files import exists
 from headway.sources.store import PositionStore
 
 T = TypeVar("T")
 WEEKS_AT_ONCE = 4
+# Other jobs may merge the folders of an expired week while it is moved; each try starts from what is live.
+MOVE_ATTEMPTS = 5
 WEEK_RESULT = "iso_year int, iso_week int, week_start date, rows bigint"
 ARCHIVE_RESULT = "iso_year int, iso_week int, week_start date, rows_archived bigint, rows_removed bigint"
 
@@ -112,15 +116,24 @@ def archive_expired(
     Returns one row per week moved: rows now archived for it and rows taken
     from the hot store. A second run finds nothing expired and returns no rows.
     """
+    for _ in range(MOVE_ATTEMPTS - 1):
+        try:
+            return _move_expired(spark, store_root, archive_root, as_of, weeks)
+        except ConflictError:
+            continue
+    return _move_expired(spark, store_root, archive_root, as_of, weeks)
+
+
+def _move_expired(spark: SparkSession, store_root: str, archive_root: str, as_of: dt.date | str, weeks: int) -> DataFrame:
     store = PositionStore(spark, store_root)
     cutoff = retention_cutoff_date(as_of, weeks)
-    # Weeks come from the store's folder metadata; no row is read to find them.
-    week_starts = [w for w in store.weeks() if w < cutoff]
-    if not week_starts:
+    # Weeks come from the store's log; no row is read to find them. The set of folders is
+    # fixed here: exactly these are exported, verified and removed, so a batch committed
+    # meanwhile stays hot for the next run.
+    folders = store.live_folders().where(F.col("week_start") < F.lit(cutoff)).collect()
+    if not folders:
         return spark.createDataFrame([], ARCHIVE_RESULT)
-    # Fix the set of folders first: exactly these are exported, verified and
-    # removed, so a batch committed meanwhile stays hot for the next run.
-    folders = store.live_folders().where(F.col("week_start").isin(week_starts)).collect()
+    week_starts = sorted({f.week_start for f in folders})
     hot = store.positions(folders)
     exported = {r.week_start: r for r in export_weeks(hot, week_starts, archive_root).collect()}
     checks = side_by_side(lambda w: verify_week(archived_week(spark, archive_root, w), week_rows(hot, w)), exported)

@@ -13,7 +13,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from headway.operators.positions import DEFAULT_FEED_TZ, normalize_positions, rejected_rows, stored_rows, validate_positions
+from headway.operators.positions import (
+    DEFAULT_FEED_TZ,
+    normalize_positions,
+    rejected_rows,
+    stored_rows,
+    validate_positions,
+    with_ids,
+)
 from headway.sources.feed import decode_feed, read_feed
 from headway.sources.store import PositionStore
 
@@ -41,7 +48,8 @@ def ingest_payloads(payloads: DataFrame, store: PositionStore, batch_key: str, t
     # Persist the decoded batch once as a work table so the rejects and the
     # stored rows do not each decode the payloads again.
     checkpointed = validated.checkpoint(eager=True)
-    n = store.append(stored_rows(checkpointed), batch_key, rejects=rejected_rows(checkpointed))
+    rows = with_ids(stored_rows(checkpointed), store.log.lease())
+    n = store.append(rows, batch_key, rejects=rejected_rows(checkpointed))
     return IngestResult(batch_key, n)
 
 

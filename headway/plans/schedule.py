@@ -118,6 +118,27 @@ def refresh_from_archive(
     return refresh_schedule(spark, folders.pop(), positions, store_root, prefix)
 
 
+def refresh_from_archives(
+    spark: SparkSession, archives: list[str], staging: str, positions: DataFrame, store_root: str, prefix: str = DEFAULT_AGENCY_PREFIX
+) -> DataFrame:
+    """Refreshes from several schedule ZIPs in order, each as one version; one that cannot be used changes nothing.
+
+    Returns a row per archive and table: whether the table was loaded from that archive,
+    and how many rows readers find in it afterwards.
+    """
+    store, results = ScheduleStore(spark, store_root), []
+    for archive in archives:
+        try:
+            loaded = {r.table_name for r in refresh_from_archive(spark, archive, staging, positions, store_root, prefix).collect()}
+        except ValueError:
+            loaded = set()
+        published = store.current()
+        name = archive.rstrip("/").rsplit("/", 1)[-1].removesuffix(".zip")
+        for table in SCHEDULE_TABLES:
+            results.append((name, table, table in loaded, published[table][2] if table in published else 0))
+    return spark.createDataFrame(results, "archive string, table_name string, refreshed boolean, rows bigint")
+
+
 def publish_route_stops(spark: SparkSession, routes: DataFrame, positions: DataFrame, store_root: str) -> DataFrame:
     """Opt-in step: sets each route's stops from observed positions and publishes the new routes table."""
     store = ScheduleStore(spark, store_root)

@@ -3,17 +3,15 @@
 Layout below the store root:
 
     data/week_start=<Monday>/batch=<batch_key>.<attempt>/part-*.parquet
-    _commits/batch=<batch_key>/part-*.json      one row per week a batch wrote
-    _removed/run=<run_id>/part-*.json           (batch, attempt, week) folders taken out
+    _log/...                                    which of these folders are live
     _rejects/batch=<batch_key>.<attempt>/...    rows that failed validation
 
-A batch's rows become visible only when its commit record exists, so a
-failed or repeated write never shows partial or doubled data: a batch whose
-key is already committed is skipped, which makes replays idempotent. Rows
-leave the hot store through removal records (the archive job writes them
-after verifying its copy); the store never deletes or overwrites files, so
-readers always see a whole version. Folders of removed or uncommitted
-attempts can be reclaimed by a storage lifecycle rule outside this library.
+A batch's rows become visible only with its commit in the log (see `commit_log`), so a
+failed or repeated write never shows partial or doubled data: a batch whose key is already
+committed is skipped, which makes replays idempotent. Rows leave the hot store when the
+archive job, having verified its copy, commits the removal of their folders; the store never
+deletes or overwrites files, so readers always see a whole version. Folders of removed or
+uncommitted attempts can be reclaimed by a storage lifecycle rule outside this library.
 """
 
 from __future__ import annotations
@@ -25,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from headway.schemas import POSITION_COLUMNS, POSITIONS
+from headway.sources.commit_log import CommitLog, ConflictError
 from headway.sources.files import exists
 
 LINEAGE = [
@@ -36,28 +35,6 @@ STORE_SCHEMA = T.StructType(
     list(STORE_ROW.fields)
     + [T.StructField("week_start", T.DateType(), True), T.StructField("batch", T.StringType(), True)]
 )
-COMMIT_SCHEMA = T.StructType(
-    [
-        T.StructField("batch_key", T.StringType(), False),
-        T.StructField("attempt", T.StringType(), False),
-        T.StructField("week_start", T.DateType(), True),
-        T.StructField("rows", T.LongType(), True),
-        # Folders of the same week whose rows this one holds instead.
-        T.StructField(
-            "replaces",
-            T.ArrayType(T.StructType([T.StructField("batch_key", T.StringType()), T.StructField("attempt", T.StringType())])),
-            True,
-        ),
-    ]
-)
-REMOVAL_SCHEMA = T.StructType(
-    [
-        T.StructField("batch_key", T.StringType(), False),
-        T.StructField("attempt", T.StringType(), False),
-        T.StructField("week_start", T.DateType(), True),
-        T.StructField("run_id", T.StringType(), True),
-    ]
-)
 
 
 def _safe_key(batch_key: str) -> str:
@@ -66,41 +43,21 @@ def _safe_key(batch_key: str) -> str:
     return batch_key
 
 
-def _read_json(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return spark.read.schema(schema).json(path) if exists(spark, path) else spark.createDataFrame([], schema)
-
-
 class PositionStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
         self.data = f"{self.root}/data"
+        self.log = CommitLog(spark, self.root)
 
     # ------------------------------------------------------------ metadata
 
-    def commits(self) -> DataFrame:
-        return _read_json(self.spark, f"{self.root}/_commits", COMMIT_SCHEMA).select(*COMMIT_SCHEMA.names)
-
-    def removals(self) -> DataFrame:
-        return _read_json(self.spark, f"{self.root}/_removed", REMOVAL_SCHEMA).select(*REMOVAL_SCHEMA.names)
-
     def live_folders(self) -> DataFrame:
-        """(batch_key, attempt, week_start, rows) of every committed, not removed folder.
-
-        A batch that stored no rows commits one record without a week; it marks
-        the key as done and names no folder.
-        """
-        commits = self.commits().where(F.col("week_start").isNotNull())
-        replaced = commits.select("week_start", F.inline("replaces")).select("batch_key", "attempt", "week_start")
-        gone = self.removals().select("batch_key", "attempt", "week_start").union(replaced)
-        return commits.drop("replaces").join(gone, ["batch_key", "attempt", "week_start"], "left_anti")
+        """(batch_key, attempt, week_start, rows) of every committed, not removed folder."""
+        return self.log.live(self.log.entries()[1])
 
     def is_committed(self, batch_key: str) -> bool:
-        """Looks for the batch's own commit record, never through the whole commit log.
-
-        A folder without a record is left from a commit that failed, and does not count.
-        """
-        return exists(self.spark, f"{self.root}/_commits/batch={_safe_key(batch_key)}/part-*.json")
+        return self.log.knows(_safe_key(batch_key))
 
     def weeks(self) -> list:
         """Distinct week_start of the live folders, from store metadata only."""
@@ -169,23 +126,20 @@ class PositionStore:
             .count()
             .collect()
         ) if exists(self.spark, f"{self.data}/week_start=*/batch={key}.{attempt}") else []
-        records = [(key, attempt, r["week_start"], r["count"]) for r in written] or [(key, attempt, None, 0)]
-        self._commit(key, records)
-        return sum(r[3] for r in records)
-
-    def _commit(self, key: str, records: list[tuple]) -> None:
-        """Writes the record that makes a batch visible, into the folder a failed try may have left."""
-        frame = self.spark.createDataFrame([(*r, *[None] * (len(COMMIT_SCHEMA) - len(r))) for r in records], COMMIT_SCHEMA)
-        frame.coalesce(1).write.mode("append").json(f"{self.root}/_commits/batch={key}")
+        added = [("add", key, attempt, r["week_start"], r["count"]) for r in written]
+        # Another writer may have stored the same batch meanwhile; then these files stay invisible.
+        new = self.log.commit([("batch", key, attempt, None, None), *added], batch_key=key)
+        return sum(line[4] for line in added) if new else 0
 
     def compact(self, max_folders: int = 1) -> int:
         """Merges the batches of every week that has more than `max_folders`; returns the weeks merged.
 
-        The merged copy and the folders it replaces are named in one commit record, so
-        readers switch from the old files to the new ones at once. Batches that arrive
-        meanwhile are untouched, and merged batch keys stay known. A copy with another
-        number of rows than the originals is never committed. The old files stay until
-        the storage's own lifecycle rules remove them.
+        The merged copy and the folders it replaces are named in one commit, so readers
+        switch from the old files to the new ones at once. Batches that arrive meanwhile
+        are untouched, and merged batch keys stay known. A copy with another number of
+        rows than the originals is never committed, nor one of a week that another job
+        merged or archived meanwhile. The old files stay until the storage's own
+        lifecycle rules remove them.
         """
         live = self.live_folders().collect()
         merged = 0
@@ -200,8 +154,11 @@ class PositionStore:
             copied, expected = self.spark.read.schema(STORE_ROW).parquet(folder).count(), sum(r.rows for r in old)
             if copied != expected:
                 raise RuntimeError(f"merging week {week} copied {copied} of {expected} rows; the week is unchanged")
-            self._commit(key, [(key, attempt, week, copied, [(r.batch_key, r.attempt) for r in old])])
-            merged += 1
+            try:
+                self.log.commit([("add", key, attempt, week, copied)], removed=old)
+                merged += 1
+            except ConflictError:
+                continue
         return merged
 
     def rejects(self) -> DataFrame | None:
@@ -209,17 +166,13 @@ class PositionStore:
         if not exists(self.spark, f"{self.root}/_rejects"):
             return None
         df = self.spark.read.parquet(f"{self.root}/_rejects")
-        committed = self.commits().select(F.concat_ws(".", "batch_key", "attempt").alias("batch")).distinct()
+        batches = self.log.entries()[1].where("action = 'batch'")
+        committed = batches.select(F.concat_ws(".", "batch_key", "attempt").alias("batch"))
         return df.join(committed, "batch", "left_semi")
 
-    def remove_folders(self, folders: list, run_id: str | None = None) -> str:
-        """Takes the given (batch_key, attempt, week_start) folders out of the hot store."""
-        run_id = run_id or uuid.uuid4().hex[:12]
-        records = [(f.batch_key, f.attempt, f.week_start, run_id) for f in folders]
-        self.spark.createDataFrame(records, REMOVAL_SCHEMA).coalesce(1).write.mode("errorifexists").json(
-            f"{self.root}/_removed/run={run_id}"
-        )
-        return run_id
+    def remove_folders(self, folders: list) -> None:
+        """Takes the given folders out of the hot store; raises ConflictError if one of them is no longer live."""
+        self.log.commit([], removed=folders)
 
 
 def append_positions(positions: DataFrame, store_root: str, batch_key: str) -> int:

@@ -30,7 +30,9 @@ def batch(spark, first: int, n: int = 2):
 
 def test_a_batch_whose_commit_failed_is_stored_on_retry(spark, scratch):
     store = PositionStore(spark, f"{scratch}/store")
-    os.makedirs(f"{store.root}/_commits/batch=b1")  # what a failed commit leaves behind
+    os.makedirs(f"{store.root}/_log/000000000")
+    with open(f"{store.root}/_log/writing-1", "w") as f:  # what a failed commit leaves behind
+        f.write('{"action": "batch", "batch_key": "b1"}')
     assert store.append(batch(spark, 1), "b1") == 2
     assert store.append(batch(spark, 1), "b1") == 0
     assert store.positions().count() == 2

@@ -8,6 +8,7 @@ import pytest
 
 from headway.operators.positions import normalize_positions, validate_positions
 from headway.plans.ingest import ingest_payloads
+from headway.plans.reconcile import reconcile
 from headway.schemas import PAYLOADS
 from headway.sources.feed import decode_feed, feed_entities, feed_file_summary, feed_message_class
 from headway.sources.store import PositionStore
@@ -216,3 +217,22 @@ def test_file_level_decode_gives_the_same_summary(spark, sample):
     full = sorted(tuple(r) for r in feed_file_summary(decode_feed(sample)).collect())
     files = sorted(tuple(r) for r in feed_file_summary(decode_files(sample)).collect())
     assert full == files and len(files) == 6
+
+
+def test_reconciling_stores_what_was_lost_and_nothing_twice(spark, scratch, sample):
+    whole = PositionStore(spark, f"{scratch}/whole")
+    ingest_payloads(sample, whole, "all")
+    everything = {(r.path, r.entity_index): r.id for r in whole.read().collect()}
+    assert len(set(everything.values())) == len(everything) > 0
+
+    store = PositionStore(spark, f"{scratch}/store")
+    ingest_payloads(sample.where("path = 'f/good.pb'"), store, "first")
+    kept = {(r.path, r.entity_index): r.id for r in store.read().collect()}
+    got = {r.path: tuple(r)[1:] for r in reconcile(sample, store).collect()}
+    n = len(kept)
+    assert got["f/good.pb"] == (4, n, 4 - n, n, n) and got["f/good-retry.pb"] == (4, n, 4 - n, 0, n)
+    assert all(got[f"f/{name}.pb"] == (0, 0, 0, 0, 0) for name in ("truncated", "empty", "html", "none"))
+    after = {(r.path, r.entity_index): r.id for r in store.read().collect()}
+    assert set(after) == set(everything) and len(set(after.values())) == len(after) and after.items() >= kept.items()
+    assert {r.stored_before - r.stored_after for r in reconcile(sample, store).collect()} == {0}
+    assert store.read().count() == len(everything)
