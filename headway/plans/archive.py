@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headway.schemas import POSITION_COLUMNS
-from headway.sources.archive import read_files_at
+from headway.sources.archive import describe_export, read_files_at
 from headway.sources.commit_log import ConflictError
 from headway.sources.files import exists
 from headway.sources.store import PositionStore
@@ -85,7 +85,10 @@ def export_weeks(positions: DataFrame, weeks: list[dt.date], archive_root: str)
         )
         return (*week.isocalendar()[:2], week, count)
 
-    return spark.createDataFrame([r for r in side_by_side(export, sorted(weeks)) if r], WEEK_RESULT)
+    exported = [r for r in side_by_side(export, sorted(weeks)) if r]
+    for year, number, _, _ in exported:
+        describe_export(spark, archive_root, f"{year}/{number}")
+    return spark.createDataFrame(exported, WEEK_RESULT)
 
 
 def side_by_side(job: Callable[[dt.date], T], weeks: Iterable[dt.date]) -> list[T]:

@@ -8,7 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headway.operators.aggregates import history_summary, snapshot_size_stats
-from headway.sources.archive import FOOTER_DDL, archive_file_stats, archive_samples, file_footers, list_archive_files, read_position_files
+from headway.sources.archive import (
+    archive_samples,
+    described_files,
+    file_stats,
+    list_archive_files,
+    read_position_files,
+    read_whole_archive,
+)
 
 SUMMARY_COLUMNS = [
     "total_rows",
@@ -70,12 +77,16 @@ def audit_archive(spark: SparkSession, root: str, year: int | None = None, skip_
     if listing is None:
         row = [("no_files", 0, 0) + (None,) * 8]
         return ArchiveAudit(spark.createDataFrame(row, AUDIT_COLUMNS), None, None, None)
-    # Footers are read once; every part of the audit uses this small table.
-    footers = spark.createDataFrame(file_footers(listing).collect(), FOOTER_DDL)
-    content = read_position_files(spark, footers, skip_unreadable=skip_unreadable)
+    described, all_known = described_files(spark, root, listing)
+    if all_known:
+        content = read_whole_archive(spark, root, year)
+    else:
+        # Footers are read once; every part of the audit uses the table of what they said.
+        described = described.checkpoint()
+        content = read_position_files(spark, described, skip_unreadable=skip_unreadable)
     s = history_summary(content)
-    files = footers.agg(F.count(F.lit(1))).scalar()
-    empty = footers.agg(F.count(F.when(F.col("rows") == 0, 1))).scalar()
+    files = described.agg(F.count(F.lit(1))).scalar()
+    empty = described.agg(F.count(F.when(F.col("rows") == 0, 1))).scalar()
     ok = F.col("total_rows") > 0
     summary = s.select(
         F.when(ok, F.lit("ok")).otherwise(F.lit("all_empty")).alias("status"),
@@ -85,7 +96,7 @@ def audit_archive(spark: SparkSession, root: str, year: int | None = None, skip_
     )
     return ArchiveAudit(
         summary,
-        archive_file_stats(spark, root, year),
+        file_stats(described, root),
         archive_samples(spark, root, year),
         snapshot_size_stats(content),
     )

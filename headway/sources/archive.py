@@ -4,11 +4,15 @@ This library writes the archive as `<Y>/<W>/part-*.parquet`; older archives hold
 one file per week as `<Y>/<W>.parquet`, or folders `iso_year=<Y>/iso_week=<W>`.
 Readers accept all of them, take only `.parquet` objects and skip any other file.
 
+Every export also describes its files in a manifest, `_manifest/part-*.parquet`: rows,
+columns and time range. An archive that the manifest covers is read as one folder and
+audited from the manifest, without opening a file to see what it holds.
+
 Files written under older table layouts may lack the later columns, store
 `id` as a double or keep timestamps at nanosecond precision, which Spark's
-Parquet reader does not map to `timestamp_ntz`. Files are therefore grouped
-by their footer schema: files already in the declared types are read by
-Spark's vectorized reader, the rest are read per file with Arrow in
+Parquet reader does not map to `timestamp_ntz`. Files that the manifest does not
+know are therefore grouped by their footer schema: files already in the declared types
+are read by Spark's vectorized reader, the rest are read per file with Arrow in
 `mapInArrow` and cast to the declared types. Footers are read in a
 distributed job, one small read per file, never the data.
 """
@@ -49,7 +53,8 @@ ARROW_POSITIONS = pa.schema(
 # Rows of older-layout files that one task reads, file by file.
 LEGACY_TASK_ROWS = 500_000
 
-FOOTER_DDL = "path string, rows bigint, columns array<string>, native boolean, error string"
+FOOTER_DDL = "path string, length bigint, rows bigint, columns array<string>, native boolean, error string"
+MANIFEST_DDL = "file_name string, length bigint, rows bigint, columns array<string>, first_ts timestamp_ntz, last_ts timestamp_ntz"
 
 
 def _is_native(schema: pa.Schema) -> bool:
@@ -64,36 +69,30 @@ def _is_native(schema: pa.Schema) -> bool:
 
 def _footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rb in batches:
-        out = {"path": [], "rows": [], "columns": [], "native": [], "error": []}
-        for path in rb.column("path").to_pylist():
+        rows = []
+        for path, length in zip(rb.column("path").to_pylist(), rb.column("length").to_pylist()):
             try:
                 f = _open(path)
                 schema = f.schema_arrow
-                row = (f.metadata.num_rows, list(schema.names), _is_native(schema), None)
+                rows.append((path, length, f.metadata.num_rows, list(schema.names), _is_native(schema), None))
             except Exception as exc:
                 # An unreadable file is reported, not fatal: the audit must list it.
-                row = (None, None, None, f"unreadable Parquet footer: {exc}")
-            out["path"].append(path)
-            for k, v in zip(("rows", "columns", "native", "error"), row):
-                out[k].append(v)
-        yield pa.RecordBatch.from_pydict(
-            out,
-            schema=pa.schema(
-                [
-                    ("path", pa.string()),
-                    ("rows", pa.int64()),
-                    ("columns", pa.list_(pa.string())),
-                    ("native", pa.bool_()),
-                    ("error", pa.string()),
-                ]
-            ),
-        )
+                rows.append((path, length, None, None, None, f"unreadable Parquet footer: {exc}"))
+        kinds = pa.string(), pa.int64(), pa.int64(), pa.list_(pa.string()), pa.bool_(), pa.string()
+        names = [column.split()[0] for column in FOOTER_DDL.split(", ")]
+        yield pa.RecordBatch.from_arrays([pa.array([row[i] for row in rows], kind) for i, kind in enumerate(kinds)], names=names)
 
 
 def year_prefix(root: str, year: int | None) -> str:
     return root.rstrip("/") if year is None else f"{root.rstrip('/')}/{year}"
 
 
+def archive_prefixes(spark: SparkSession, root: str, year: int | None) -> list[str]:
+    """Folders that hold the archive, or one year of it in either layout."""
+    prefixes = [year_prefix(root, year)] + ([] if year is None else [f"{root.rstrip('/')}/iso_year={year}"])
+    return [prefix for prefix in prefixes if exists(spark, prefix)]
+
+
 def _listing(spark: SparkSession, paths: list[str]) -> DataFrame:
     return (
         spark.read.format("binaryFile")
@@ -115,25 +114,52 @@ def list_archive_files(spark: SparkSession, root: str, year: int | None = None)
     Only metadata is read: the binary source reads no content unless asked.
     Returns None when the prefix holds no `.parquet` file.
     """
-    prefixes = [year_prefix(root, year)]
-    if year is not None:
-        prefixes.append(f"{root.rstrip('/')}/iso_year={year}")
-    frames = []
-    for prefix in prefixes:
-        if exists(spark, prefix):
-            frames.append(_listing(spark, [prefix]))
-    if not frames:
+    prefixes = archive_prefixes(spark, root, year)
+    if not prefixes:
         return None
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
+    out = _listing(spark, prefixes)
     # A folder may hold other files only.
     return None if out.isEmpty() else out
 
 
 def file_footers(listing: DataFrame) -> DataFrame:
     """Row count, column names and declared-type check of each listed file, from its footer."""
-    return listing.select("path").mapInArrow(_footers, FOOTER_DDL)
+    return listing.select("path", "length").mapInArrow(_footers, FOOTER_DDL)
+
+
+def read_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """What exports noted about the files they wrote."""
+    path = f"{root.rstrip('/')}/_manifest"
+    return spark.read.schema(MANIFEST_DDL).parquet(path) if exists(spark, path) else spark.createDataFrame([], MANIFEST_DDL)
+
+
+def describe_export(spark: SparkSession, root: str, folder: str) -> None:
+    """Adds the files in `folder`, given below the archive root and written with the declared types, to the manifest."""
+    root = root.rstrip("/")
+    written = (
+        spark.read.schema(POSITIONS)
+        .parquet(f"{root}/{folder}")
+        .groupBy(F.concat(F.lit(f"{folder}/"), F.col("_metadata.file_name")).alias("file_name"), F.col("_metadata.file_size").alias("length"))
+        .agg(F.count(F.lit(1)).alias("rows"), F.min("timestamp").alias("first_ts"), F.max("timestamp").alias("last_ts"))
+        .withColumn("columns", F.lit(POSITION_COLUMNS))
+    )
+    new = written.join(read_manifest(spark, root), "file_name", "left_anti")
+    new.select(*[column.split()[0] for column in MANIFEST_DDL.split(", ")]).coalesce(1).write.mode("append").parquet(f"{root}/_manifest")
+
+
+def described_files(spark: SparkSession, root: str, listing: DataFrame) -> tuple[DataFrame, bool]:
+    """Listed files as `file_footers` gives them, and whether the manifest knows all of them.
+
+    Only files that it does not know are opened. A file of another length is another file.
+    """
+    listed = listing.select("path", "length", relative_name(F.col("path"), root).alias("file_name"))
+    manifest = read_manifest(spark, root)
+    unknown = listed.join(manifest, ["file_name", "length"], "left_anti")
+    native, no_error = F.lit(True).alias("native"), F.lit(None).cast("string").alias("error")
+    known = listed.join(manifest, ["file_name", "length"]).select("path", "length", "rows", "columns", native, no_error)
+    if unknown.isEmpty():
+        return known, True
+    return known.unionAll(file_footers(unknown)), False
 
 
 def _read_legacy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -204,7 +230,14 @@ def read_archive(spark: SparkSession, root: str, year: int | None = None) -> Dat
     listing = list_archive_files(spark, root, year)
     if listing is None:
         return spark.createDataFrame([], POSITIONS)
-    return read_position_files(spark, file_footers(listing))
+    files, all_known = described_files(spark, root, listing)
+    return read_whole_archive(spark, root, year) if all_known else read_position_files(spark, files)
+
+
+def read_whole_archive(spark: SparkSession, root: str, year: int | None = None) -> DataFrame:
+    """Rows of an archive whose files all have the declared types; Spark lists the folder itself."""
+    reader = spark.read.schema(POSITIONS).option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet")
+    return reader.parquet(*archive_prefixes(spark, root, year)).select(*POSITION_COLUMNS)
 
 
 def _path_part(uri: str) -> str:
@@ -225,13 +258,12 @@ def relative_name(path_col, root: str):
     return F.regexp_extract(path_col, "^.*?" + re.escape(tail) + "/(.*)$", 1)
 
 
-def archive_file_stats(spark: SparkSession, root: str, year: int | None = None) -> DataFrame:
-    """Per `.parquet` file: name below the root, size in KB, rows, column names, empty flag."""
-    listing = list_archive_files(spark, root, year)
-    if listing is None:
-        return spark.createDataFrame([], "file_name string, size_kb double, rows bigint, columns array<string>, is_empty boolean")
-    footers = file_footers(listing)
-    return listing.join(footers, "path").select(
+FILE_STATS_DDL = "file_name string, size_kb double, rows bigint, columns array<string>, is_empty boolean"
+
+
+def file_stats(files: DataFrame, root: str) -> DataFrame:
+    """Described files with their name below the root, size in KB and an empty flag."""
+    return files.select(
         relative_name(F.col("path"), root).alias("file_name"),
         (F.col("length") / 1024.0).alias("size_kb"),
         "rows",
@@ -240,6 +272,14 @@ def archive_file_stats(spark: SparkSession, root: str, year: int | None = None)
     )
 
 
+def archive_file_stats(spark: SparkSession, root: str, year: int | None = None) -> DataFrame:
+    """Per `.parquet` file: name below the root, size in KB, rows, column names, empty flag."""
+    listing = list_archive_files(spark, root, year)
+    if listing is None:
+        return spark.createDataFrame([], FILE_STATS_DDL)
+    return file_stats(described_files(spark, root, listing)[0], root)
+
+
 def _samples(n: int):
     def read_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import pyarrow.compute as pc

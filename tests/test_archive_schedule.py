@@ -13,10 +13,12 @@ from helpers import positions, raw_table, ts
 from pyspark.sql import functions as F
 
 from headway.functions.columns import week_start
-from headway.plans.archive import archive_expired, full_history
+from headway.plans.archive import archive_expired, export_weeks, full_history
+from headway.plans.audit import audit_archive
 from headway.plans.schedule import refresh_from_tables, refresh_schedule
 from headway.schemas import POSITION_COLUMNS
-from headway.sources.archive import ARROW_POSITIONS, archive_file_stats, archive_samples, read_archive
+from headway.sources import archive as archive_module
+from headway.sources.archive import ARROW_POSITIONS, archive_file_stats, archive_samples, read_archive, read_manifest
 from headway.sources.schedule_files import read_schedule
 from headway.sources.schedule_store import ScheduleStore
 from headway.sources.store import PositionStore
@@ -182,8 +184,6 @@ def test_unreadable_archive_file_is_reported(spark, scratch):
 
 
 def test_audit_counts_readable_files_and_lists_broken_ones(spark, scratch):
-    from headway.plans.audit import audit_archive
-
     root = f"{scratch}/vehicle_records"
     os.makedirs(f"{root}/2025")
     with open(f"{root}/2025/7.parquet", "wb") as f:
@@ -213,3 +213,20 @@ def test_unpack_reports_broken_archives(spark, scratch):
     got = sorted((r.archive.rsplit("/", 1)[-1], r.member, r.error is None) for r in rows)
     assert got == [("broken.zip", None, False), ("good.zip", "stops.txt", True)]
     assert read_schedule(spark, next(r.staged_path for r in rows if r.member).rsplit("/", 1)[0], "stops").collect()[0].stop_name == "A"
+
+
+def test_an_exported_archive_is_read_without_opening_its_files_first(spark, scratch, monkeypatch):
+    archive = f"{scratch}/archive"
+    rows = positions(spark, [{"id": i, "vehicle_id": "A", "timestamp": ts(f"2026-12-{7 + i:02d} 10:00:00")} for i in range(14)])
+    export_weeks(rows, [dt.date(2026, 12, 7), dt.date(2026, 12, 14)], archive)
+    monkeypatch.setattr(archive_module, "file_footers", None)
+    monkeypatch.setattr(archive_module, "read_position_files", None)
+    assert _rows(read_archive(spark, archive)) == _rows(read_archive(spark, archive, 2026)) == _rows(rows)
+    manifest = read_manifest(spark, archive).collect()
+    assert sum(r.rows for r in manifest) == 14 and min(r.first_ts for r in manifest) == ts("2026-12-07 10:00:00")
+    assert {r.file_name: r.rows for r in archive_file_stats(spark, archive).collect()} == {r.file_name: r.rows for r in manifest}
+    assert audit_archive(spark, archive).summary.first().total_rows == 14
+
+    monkeypatch.undo()
+    positions(spark, [{"id": 99, "vehicle_id": "B", "timestamp": ts("2026-12-08 10:00:00")}]).write.parquet(f"{archive}/2026/extra")
+    assert read_archive(spark, archive).count() == 15  # a file that no export described counts too
