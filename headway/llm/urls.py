@@ -8,32 +8,31 @@ training.
 
 A model interpolates orders 0 to `ORDER`: each context adds its own counts to the
 estimate of the next shorter one, weighted by how many characters have been seen in
-it. Tasks count every labelled URL, Spark sums the counts, and they end in a table of
-`CELLS` hashed cells for contexts and characters. That fixed size is what is broadcast
-for scoring, however many URLs there are.
+it. Counts are exact, one row for each run of characters, however many URLs there are;
+weights of runs are computed once per run and joined with the URLs' own runs.
 
-Defined results: a null url, or one without "://", has an empty host and path and is
-scored on empty text, as 0; without labelled URLs of both kinds every score is 0 and
+The models see the whole URL after "://", with query and fragment, or the whole text if
+it has no "://". Defined results: a null url, or one without "://", has an empty host and
+path; an empty text scores 0; without labelled URLs of both kinds every score is 0 and
 the cutoff 0, which accepts; repeated URLs count each time and get the same verdict.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from headway.llm.flat import flat, mixed, pieces
 from headway.llm.storage import stored
+from headway.llm.words import bound
 
 ORDER = 4
-CELLS = 1 << 19
 HELD_OUT_PART = 5
 SCORE_STEPS = 1000
-TEXT_BYTES = 1 << 20
+# How much a shorter context weighs, in characters seen, and the chance of a character never seen.
+SHORTER_WEIGHT, UNSEEN = 2, 1 / 256
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -56,75 +55,48 @@ def longest_rule(host: Column, path: Column, rules: Sequence[tuple[str, bool]])
     return found, allows
 
 
-def _contexts(column: pa.Array) -> tuple[np.ndarray, np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
-    """Text starts, lengths, and for each order the cells of every character's context and of both together.
+def runs(text: Column) -> Column:
+    """For each character of `text` the run of `ORDER` characters before it and itself; the start is filled up."""
 
-    A character near the start has as context all that comes before it.
+    def cut(characters: Column) -> Column:
+        places = F.sequence(F.lit(ORDER), F.size(characters) - 1)
+        return F.transform(places, lambda at: F.concat(*[F.get(characters, at - back) for back in range(ORDER, -1, -1)]))
+
+    filled = F.split(F.concat(F.lit("\x02" * ORDER), text), "")
+    return F.when(text == "", F.array().cast("array<string>")).otherwise(bound(filled, cut))
+
+
+def run_weights(counts: DataFrame) -> DataFrame:
+    """How much more likely the last character of each run is among accepted URLs than among rejected ones.
+
+    `counts` has a row per `run` with how often it is in URLs of both kinds, `good` and `bad`.
+    """
+    kinds = ("good", "bad")
+    ends = F.explode(F.transform(F.sequence(F.lit(1), F.lit(ORDER + 1)), lambda n: F.substring("run", -n, n)))
+    # How often each end of a run occurs, and the characters before its last one, as its context.
+    met = counts.select(ends.alias("end"), *kinds).groupBy("end").agg(*[F.sum(k).alias(k) for k in kinds])
+    context = F.substring("end", F.lit(1), F.length("end") - 1).alias("context")
+    seen = met.groupBy(context).agg(*[F.sum(k).alias(f"{k}_seen") for k in kinds])
+    both = met.select("end", context, *kinds).join(seen, "context")
+    level = F.struct(F.length("end").alias("order"), *kinds, *[f"{k}_seen" for k in kinds])
+    levels = counts.select("run", ends.alias("end")).join(both, "end").groupBy("run").agg(F.sort_array(F.collect_list(level)).alias("levels"))
+
+    def chance(kind: str) -> Column:
+        """The shortest context's estimate, refined by each longer one."""
+        refined = lambda known, of: (of[kind] + SHORTER_WEIGHT * known) / (of[f"{kind}_seen"] + SHORTER_WEIGHT)
+        return F.aggregate("levels", F.lit(UNSEEN), refined)
+
+    return levels.select("run", (F.log(chance("good")) - F.log(chance("bad"))).alias("weight"))
+
+
+def url_scores(texts: DataFrame) -> DataFrame:
+    """Mean weight of each text's characters: above 0, it looks more like an accepted URL than a rejected one.
+
+    `texts` has an `id`, the `url_text`, and as how many accepted (`good`) and rejected (`bad`) URLs it counts.
     """
-    data, starts, ends = flat(column)
-    code = data.astype(np.uint64) + np.uint64(1)
-    place = np.arange(len(data)) - np.repeat(starts, ends - starts)
-    context, cells = np.zeros(len(data), np.uint64), []
-    for order in range(ORDER + 1):
-        if order:
-            before = np.zeros(len(data), np.uint64)
-            before[order:] = code[:-order] if order < len(code) else before[order:]
-            before[place < order] = 0
-            context = mixed(context * np.uint64(257) + before + np.uint64(order))
-        cells.append((context % np.uint64(CELLS), mixed(context + code * np.uint64(0x9E3779B97F4A7C15)) % np.uint64(CELLS)))
-    return starts, ends - starts, cells
-
-
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts per cell of one task: `seen` for contexts, `met` for a character in its context."""
-    total = np.zeros((2, 2, CELLS), np.int64)
-    for batch in pieces(batches, "url_text", TEXT_BYTES):
-        accepted = batch.column("accepted").to_numpy(zero_copy_only=False).astype(bool)
-        for kind in (0, 1):
-            _, _, cells = _contexts(batch.column("url_text").filter(pa.array(accepted == bool(kind))))
-            for context, both in cells:
-                total[kind, 0] += np.bincount(context.astype(np.int64), minlength=CELLS)
-                total[kind, 1] += np.bincount(both.astype(np.int64), minlength=CELLS)
-    kind, what, cell = np.nonzero(total)
-    for k in range(0, len(cell), 100_000):
-        part = slice(k, k + 100_000)
-        place = (kind * 2 + what)[part] * CELLS + cell[part]
-        yield pa.RecordBatch.from_arrays([pa.array(place, pa.int64()), pa.array(total[kind[part], what[part], cell[part]], pa.int64())], ["place", "n"])
-
-
-def url_counts(labelled: DataFrame) -> np.ndarray:
-    """Summed cell counts as an array of kind, what and cell. `labelled` has url_text and accepted."""
-    summed = labelled.mapInArrow(_count, "place long, n long").groupBy("place").agg(F.sum("n").alias("n"))
-    counts = np.zeros(4 * CELLS, np.float32)
-    found = summed.toArrow()
-    counts[found.column("place").to_numpy()] = found.column("n").to_numpy()
-    return counts.reshape(2, 2, CELLS)
-
-
-def url_scores(urls: DataFrame, counts: np.ndarray) -> DataFrame:
-    """`urls` with a score: above 0, url_text looks more like an accepted URL than a rejected one."""
-    shared = urls.sparkSession.sparkContext.broadcast(counts)
-    trained = bool(counts[0].any() and counts[1].any())
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = shared.value
-        for batch in pieces(batches, "url_text", TEXT_BYTES):
-            starts, length, cells = _contexts(batch.column("url_text"))
-            logs = []
-            for kind in (0, 1):
-                chance = np.full(length.sum(), 1 / 256, np.float32)
-                for context, both in cells:
-                    seen, met = counts[kind, 0, context], counts[kind, 1, both]
-                    chance = (np.minimum(met, seen) + 2 * chance) / (seen + 2)
-                logs.append(np.log(chance))
-            result = np.zeros(len(batch))
-            filled = length > 0
-            if trained and filled.any():
-                result[filled] = np.add.reduceat((logs[1] - logs[0]).astype(np.float64), starts[filled]) / length[filled]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(result)], [*batch.schema.names, "score"])
-
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in urls.schema)
-    return urls.mapInArrow(score, f"{fields}, score double")
+    places = texts.select("id", "good", "bad", F.explode(runs(F.col("url_text"))).alias("run"))
+    weights = run_weights(stored(places.groupBy("run").agg(F.sum("good").alias("good"), F.sum("bad").alias("bad")), "url-runs"))
+    return places.join(weights, "run").groupBy("id").agg(F.avg("weight").alias("score"))
 
 
 def best_cutoff(held_out: DataFrame) -> float:
@@ -148,14 +120,18 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, bool]], key: str = "
     `rules` are pairs of a rule like "example.com/en/" and whether it allows.
     """
     host, path = host_and_path(F.col(url))
-    parsed = pages.select(F.col(key), host.alias("host"), path.alias("path"))
+    parsed = pages.select(F.col(key), F.coalesce(url, F.lit("")).alias("whole"), host.alias("host"), path.alias("path"))
     rule, accepted = longest_rule(F.col("host"), F.col("path"), rules)
-    # The model sees the host without its last part, which most rules are about, and the path.
-    seen = F.concat(F.regexp_replace("host", r"\.[^.]*$", ""), "path")
-    urls = parsed.select("*", rule.alias("rule"), accepted.alias("accepted"), seen.alias("url_text"))
-    in_training = F.pmod(F.xxhash64("url_text"), F.lit(HELD_OUT_PART)) != 0
-    counts = url_counts(urls.where(F.col("accepted").isNotNull() & in_training).select("url_text", "accepted"))
-    scored = stored(url_scores(urls, counts), "url-scores")
+    seen = F.regexp_replace("whole", r"(?s)^.*?://", "")
+    urls = parsed.select(F.col(key), "host", "path", rule.alias("rule"), accepted.alias("accepted"), seen.alias("url_text"))
+    urls = urls.withColumn("id", F.xxhash64("url_text", "rule"))
+    in_training = F.pmod("id", F.lit(HELD_OUT_PART)) != 0
+    counts = [F.count_if(in_training & (F.col("accepted") == kind)).alias(name) for name, kind in (("good", True), ("bad", False))]
+    texts = stored(urls.groupBy("id").agg(F.first("url_text").alias("url_text"), *counts), "url-texts")
+    good, bad = texts.agg(F.max("good"), F.max("bad")).first()
+    known = url_scores(texts) if good and bad else texts.select("id", F.lit(0.0).alias("score"))
+    scored = urls.drop("url_text").join(known, "id", "left").withColumn("score", F.coalesce("score", F.lit(0.0)))
+    scored = stored(scored, "url-scores")
     cutoff = best_cutoff(scored.where(F.col("accepted").isNotNull() & ~in_training))
     verdict = F.when(F.coalesce("accepted", F.col("score") >= cutoff), "allow").otherwise("block")
     return scored.select(key, "host", "path", "rule", verdict.alias("verdict"), "score", F.lit(cutoff).alias("cutoff"))

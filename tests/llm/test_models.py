@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 import random
+from collections import Counter
 
 import pyarrow as pa
 from pyspark.sql import functions as F
@@ -30,6 +32,35 @@ def test_url_rules_and_model(spark):
     assert urls.judge_urls(spark.createDataFrame([], "page_id long, url string"), RULES).collect() == []
 
 
+def test_url_scores_equal_exact_counts(spark):
+    """Scores are those of a plain model that keeps every count, also of URLs that differ only in their query."""
+    chance = random.Random(8)
+    texts = ["".join(chance.choice("abc/?=é") for _ in range(chance.randint(0, 12))) for _ in range(400)]
+    rows = [(i, text, i % 3 % 2, int(i % 3 == 0)) for i, text in enumerate(texts)]
+    counts = [Counter(), Counter()]
+    for _, text, *weights in rows:
+        whole = "\x02" * urls.ORDER + text
+        for at in range(urls.ORDER, len(whole)):
+            for order in range(urls.ORDER + 1):
+                for kind, n in enumerate(weights):
+                    counts[kind][whole[at - order : at], whole[at]] += n
+                    counts[kind][whole[at - order : at], None] += n
+
+    def log_chance(kind: int, before: str, character: str) -> float:
+        likely = 1 / 256
+        for order in range(urls.ORDER + 1):
+            context = before[len(before) - order :]
+            likely = (counts[kind][context, character] + 2 * likely) / (counts[kind][context, None] + 2)
+        return math.log(likely)
+
+    got = {r.id: r.score for r in urls.url_scores(spark.createDataFrame(rows, "id long, url_text string, good int, bad int")).collect()}
+    assert set(got) == {i for i, text in enumerate(texts) if text}
+    for i, text in enumerate(texts):
+        whole = "\x02" * urls.ORDER + text
+        weights = [log_chance(0, whole[at - urls.ORDER : at], whole[at]) - log_chance(1, whole[at - urls.ORDER : at], whole[at]) for at in range(urls.ORDER, len(whole))]
+        assert not weights or math.isclose(got[i], sum(weights) / len(weights), abs_tol=1e-9)
+
+
 def test_languages(documents, odd_texts):
     chance = random.Random(4)
     parts = {"aa": ["the", "ing", "ion", "of"], "bb": ["ich", "ein", "ung", "ße"], "cc": ["que", "ción", "os", "ll"]}
