@@ -353,6 +353,17 @@ def route_deviation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return service.route_deviation(t.positions, t.raw("trips"), t.raw("shapes"))
 
 
+def bunched_vehicles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of vehicles of one route reaching a stop within a minute: the start of most irregular service."""
+    return service.bunched_vehicles(Tables(spark, tables_dir).positions)
+
+
+def trip_completion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each trip's scheduled stops that a vehicle was seen at per day, to find cut-short trips."""
+    t = Tables(spark, tables_dir)
+    return service.trip_completion(t.positions, t.raw("stop_times"))
+
+
 # ---------------------------------------------------------------- realtime feed
 
 

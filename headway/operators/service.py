@@ -100,14 +100,18 @@ def segment_travel_times(positions: DataFrame) -> DataFrame:
     return found.drop("min_time", "max_time")
 
 
+def seconds_after_midnight(time: str) -> Column:
+    """Seconds of a schedule time like 8:05:00 or 25:10:00; NULL for anything else."""
+    part = lambda i: F.regexp_extract(F.trim(time), r"^([0-9]{1,2}):([0-5][0-9]):([0-5][0-9])\z", i).try_cast("int")
+    return part(1) * 3600 + part(2) * 60 + part(3)
+
+
 def scheduled_calls(stop_times_raw: DataFrame) -> DataFrame:
     """Distinct timetable calls per trip and stop, as an array of seconds after midnight and stop sequence."""
-    arrival = F.trim("arrival_time")
-    part = lambda i: F.regexp_extract(arrival, r"^([0-9]{1,2}):([0-5][0-9]):([0-5][0-9])\z", i).try_cast("int")
     calls = stop_times_raw.select(
         F.col("trip_id").alias("call_trip"),
         F.col("stop_id").alias("call_stop"),
-        (part(1) * 3600 + part(2) * 60 + part(3)).alias("after_midnight"),
+        seconds_after_midnight("arrival_time").alias("after_midnight"),
         parse_int("stop_sequence").alias("stop_sequence"),
     ).where("after_midnight is not null and stop_sequence is not null")
     return calls.groupBy("call_trip", "call_stop").agg(F.collect_set(F.struct("after_midnight", "stop_sequence")).alias("calls"))
@@ -170,3 +174,60 @@ def route_deviation(positions: DataFrame, trips_raw: DataFrame, shapes_raw: Data
     along = F.when(length > 0, F.least(F.greatest(F.expr("-(x * dx + y * dy)") / length, F.lit(0.0)), F.lit(1.0))).otherwise(F.lit(0.0))
     away = flat.withColumn("along", along).withColumn("squared", F.expr("pow(x + along * dx, 2) + pow(y + along * dy, 2)"))
     return away.groupBy(*own).agg(F.sqrt(F.min("squared")).alias("distance_m"))
+
+
+def bunched_vehicles(positions: DataFrame, within_seconds: int = 60) -> DataFrame:
+    """Pairs of vehicles of one route that reached a stop at most `within_seconds` apart.
+
+    Arrivals meet only those in the same or the next stretch of that many seconds, so a
+    busy stop costs in proportion to its arrivals.
+    """
+    arrivals = stop_visits(positions).where(F.col("route").isNotNull()).select("route", "stop_id", "vehicle_id", "reached_at").distinct()
+    stretch = F.floor(F.timestamp_diff("SECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col("reached_at")) / within_seconds)
+    first = arrivals.select("route", "stop_id", F.col("vehicle_id").alias("first_vehicle_id"), F.col("reached_at").alias("first_at"), stretch.alias("stretch"))
+    second = arrivals.select(
+        "route", "stop_id", F.col("vehicle_id").alias("second_vehicle_id"), F.col("reached_at").alias("second_at"), F.explode(F.array(stretch, stretch - 1)).alias("stretch")
+    )
+    gap = seconds_between("first_at", "second_at")
+    in_order = (F.col("first_at") < F.col("second_at")) | ((F.col("first_at") == F.col("second_at")) & (F.col("first_vehicle_id") < F.col("second_vehicle_id")))
+    pairs = first.join(second, ["route", "stop_id", "stretch"]).withColumn("gap_seconds", gap)
+    close = pairs.where(in_order & (F.col("first_vehicle_id") != F.col("second_vehicle_id")) & (F.col("gap_seconds") <= within_seconds))
+    return close.select("route", "stop_id", "first_vehicle_id", "second_vehicle_id", "first_at", "second_at", "gap_seconds")
+
+
+def trip_completion(positions: DataFrame, stop_times_raw: DataFrame, prefix: str = f"{DEFAULT_AGENCY_PREFIX}:") -> DataFrame:
+    """Per trip and service date, how many of its scheduled stops a vehicle was seen at.
+
+    A vehicle was at a stop if it stopped there, or went on to name another stop of the
+    trip. A trip that starts late in the evening keeps its date after midnight.
+    """
+    trips = (
+        stop_times_raw.where(F.col("stop_id").isNotNull())
+        .groupBy(F.col("trip_id").alias("trip_id"))
+        .agg(F.collect_set("stop_id").alias("stops"))
+        .join(stop_times_raw.groupBy("trip_id").agg(F.min(seconds_after_midnight("arrival_time")).alias("starts")), "trip_id")
+    )
+    reports = positions.where(F.col("trip_id").isNotNull()).select(
+        F.concat(F.lit(prefix), "trip_id").alias("trip_id"), "vehicle_id", "timestamp", "current_status", stop_key("stop_id").alias("stop")
+    )
+    # The nearest start lies within half a day; exactly half a day counts for the earlier date.
+    shifted = F.timestamp_add("SECOND", 43_200 - F.col("starts"), F.col("timestamp")) - F.expr("INTERVAL 1 MICROSECOND")
+    met = reports.join(bounded_broadcast(trips), "trip_id").select(
+        "trip_id",
+        F.coalesce(shifted, F.col("timestamp")).cast("date").alias("service_date"),
+        F.size("stops").cast("long").alias("scheduled_stops"),
+        "vehicle_id",
+        F.when(F.array_contains("stops", F.col("stop")), F.col("stop")).alias("stop"),
+        "timestamp",
+        "current_status",
+    )
+    whole = ["trip_id", "service_date", "scheduled_stops"]
+    named = met.groupBy(*whole, "vehicle_id", "stop").agg(
+        F.min("timestamp").alias("first"), F.max("timestamp").alias("last"), F.coalesce(F.bool_or(F.col("current_status") == STOPPED), F.lit(False)).alias("stopped")
+    )
+    calls = F.collect_list(F.when(F.col("stop").isNotNull(), F.struct("stop", "first", "last", "stopped")))
+    went_on = lambda call: F.exists("calls", lambda other: (other["stop"] != call["stop"]) & (other["last"] > call["first"]))
+    seen = F.transform(F.filter("calls", lambda call: call["stopped"] | went_on(call)), lambda call: call["stop"])
+    by_vehicle = named.groupBy(*whole, "vehicle_id").agg(calls.alias("calls")).select(*whole, seen.alias("seen"))
+    by_trip = by_vehicle.groupBy(*whole).agg(F.size(F.array_distinct(F.flatten(F.collect_list("seen")))).cast("long").alias("seen_stops"))
+    return by_trip.select(*whole, "seen_stops", (F.col("seen_stops") / F.col("scheduled_stops")).alias("share"))

@@ -8,7 +8,7 @@ import pytest
 
 from compare import diff, duck, duck_rows, spark_rows
 from headway import jobs
-from headway.operators import aggregates_sql, dimensions_sql, quality_sql
+from headway.operators import aggregates_sql, dimensions_sql, quality_sql, service_sql
 from headway.plans import fleet_sql
 
 CASES = {
@@ -39,6 +39,8 @@ CASES = {
     "build_shapes": (jobs.build_shapes, dimensions_sql.BUILD_SHAPES, False),
     "validate_schedule_rows": (jobs.validate_schedule_rows, quality_sql.VALIDATE_SCHEDULE_ROWS, False),
     "schedule_orphan_keys": (jobs.schedule_orphan_keys, quality_sql.SCHEDULE_ORPHAN_KEYS, False),
+    "bunched_vehicles": (jobs.bunched_vehicles, service_sql.BUNCHED_VEHICLES, False),
+    "trip_completion": (jobs.trip_completion, service_sql.TRIP_COMPLETION, False),
     "schedule_duplicate_keys": (jobs.schedule_duplicate_keys, quality_sql.SCHEDULE_DUPLICATE_KEYS, False),
 }
 
