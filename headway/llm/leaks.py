@@ -1,19 +1,22 @@
 """Benchmark items that leaked into documents, whole or edited.
 
-Seeds are word n-grams of the items. Wherever a seed occurs in a document, the item and
-the text around the place are aligned word by word (Smith-Waterman), which scores copies
-with replaced, missing or added words. A pair is reported from a similarity of `least`
-on: alignment score over the item's length, 1 for an exact copy.
-
-Frequent seeds count like rare ones, so it does not matter how many documents hold an
-item. Most places where only a common phrase is shared are passed over unaligned: the
-text around them has too few of the item's words to reach `least` in any alignment.
+Seeds are pairs of words that follow each other in an item, directly or with one word in
+between. Wherever a rare seed occurs in a document, the item and the text around the place
+are aligned word by word (Smith-Waterman), which scores copies with replaced, missing or
+added words. A pair is reported from a similarity of `least` on: alignment score over the
+item's length, 1 for an exact copy.
+
+No such pair is missed. Each word of an alignment scores 1, and where two words in a row
+are no seed, at least two changes lie between them, which cost 1. So an item of n words
+needs `least * n - 1` seeds in the text, and one fewer of its most frequent seeds can be
+left out. What many items have in common is therefore hardly ever looked up. Places with
+too few of the item's words to reach `least` in any alignment are passed over unaligned.
 
 Benchmarks are small next to a corpus. They are sent to all tasks in blocks of at most
 `BLOCK_BYTES` of text; a larger benchmark takes more passes, not more memory.
 Documents are only scanned and never shuffled, so a hot item or source does not matter.
 
-Defined results: null and blank documents have no leaks; items of fewer than `SEED`
+Defined results: null and blank documents have no leaks; items of fewer than `SHORTEST`
 words cannot be found; repeated items are reported one by one; letters A-Z match in
 either case; an empty benchmark or table gives no rows.
 """
@@ -29,10 +32,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from headway.llm.flat import Words, chained, flat, pieces, words
+from headway.llm.flat import Words, flat, mixed, pieces, words
 from headway.llm.storage import rows_of
 
-SEED = 3
+SHORTEST = 3
 BLOCK_BYTES = 16 << 20
 TEXT_BYTES = 4 << 20
 # Seed places, and words of items at them, that are looked at together.
@@ -52,24 +55,51 @@ class Items(NamedTuple):
     place: np.ndarray
 
 
-def _items(table: pa.Table) -> Items:
+def _pairs(hashes: np.ndarray, distance: int) -> np.ndarray:
+    """One hash for each word and the one so many places after it, whatever the distance."""
+    return mixed(hashes[:-distance] * np.uint64(3) + mixed(hashes[distance:]))
+
+
+def _items(table: pa.Table, least: float) -> Items:
     found = words(flat(table.column("text").combine_chunks()))
-    grams = chained(found.hashes, SEED)
-    item = np.repeat(np.arange(len(table)), found.last - found.first)[: len(grams)]
-    inside = np.flatnonzero(np.arange(len(grams)) + SEED <= found.last[item])
-    order = inside[np.argsort(grams[inside], kind="stable")]
-    return Items(table.column("id").to_pylist(), found.hashes, found.first, found.last, grams[order], item[order], order - found.first[item[order]])
+    size = found.last - found.first
+    item = np.repeat(np.arange(len(table)), size)
+    place = np.arange(len(item)) - found.first[item]
+    seeds, starts = [], []
+    for distance in (1, 2):
+        inside = np.flatnonzero((place + distance < size[item]) & (size[item] >= SHORTEST))
+        seeds.append(_pairs(found.hashes, distance)[inside] if len(inside) else found.hashes[:0])
+        starts.append(inside)
+    seed, start = np.concatenate(seeds), np.concatenate(starts)
+    _, kind, count = np.unique(seed, return_inverse=True, return_counts=True)
+    common = np.zeros(len(item), np.int64)
+    np.add.at(common, start, count[kind])
+    # Places of each item from its rarest on; the last word starts no seed.
+    order = np.lexsort((common, place == size[item] - 1, item))
+    needed = np.maximum(np.ceil(least * size - 1), 1).astype(np.int64)
+    rare = np.zeros(len(item), bool)
+    rare[order] = place < (size - needed)[item]
+    chosen = rare[start]
+    seed, start = seed[chosen], start[chosen]
+    order = np.argsort(seed, kind="stable")
+    return Items(table.column("id").to_pylist(), found.hashes, found.first, found.last, seed[order], item[start[order]], place[start[order]])
 
 
 def _seed_places(found: Words, seeds: np.ndarray, coarse: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Places of words where a seed starts, and the number of the seed's first row in `seeds`."""
-    grams = chained(found.hashes, SEED)
-    maybe = np.flatnonzero(coarse[(grams % np.uint64(_FILTER)).astype(np.int64)])
-    low = np.searchsorted(seeds, grams[maybe])
-    hit = (low < len(seeds)) & (seeds[np.minimum(low, len(seeds) - 1)] == grams[maybe])
-    place, low = maybe[hit], low[hit]
-    inside = place + SEED <= found.last[np.searchsorted(found.last, place, "right")]
-    return place[inside], low[inside]
+    """Places of words where a seed starts, in order, and the number of the seed's first row in `seeds`."""
+    places, rows = [], []
+    for distance in (1, 2):
+        pairs = _pairs(found.hashes, distance)
+        maybe = np.flatnonzero(coarse[(pairs % np.uint64(_FILTER)).astype(np.int64)])
+        low = np.searchsorted(seeds, pairs[maybe])
+        hit = (low < len(seeds)) & (seeds[np.minimum(low, len(seeds) - 1)] == pairs[maybe])
+        place, low = maybe[hit], low[hit]
+        inside = place + distance < found.last[np.searchsorted(found.last, place, "right")]
+        places.append(place[inside])
+        rows.append(low[inside])
+    place, low = np.concatenate(places), np.concatenate(rows)
+    order = np.argsort(place, kind="stable")
+    return place[order], low[order]
 
 
 def _coarse(seeds: np.ndarray) -> np.ndarray:
@@ -190,7 +220,7 @@ def find_leaks(
     blocks = size // BLOCK_BYTES + 1
     found = []
     for k in range(blocks):
-        block = _items(items.where(F.pmod(F.xxhash64("text", "id"), F.lit(blocks)) == k).toArrow())
+        block = _items(items.where(F.pmod(F.xxhash64("text", "id"), F.lit(blocks)) == k).toArrow(), least)
         if len(block.seeds):
             found.append(_block_leaks(rows, block, least))
     if not found:

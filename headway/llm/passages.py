@@ -228,9 +228,14 @@ def _rows(blobs: list[tuple[int, int, bytes, bytes | None]], settled: bool) -> p
     )
 
 
+def _target(doc: np.ndarray, targets: int) -> np.ndarray:
+    """The task that cuts each document; ids in regular steps spread evenly too."""
+    return (mixed(doc.astype(np.int64).view(np.uint64)) % np.uint64(targets)).astype(np.int64)
+
+
 def _span_rows(doc: np.ndarray, start: np.ndarray, end: np.ndarray, targets: int) -> Iterator[pa.RecordBatch]:
     """Spans packed by the task that will cut their documents."""
-    target = doc % targets
+    target = _target(doc, targets)
     order = np.lexsort((start, doc, target))
     cuts = np.flatnonzero(np.concatenate([[True], np.diff(target[order]) != 0])).tolist() + [len(order)] if len(order) else []
     pack = lambda o: _packed(doc[o], start[o].astype(np.int32), end[o].astype(np.int32))
@@ -346,7 +351,7 @@ def _pack_texts(batches: Iterator[pa.RecordBatch], targets: int) -> Iterator[pa.
     for batch in pieces(batches, "text", TEXT_BYTES):
         data, starts, ends = flat(batch.column("text"))
         ids, raw = batch.column("id").to_numpy(), data.tobytes()
-        target = ids % targets
+        target = _target(ids, targets)
         order = np.argsort(target, kind="stable")
         cuts = np.flatnonzero(np.diff(target[order], prepend=-1)).tolist() + [len(order)]
         packed = []

@@ -2,6 +2,12 @@
 
 from __future__ import annotations
 
+import random
+
+import numpy as np
+import pyarrow as pa
+
+from headway.llm import leaks
 from headway.llm.leaks import drop_leaks, find_leaks
 
 
@@ -42,3 +48,40 @@ def test_edited_item_in_many_documents(spark, documents, prose):
     assert set(found) == {(i, 0) for i in range(60)} | {(100 + i, 1) for i in range(60)}
     # 32 words stay, 7 replaced ones lie between them.
     assert {found[i, 0] for i in range(60)} == {((32 - 7 / 2) / 40, 68)}
+
+
+def test_equals_an_alignment_of_all_pairs():
+    """Items with every third word replaced, dropped or doubled are found, as far as their score reaches the limit."""
+    chance = random.Random(6)
+    vocabulary = ["".join(chance.choice("abcdefgh") for _ in range(4)) for _ in range(60)]
+    items = [[chance.choice(vocabulary) for _ in range(chance.randint(1, 24))] for _ in range(40)]
+    common = items[0][:3]
+    items += [common + [chance.choice(vocabulary) for _ in range(9)] for _ in range(20)]
+
+    def edited(item: list[str], step: int, kind: str) -> list[str]:
+        change = {"replace": lambda w: ["new"], "drop": lambda w: [], "add": lambda w: [w, "new"], "keep": lambda w: [w]}[kind]
+        return [new for i, word in enumerate(item) for new in (change(word) if i % step == step - 1 else [word])]
+
+    texts = [edited(item, step, kind) for item in items for step in (1, 2, 3, 5) for kind in ("replace", "drop", "add", "keep")]
+    texts = [[chance.choice(vocabulary) for _ in range(5)] + text + common for text in texts]
+    table = pa.table({"id": list(range(len(items))), "text": [" ".join(item) for item in items]})
+    for least in (0.5, 0.7):
+        index = leaks._items(table, least)
+        found = leaks.words(leaks.flat(pa.array([" ".join(text) for text in texts])))
+        got = {(doc, item): score for doc, item, score, _ in leaks.text_leaks(found, index, leaks._coarse(index.seeds), least)}
+        want = {}
+        for doc in range(len(texts)):
+            for item in range(len(items)):
+                if len(items[item]) >= leaks.SHORTEST:
+                    score, _ = leaks.aligned(index.words[index.first[item] : index.last[item]], found.hashes[found.first[doc] : found.last[doc]])
+                    if score >= least:
+                        want[doc, item] = score
+        assert got == want and len(want) > 300
+
+
+def test_a_phrase_common_to_many_items_is_hardly_looked_up():
+    """Seeds of a phrase that 2,000 made-up items share are left out; each item keeps rarer ones."""
+    texts = [f"which of the following is true {' '.join(f'w{i}x{j}' for j in range(14))}" for i in range(2000)]
+    index = leaks._items(pa.table({"id": list(range(2000)), "text": texts}), 0.5)
+    _, shared = np.unique(index.seeds, return_counts=True)
+    assert shared.max() == 1 and len(np.unique(index.item)) == 2000
