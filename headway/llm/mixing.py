@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from headway.llm.storage import small_side, stored
-from headway.llm.words import word_count
+from headway.llm.words import trimmed, word_count
 
 HASH_STEPS = 4096
 
@@ -94,6 +94,18 @@ def draw_thresholds(sized: DataFrame, rates: DataFrame) -> DataFrame:
     return rates.join(nearest, ["name", "no_name"]).select("name", "no_name", "source_size", "target", "whole_copies", "threshold")
 
 
+def source_thresholds(sized: DataFrame, weights: Sequence[float], max_repeats: int) -> DataFrame:
+    """How often each source is taken whole, and below which hash step once more."""
+    return small_side(stored(draw_thresholds(sized, source_rates(sized, weights, max_repeats)), "rates"))
+
+
+def with_copies(rows: DataFrame, per_source: DataFrame) -> DataFrame:
+    """Adds the number of copies to rows with a source, a size and a hash step. Rows without words are never taken."""
+    copies = F.when(F.col("size") > 0, F.col("whole_copies") + (F.col("step") < F.col("threshold")).cast("int")).otherwise(0)
+    named = rows.withColumns({"name": F.coalesce("source", F.lit("")), "no_name": F.col("source").isNull()})
+    return named.join(per_source, ["name", "no_name"]).withColumn("copies", copies)
+
+
 def mixing_plan(
     docs: DataFrame,
     weights: Sequence[float] = (1, 2, 3),
@@ -108,26 +120,30 @@ def mixing_plan(
     `weights` are dealt to the sources in code-point order, null last, repeating.
     """
     sized = stored(
-        docs.select(F.col(key).alias("key"), F.col(source).alias("source"), word_count(F.col(text)).alias("size")).withColumn(
-            "step", hash_step(F.col("key"), seed)
+        docs.select(
+            F.col(key).alias("key"), F.col(source).alias("source"), word_count(F.col(text)).alias("size"), hash_step(F.col(key), seed).alias("step")
         ),
         "sizes",
     )
-    per_source = stored(draw_thresholds(sized, source_rates(sized, weights, max_repeats)), "rates")
-    copies = F.when(F.col("size") > 0, F.col("whole_copies") + (F.col("step") < F.col("threshold")).cast("int")).otherwise(0)
-    return (
-        sized.withColumns({"name": F.coalesce("source", F.lit("")), "no_name": F.col("source").isNull()})
-        .join(small_side(per_source), ["name", "no_name"])
-        .withColumn("copies", copies)
-        .select(F.col("key").alias(key), "size", "source_size", "target", "copies", (F.col("size") * F.col("copies")).alias("taken"))
-    )
+    planned = with_copies(sized, source_thresholds(sized, weights, max_repeats))
+    return planned.select(F.col("key").alias(key), "size", "source_size", "target", "copies", (F.col("size") * F.col("copies")).alias("taken"))
 
 
-def mix(docs: DataFrame, key: str = "doc_id", **options) -> DataFrame:
+def mix(
+    docs: DataFrame,
+    weights: Sequence[float] = (1, 2, 3),
+    max_repeats: int = 3,
+    seed: int = 17,
+    key: str = "doc_id",
+    text: str = "text",
+    source: str = "source",
+) -> DataFrame:
     """The mixed corpus: each row of `docs` as often as the plan takes it, all columns kept.
 
-    Keys must be unique.
+    Documents only meet the small table of sources, so texts are not shuffled.
     """
-    plan = mixing_plan(docs, key=key, **options).where("copies > 0").select(F.col(key).alias("_mix_key"), F.col("copies").alias("_mix_copies"))
-    repeated = docs.join(small_side(stored(plan, "copies"), 2_000_000), docs[key] == F.col("_mix_key"))
-    return repeated.withColumn("_mix_copy", F.explode(F.sequence(F.lit(1), F.col("_mix_copies")))).select(*(docs[c] for c in docs.columns))
+    place = [F.col(source).alias("source"), hash_step(F.col(key), seed).alias("step")]
+    sized = stored(docs.select(*place, word_count(F.col(text)).alias("size")), "sizes")
+    rows = docs.select(*place, (trimmed(F.col(text)) != "").cast("int").alias("size"), F.struct("*").alias("row"))
+    taken = with_copies(rows, source_thresholds(sized, weights, max_repeats)).where("copies > 0")
+    return taken.select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")

@@ -215,4 +215,5 @@ def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80, key:
 
 def drop_near_copies(docs: DataFrame, key: str = "doc_id", **options) -> DataFrame:
     """The rows of `docs` without near copies: of each component, the one with the smallest id stays."""
-    return rows_of(docs, key, near_copies(docs, key=key, **options).where("kept"))
+    # Fewer documents go than stay.
+    return rows_of(docs, key, near_copies(docs, key=key, **options).where("not kept"), "left_anti")

@@ -29,7 +29,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from headway.llm.storage import rows_of, small_side, stored
+from headway.llm.storage import small_side, stored
 from headway.llm.words import bound, trimmed, word_array
 
 WINDOW_WORDS = 5
@@ -106,12 +106,13 @@ def text_counts(text: Column) -> Column:
     )
 
 
-def document_counts(docs: DataFrame, key: str = "doc_id", text: str = "text", stratum: str = "lang") -> DataFrame:
-    """One row per document with its counts, signals and `base_failed`."""
+def document_counts(docs: DataFrame, key: str = "doc_id", text: str = "text", stratum: str = "lang", with_rows: bool = False) -> DataFrame:
+    """One row per document with its counts, signals and `base_failed`, and if wanted the whole document as `row`."""
+    whole = [F.struct("*").alias("row")] if with_rows else []
     share = lambda part, whole: F.col(part) / F.greatest(F.col(whole), F.lit(1))
     return (
-        docs.select(F.col(key).alias("key"), F.col(stratum).alias("stratum"), text_counts(F.col(text)).alias("c"))
-        .select("key", "stratum", "c.words.*", "c.lines.*", "c.n_symbols", "c.n_shouts", "c.n_capitals")
+        docs.select(F.col(key).alias("key"), F.col(stratum).alias("stratum"), text_counts(F.col(text)).alias("c"), *whole)
+        .select("key", "stratum", "c.words.*", "c.lines.*", "c.n_symbols", "c.n_shouts", "c.n_capitals", *(["row"] if with_rows else []))
         .withColumns(
             {
                 "symbol_share": share("n_symbols", "word_chars"),
@@ -172,13 +173,14 @@ def judge_quality(
     good: str = "quality",
     max_false_rejection: float = 0.03,
     risk: float = 0.05,
+    with_rows: bool = False,
 ) -> DataFrame:
     """Counts, signals, the stratum's cutoffs, `base_failed` and `kept` for every document.
 
     `labels` has one row per judged document with `good` 1 or 0. `kept` is false
     for a document that fails the base rules or exceeds a cutoff.
     """
-    counts = stored(document_counts(docs, key, text, stratum), "text-counts")
+    counts = stored(document_counts(docs, key, text, stratum, with_rows), "text-counts")
     judged = labels.where(F.col(good) == 1).select(F.col(key).alias("key")).distinct()
     # Documents that the base rules reject anyway say nothing about the cutoffs.
     holdout = counts.where(~F.col("base_failed")).join(judged, "key", "left_semi")
@@ -195,6 +197,6 @@ def judge_quality(
     )
 
 
-def keep_good(docs: DataFrame, labels: DataFrame, key: str = "doc_id", **options) -> DataFrame:
-    """The rows of `docs` that the rules keep, unchanged. Keys must be unique."""
-    return rows_of(docs, key, judge_quality(docs, labels, key=key, **options).where("kept"))
+def keep_good(docs: DataFrame, labels: DataFrame, **options) -> DataFrame:
+    """The rows of `docs` that the rules keep, unchanged. Each verdict stays with its row, so texts are never shuffled."""
+    return judge_quality(docs, labels, with_rows=True, **options).where("kept").select("row.*")
