@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 
@@ -91,3 +92,9 @@ def test_readers_open_few_files_however_many_batches_there_are(spark, scratch, m
     assert log.knows("b2") and log.knows("b20") and not log.knows("b21")
     live = Counter(r.batch_key for r in log.live(log.entries()[1]).collect())
     assert live == Counter(f"b{i}" for i in range(21) if i % 3)
+
+
+def test_a_store_of_the_earlier_layout_is_not_taken_for_empty(spark, scratch):
+    os.makedirs(f"{scratch}/_commits/batch=b1")
+    with pytest.raises(RuntimeError, match="version 0.2"):
+        PositionStore(spark, scratch).positions()
