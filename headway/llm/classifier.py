@@ -13,11 +13,11 @@ before it counts as much as the level above is estimated from how much levels di
 beyond chance (empirical Bayes), so sparse sites follow the whole. The section's
 shrunk share is the prior with which a document's own evidence is combined.
 
-Labelled documents are all counted, near copies with equal labels once, in two tables of
-`CELLS` hashed cells that Spark sums; these tables, whose size is fixed, are what is
-broadcast. A feature weighs what its cells in both tables agree on, so one that shares a
-cell with a telling feature does not take over its weight. Site levels are joined, not
-collected. A site with most of the documents is averaged partially in each task.
+Labelled documents are all counted, near copies with equal labels once. Counts are exact:
+Spark sums them per feature, however many features there are, and keeps the telling ones.
+These are sent to all tasks in blocks of `BLOCK_FEATURES`, so their number may grow with the
+labels while memory stays bounded. Site levels are joined, not collected. A site with most
+of the documents is averaged partially in each task.
 
 Defined results: null and empty texts have only the features of an empty text; null
 sites and sections are groups of their own; without labels of both kinds all
@@ -28,7 +28,6 @@ count each time; an empty table gives no rows.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -36,12 +35,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from headway.llm.flat import BYTE_CODE, flat, mixed, pieces, words
-from headway.llm.near_copies import drop_near_copies
-from headway.llm.storage import small_side, stored
+from headway.llm.near_copies import near_copies
+from headway.llm.storage import rows_of, small_side, stored
 
-CELL_BITS = 20
-CELLS = 1 << CELL_BITS
+# A feature is a hash of this many bits; the number of its text in a batch takes the others.
+FEATURE_BITS = 48
+MOST_TEXTS = 1 << (64 - FEATURE_BITS)
 TEXT_BYTES = 2 << 20
+# Telling features that a task holds at a time, 12 bytes each.
+BLOCK_FEATURES = 4_000_000
 # A feature weighs something only if
 # - at least LEAST_HOLDERS documents hold it, however many are labelled;
 # - how its holders divide into good and bad is no chance: a likelihood-ratio statistic of at
@@ -60,7 +62,7 @@ _SHAPE[48:58] = 48
 
 
 def document_features(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Document number and hash (of twice `CELL_BITS`) of every distinct feature, sorted by document."""
+    """Document number and hash of every distinct feature, sorted by document; at most `MOST_TEXTS` documents."""
     texts = flat(column)
     data, n = texts.data, len(texts.starts)
     found = words(texts)
@@ -94,15 +96,16 @@ def document_features(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         ]
     )
     coarse = mixed((measures + 1000 * np.arange(1, 5)[:, None]).astype(np.uint64))
-    features = np.concatenate([found.hashes, shapes, coarse.ravel()]) % np.uint64(CELLS**2)
-    owners = np.concatenate([owner, owner, np.tile(np.arange(n), 4)])
-    both = np.unique(owners.astype(np.uint64) * np.uint64(CELLS**2) + features).astype(np.int64)
-    return both >> 2 * CELL_BITS, both & (CELLS**2 - 1)
+    features = np.concatenate([found.hashes, shapes, coarse.ravel()]) >> np.uint64(64 - FEATURE_BITS)
+    owners = np.concatenate([owner, owner, np.tile(np.arange(n), 4)]).astype(np.uint64)
+    both = np.unique((owners << np.uint64(FEATURE_BITS)) | features)
+    return (both >> np.uint64(FEATURE_BITS)).astype(np.int64), (both & np.uint64((1 << FEATURE_BITS) - 1)).astype(np.int64)
 
 
-def _cells(features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each feature's cell in the first and in the second table."""
-    return features & (CELLS - 1), features >> CELL_BITS
+def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in pieces(batches, "text", TEXT_BYTES):
+        for k in range(0, len(batch), MOST_TEXTS):
+            yield batch.slice(k, MOST_TEXTS)
 
 
 def without_copies(labelled: DataFrame) -> DataFrame:
@@ -110,62 +113,85 @@ def without_copies(labelled: DataFrame) -> DataFrame:
 
     Copies of one bad document would make each of its words look like a sign of bad text.
     """
-    kinds = (labelled.where(F.col("good") == kind) for kind in (0, 1))
-    return reduce(DataFrame.unionByName, (drop_near_copies(docs, key="id") for docs in kinds))
+    groups = near_copies(labelled.select("id", "text"), key="id").select("id", "component_id")
+    members = stored(groups.join(labelled.select("id", "good"), "id"), "labelled-copies")
+    first = members.groupBy("component_id", "good").agg(F.min("id").alias("id"))
+    return rows_of(labelled, "id", members.join(first.select("id"), "id", "left_anti"), "left_anti")
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Labelled documents of one task per table and cell, good and bad ones."""
-    total = np.zeros((2, 2, CELLS), np.int32)
-    for batch in pieces(batches, "text", TEXT_BYTES):
+    """Labelled documents per feature, good and bad ones, added up within each batch."""
+    for batch in _texts(batches):
         owner, features = document_features(batch.column("text"))
         good = batch.column("good").to_numpy(zero_copy_only=False).astype(np.int64)[owner]
-        for kind in (0, 1):
-            for table, cells in enumerate(_cells(features[good == kind])):
-                np.add.at(total[kind, table], cells, 1)
-    counted = total.reshape(2, -1)
-    place = np.flatnonzero(counted.any(axis=0))
-    for k in range(0, len(place), 100_000):
-        part = place[k : k + 100_000]
-        yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in (part, *counted[:, part])], ["place", "bad", "good"])
-
-
-def feature_weights(labelled: DataFrame) -> np.ndarray:
-    """Log-odds that each cell of both tables adds for a good document. `labelled` has text and good (0 or 1)."""
-    sizes = dict(labelled.groupBy("good").count().toPandas().itertuples(index=False))
-    weights = np.zeros((2, CELLS), np.float32)
-    if not sizes.get(0) or not sizes.get(1):
-        return weights
-    summed = labelled.mapInArrow(_count, "place long, bad long, good long").groupBy("place").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"))
-    labelled_documents = sizes[0] + sizes[1]
-    found = summed.where(F.col("bad") + F.col("good") >= LEAST_HOLDERS).toArrow()
-    bad, good = (found.column(c).to_numpy().astype(np.float64) for c in ("bad", "good"))
-    surprise = sum(n * np.log(np.maximum(n, 1) / ((bad + good) * sizes[k] / labelled_documents)) for k, n in enumerate((bad, good)))
-    log_odds = np.log((good + 0.5) / (sizes[1] + 1)) - np.log((bad + 0.5) / (sizes[0] + 1))
-    clear = (2 * surprise >= LEAST_EVIDENCE) & (np.abs(log_odds) >= LEAST_WEIGHT)
-    weights.reshape(-1)[found.column("place").to_numpy()] = np.where(clear, log_odds, 0)
-    return weights
-
-
-def summed_weights(weights: np.ndarray, column: pa.Array) -> np.ndarray:
-    """Evidence of each text: the weights of its features, each the smaller of its two cells'."""
+        distinct, place = np.unique(features, return_inverse=True)
+        counts = [np.bincount(place[good == kind], minlength=len(distinct)) for kind in (0, 1)]
+        yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in (distinct, *counts)], ["feature", "bad", "good"])
+
+
+def feature_weights(labelled: DataFrame) -> DataFrame:
+    """Every telling feature and the log-odds that it adds for a good document.
+
+    `labelled` has text and good (0 or 1). Without documents of both kinds nothing is telling.
+    """
+    sizes = {r["good"]: r["count"] for r in labelled.groupBy("good").count().collect()}
+    bad_documents, good_documents = (sizes.get(kind, 0) for kind in (0, 1))
+    holders = F.col("bad") + F.col("good")
+
+    def surprise(kind: str, documents: int) -> Column:
+        expected = holders * documents / max(bad_documents + good_documents, 1)
+        return F.when(F.col(kind) > 0, F.col(kind) * F.log(F.col(kind) / expected)).otherwise(0.0)
+
+    log_odds = F.log((F.col("good") + 0.5) / (good_documents + 1)) - F.log((F.col("bad") + 0.5) / (bad_documents + 1))
+    evidence = 2 * (surprise("bad", bad_documents) + surprise("good", good_documents))
+    return (
+        labelled.mapInArrow(_count, "feature long, bad long, good long")
+        .groupBy("feature")
+        .agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"))
+        .where((holders >= LEAST_HOLDERS) & (evidence >= LEAST_EVIDENCE) & (F.abs(log_odds) >= LEAST_WEIGHT))
+        .where(F.lit(min(bad_documents, good_documents) > 0))
+        .select("feature", log_odds.alias("weight"))
+    )
+
+
+def weight_blocks(telling: DataFrame, block_features: int = BLOCK_FEATURES) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The telling features in sorted blocks of about `block_features`, with their weights; at least one block."""
+    blocks = telling.count() // block_features + 1
+    for k in range(blocks):
+        part = telling.where(F.pmod("feature", F.lit(blocks)) == k).toArrow().sort_by("feature")
+        yield part.column("feature").to_numpy(), part.column("weight").to_numpy().astype(np.float32)
+
+
+def summed_weights(weights: tuple[np.ndarray, np.ndarray], column: pa.Array) -> np.ndarray:
+    """Evidence of each text: the sum of its features' weights, as far as they are in this block."""
+    known, weight = weights
+    if not len(known):
+        return np.zeros(len(column))
     owner, features = document_features(column)
-    a, b = (table[cells] for table, cells in zip(weights, _cells(features)))
-    agreed = np.where(a * b > 0, np.where(np.abs(a) < np.abs(b), a, b), 0)
-    return np.bincount(owner, agreed, minlength=len(column))
+    place = np.minimum(np.searchsorted(known, features), len(known) - 1)
+    return np.bincount(owner, np.where(known[place] == features, weight[place], 0), minlength=len(column))
+
+
+def text_evidence(docs: DataFrame, telling: DataFrame, block_features: int = BLOCK_FEATURES) -> DataFrame:
+    """`docs`, which has id, site, section and text, with evidence added.
+
+    Texts are read once for each block of telling features; only between blocks are they stored.
+    """
+    found = docs.withColumn("evidence", F.lit(0.0))
+    for k, weights in enumerate(weight_blocks(telling, block_features)):
+        found = _with_block(stored(found, "weighed-texts") if k else found, weights)
+    return found
 
 
-def text_evidence(docs: DataFrame, weights: np.ndarray) -> DataFrame:
-    """`docs`, which has id, site, section and text, with evidence instead of text."""
+def _with_block(docs: DataFrame, weights: tuple[np.ndarray, np.ndarray]) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(weights)
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights = shared.value
-        for batch in pieces(batches, "text", TEXT_BYTES):
-            evidence = summed_weights(weights, batch.column("text"))
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("id", "site", "section")), pa.array(evidence)], ["id", "site", "section", "evidence"])
+        for batch in _texts(batches):
+            evidence = batch.column("evidence").to_numpy() + summed_weights(shared.value, batch.column("text"))
+            yield batch.set_column(batch.schema.get_field_index("evidence"), "evidence", pa.array(evidence))
 
-    return docs.mapInArrow(weigh, f"id {docs.schema['id'].dataType.simpleString()}, site string, section string, evidence double")
+    return docs.mapInArrow(weigh, docs.schema)
 
 
 def _shrunk(groups: DataFrame, above: Column, name: str) -> DataFrame:
@@ -196,11 +222,12 @@ def classify_quality(
     truth = labels.select(F.col(key).alias("id"), good.cast("int").alias("good")).where("good is not null")
     # Texts are not shuffled to find the labelled ones while the labels fit into memory.
     truth = small_side(stored(truth, "labels"), 2_000_000)
-    weights = feature_weights(without_copies(rows.join(truth, "id").select("id", "text", "good")).select("text", "good"))
-    weighed = stored(text_evidence(rows, weights), "evidence")
+    known = without_copies(rows.join(truth, "id").select("id", "text", "good")).select("text", "good")
+    telling = stored(feature_weights(known), "telling-features")
+    weighed = stored(text_evidence(rows, telling).drop("text"), "evidence")
 
     base = truth.agg(F.avg("good")).first()[0]
-    prior = min(max(float(base), 0.01), 0.99) if weights.any() else 0.5
+    prior = min(max(float(base), 0.01), 0.99) if not telling.isEmpty() else 0.5
     logit = lambda p: F.log(p / (1 - p))
     chance = lambda share, evidence: 1 / (1 + F.exp(-(logit(share) + evidence)))
     probability = chance(F.lit(prior), F.col("evidence"))

@@ -103,6 +103,25 @@ def test_only_copies_with_equal_labels_leave_training(spark, prose):
 def test_rare_telling_words_weigh_with_many_labels(spark, prose):
     """Nine bad texts with an invented insult are evidence among any number of labelled texts."""
     rows = [(prose(i, 8), 1) for i in range(4000)] + [(f"{prose(5000 + i, 8)} {'grotz' if i < 9 else 'flimp'}", 0) for i in range(200)]
-    weights = classifier.feature_weights(spark.createDataFrame(rows, "text string, good int"))
+    (weights,) = classifier.weight_blocks(classifier.feature_weights(spark.createDataFrame(rows, "text string, good int")))
     plain, insult = classifier.summed_weights(weights, pa.array([prose(9000, 8), f"{prose(9000, 8)} grotz"]))
     assert insult < plain - 3
+
+
+def test_evidence_equals_exact_counts(spark, prose):
+    """Words weigh by their exact counts, and the same in one block as in many. The insults are invented."""
+    insults = [f"grotz{i}q" for i in range(20)]
+    rows = [(i, "s", "t", prose(i, 8), 1) for i in range(400)]
+    rows += [(1000 + i, "s", "t", f"{prose(1000 + i, 8)} {insults[i % 20]}", 0) for i in range(400)]
+    docs = spark.createDataFrame(rows, "id long, site string, section string, text string, good int")
+    telling = classifier.feature_weights(docs.select("text", "good")).checkpoint()
+    known, weight = next(classifier.weight_blocks(telling))
+    exact = dict(zip(known.tolist(), weight.tolist()))
+    held = [classifier.document_features(pa.array([text]))[1].tolist() for *_, text, _ in rows]
+    count = lambda feature, kind: sum(feature in h for h, row in zip(held, rows) if row[4] == kind)
+    for feature, found in exact.items():
+        assert math.isclose(found, math.log((count(feature, 1) + 0.5) / 401) - math.log((count(feature, 0) + 0.5) / 401), rel_tol=1e-5)
+    assert len(exact) >= 20
+    whole, parts = ({r.id: r.evidence for r in classifier.text_evidence(docs.drop("good"), telling, n).collect()} for n in (1000, 8))
+    for (i, *_), h in zip(rows, held):
+        assert math.isclose(whole[i], sum(exact.get(f, 0) for f in h), abs_tol=1e-4) and math.isclose(whole[i], parts[i], abs_tol=1e-4)
