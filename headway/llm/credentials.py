@@ -2,12 +2,14 @@
 
 Fixed patterns find assignments, access keys and long hexadecimal strings. A wider
 search finds other random-looking tokens. Each value's hash is counted over the
-whole corpus by distinct owner and distinct repository: a value that many owners
-have is a copied example, one that stays with few owners looks live. Random-looking
-tokens are reported only if they look live, while the fixed patterns always are.
+whole corpus by distinct owner and distinct repository: a value that many owners have,
+or that one owner has put into many repositories, is a copied example; one that stays
+with few of both looks live. Random-looking tokens are reported only if they look live,
+while the fixed patterns always are.
 
 Values leave the tasks as hashes only. Counting is by distinct pairs first, so a
-value that is copied everywhere is combined in each task before it is shuffled.
+value that is copied everywhere is combined in each task before it is shuffled. Values in
+very many repositories are few; they are sent to all tasks, so their spans stay in place.
 
 Defined results: null and empty texts have no spans; positions count code points and
 ends are exclusive; repeated documents of one owner count as one owner; a null owner
@@ -25,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from headway.llm.storage import stored
+from headway.llm.storage import small_side, stored
 
 ASSIGNMENT = re.compile(
     r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII | re.IGNORECASE
@@ -35,8 +37,11 @@ HEXADECIMAL = re.compile(r"[0-9a-f]{32,}")
 RANDOM_TOKEN = re.compile(r"[A-Za-z0-9_-]{20,}")
 # In the order in which spans with the same start are listed.
 KINDS = ("assign", "access", "hex", "random")
-# A value with more distinct owners than this is a copied example.
+# A value with more distinct owners or repositories than this is a copied example.
 LIVE_OWNERS = 2
+LIVE_REPOSITORIES = 20
+# Spans of values in more repositories than this are not shuffled by value.
+FREQUENT_REPOSITORIES = 1000
 
 FOUND = "array<struct<kind:int,start:int,end:int,value:long>>"
 
@@ -85,8 +90,24 @@ def value_owners(found: DataFrame) -> DataFrame:
     return distinct("owner", "owners").join(distinct("repository", "repositories"), "value")
 
 
+def with_live(found: DataFrame, live_owners: int, live_repositories: int, frequent: int = FREQUENT_REPOSITORIES) -> DataFrame:
+    """`found` with `live`: whether few owners and few repositories have the value."""
+    few = (F.col("owners") <= live_owners) & (F.col("repositories") <= live_repositories)
+    judged = stored(value_owners(found).select("value", few.alias("live"), (F.col("repositories") > frequent).alias("frequent")), "values")
+    everywhere = small_side(judged.where("frequent").select("value", F.col("live").alias("live_everywhere")))
+    marked = found.join(everywhere, "value", "left")
+    rest = marked.where("live_everywhere is null").drop("live_everywhere").join(judged.where("not frequent").drop("frequent"), "value")
+    return rest.unionByName(marked.where("live_everywhere is not null").withColumnRenamed("live_everywhere", "live"))
+
+
 def find_credentials(
-    docs: DataFrame, key: str = "doc_id", text: str = "text", owner: str = "source", repository: str = "doc_id", live_owners: int = LIVE_OWNERS
+    docs: DataFrame,
+    key: str = "doc_id",
+    text: str = "text",
+    owner: str = "source",
+    repository: str = "doc_id",
+    live_owners: int = LIVE_OWNERS,
+    live_repositories: int = LIVE_REPOSITORIES,
 ) -> DataFrame:
     """Per document: key, counts per fixed kind, base_sha256, spans, n_live and n_copied.
 
@@ -96,7 +117,7 @@ def find_credentials(
     rows = docs.select(F.col(key).alias("id"), F.col(owner).cast("string").alias("owner"), F.col(repository).cast("string").alias("repository"), F.col(text).alias("text"))
     scanned = stored(rows.mapInArrow(_scan, f"id {rows.schema['id'].dataType.simpleString()}, owner string, repository string, spans {FOUND}, base_sha256 string"), "credentials")
     found = scanned.where(F.size("spans") > 0).select("id", "owner", "repository", F.inline("spans"))
-    judged = found.join(value_owners(found), "value").withColumn("live", F.col("owners") <= live_owners)
+    judged = with_live(found, live_owners, live_repositories)
     kind = F.element_at(F.array(*map(F.lit, KINDS)), F.col("kind") + 1)
     shown = F.struct("start", "kind", F.concat_ws(":", kind, F.col("start"), F.col("end")).alias("span"))
     per_document = judged.where("kind < 3 or live").groupBy("id").agg(
