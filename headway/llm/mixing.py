@@ -7,11 +7,12 @@ repetition rate is its target over its size. Each document is taken
 floor(rate) times, and once more if its hash falls below the source's draw
 threshold, which is the rate's fraction.
 
-A plain threshold at the fraction would miss the target by the luck of which
-documents fall below it, badly so in small sources. The threshold is therefore
-read from the words actually lying below each hash value (in `HASH_STEPS` steps):
-it is the step at which the drawn words come nearest to the wanted ones. Every
-document still has the fraction as its chance over the choice of seed.
+Documents that hold a large part of their source are drawn with just the fraction as
+threshold, so a source's only document is taken as often as its fraction says over the
+choice of seed. With many documents, such a threshold would miss the target by the luck
+of which documents fall below it. The threshold of the others is therefore read from the
+words actually lying below each hash value (in `HASH_STEPS` steps): with the large
+documents drawn, it comes nearest to the wanted words.
 
 Everything is aggregation and one join with a row per source, which is broadcast
 only after a count; documents themselves are never shuffled then. A source that
@@ -31,9 +32,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from headway.llm.storage import small_side, stored
-from headway.llm.words import trimmed, word_count
+from headway.llm.words import word_count
 
 HASH_STEPS = 4096
+# A document with more than this part of its source's words is large.
+LARGE_PART = 0.05
 
 
 def hash_step(key: Column, seed: int) -> Column:
@@ -74,36 +77,47 @@ def source_rates(sized: DataFrame, weights: Sequence[float], max_repeats: int) -
     )
 
 
+def named(rows: DataFrame) -> DataFrame:
+    """Adds the source as a key that a join can match, null included."""
+    return rows.withColumns({"name": F.coalesce("source", F.lit("")), "no_name": F.col("source").isNull()})
+
+
+def is_large() -> Column:
+    return F.col("size") > LARGE_PART * F.col("source_size")
+
+
 def draw_thresholds(sized: DataFrame, rates: DataFrame) -> DataFrame:
-    """`rates` with the hash step below which a source's documents are taken once more."""
-    up_to = Window.partitionBy("name", "no_name").orderBy("threshold")
-    key = [F.coalesce("source", F.lit("")).alias("name"), F.col("source").isNull().alias("no_name")]
-    below = (
-        sized.groupBy("source", "step")
-        .agg(F.sum("size").alias("words"))
-        .select(*key, (F.col("step") + 1).alias("threshold"), "words")
-        .withColumn("drawn", F.sum("words").over(up_to.rowsBetween(Window.unboundedPreceding, 0)))
-    )
-    rates = rates.select("*", *key)
-    nearest = (
-        below.join(rates.select("name", "no_name", "rest"), ["name", "no_name"])
-        .groupBy("name", "no_name")
-        .agg(F.min(F.struct(F.abs(F.col("drawn") - F.col("rest")).alias("miss"), F.col("threshold"))).alias("best"), F.first("rest").alias("rest"))
-        .select("name", "no_name", F.when(F.col("best.miss") < F.col("rest"), F.col("best.threshold")).otherwise(0).alias("threshold"))
+    """`rates` with the hash steps below which large and other documents are taken once more."""
+    source = ["name", "no_name"]
+    up_to = Window.partitionBy(*source).orderBy("step").rowsBetween(Window.unboundedPreceding, 0)
+    fraction = F.when(F.col("source_size") > 0, F.col("rest") / F.col("source_size")).otherwise(0.0)
+    rates = named(rates).withColumn("large_threshold", F.round(fraction * HASH_STEPS).cast("int")).drop("source")
+    drawn_large = F.when(is_large() & (F.col("step") < F.col("large_threshold")), F.col("size")).otherwise(0)
+    steps = (
+        named(sized)
+        .join(small_side(rates), source)
+        .groupBy(*source, "rest", "step")
+        .agg(F.sum(F.when(is_large(), 0).otherwise(F.col("size"))).alias("words"), F.sum(drawn_large).alias("large"))
+        .withColumn("missing", F.col("rest") - F.sum("large").over(Window.partitionBy(*source)))
+        .withColumn("drawn", F.sum("words").over(up_to))
     )
-    return rates.join(nearest, ["name", "no_name"]).select("name", "no_name", "source_size", "target", "whole_copies", "threshold")
+    nearest = F.min(F.struct(F.abs(F.col("drawn") - F.col("missing")).alias("miss"), (F.col("step") + 1).alias("threshold")))
+    picked = steps.groupBy(*source).agg(nearest.alias("best"), F.first("missing").alias("missing"))
+    threshold = F.when(F.col("best.miss") < F.abs("missing"), F.col("best.threshold")).otherwise(0)
+    return rates.join(picked.select(*source, threshold.alias("threshold")), source).drop("rest")
 
 
 def source_thresholds(sized: DataFrame, weights: Sequence[float], max_repeats: int) -> DataFrame:
-    """How often each source is taken whole, and below which hash step once more."""
-    return small_side(stored(draw_thresholds(sized, source_rates(sized, weights, max_repeats)), "rates"))
+    """How often each source is taken whole, and below which hash steps once more."""
+    rates = stored(source_rates(sized, weights, max_repeats), "rates")
+    return small_side(stored(draw_thresholds(sized, rates), "thresholds"))
 
 
 def with_copies(rows: DataFrame, per_source: DataFrame) -> DataFrame:
     """Adds the number of copies to rows with a source, a size and a hash step. Rows without words are never taken."""
-    copies = F.when(F.col("size") > 0, F.col("whole_copies") + (F.col("step") < F.col("threshold")).cast("int")).otherwise(0)
-    named = rows.withColumns({"name": F.coalesce("source", F.lit("")), "no_name": F.col("source").isNull()})
-    return named.join(per_source, ["name", "no_name"]).withColumn("copies", copies)
+    threshold = F.when(is_large(), F.col("large_threshold")).otherwise(F.col("threshold"))
+    copies = F.when(F.col("size") > 0, F.col("whole_copies") + (F.col("step") < threshold).cast("int")).otherwise(0)
+    return named(rows).join(per_source, ["name", "no_name"]).withColumn("copies", copies)
 
 
 def mixing_plan(
@@ -144,6 +158,6 @@ def mix(
     """
     place = [F.col(source).alias("source"), hash_step(F.col(key), seed).alias("step")]
     sized = stored(docs.select(*place, word_count(F.col(text)).alias("size")), "sizes")
-    rows = docs.select(*place, (trimmed(F.col(text)) != "").cast("int").alias("size"), F.struct("*").alias("row"))
+    rows = docs.select(*place, word_count(F.col(text)).alias("size"), F.struct("*").alias("row"))
     taken = with_copies(rows, source_thresholds(sized, weights, max_repeats)).where("copies > 0")
     return taken.select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")

@@ -50,3 +50,13 @@ def test_rows_are_repeated_whole(documents, odd_texts):
     assert mixed.columns == documents([]).columns
     assert sorted(r.doc_id for r in mixed.collect()) == sorted(i for i, n in copies.items() for _ in range(n))
     assert mix(documents([])).collect() == []
+
+
+def test_chance_of_a_single_document(documents):
+    """Documents that are all their source has are taken as often as the rate's fraction says."""
+    plan = mixing_plan(documents([(i, "w " * 9, "en", f"s{i:03}") for i in range(400)]), weights=(1, 3)).collect()
+    # Targets are half of a source's words and one and a half times them.
+    for first, least in ((0, 0), (1, 1)):
+        copies = [r.copies for r in plan if r.doc_id % 2 == first]
+        assert set(copies) == {least, least + 1}
+        assert 70 < sum(c == least for c in copies) < 130
