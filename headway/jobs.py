@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from headway.operators import aggregates, dimensions, positions, quality, service, snapshot
+from headway.operators import aggregates, arrivals, dimensions, positions, quality, service, snapshot
 from headway.plans import fleet, ingest
 from headway.session import work_path
 from headway.sources import feed
@@ -364,6 +364,22 @@ def trip_completion(spark: SparkSession, tables_dir: str) -> DataFrame:
     return service.trip_completion(t.positions, t.raw("stop_times"))
 
 
+def arrival_board(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every stop, the vehicles on their way to it and when each will get there."""
+    t = Tables(spark, tables_dir)
+    return arrivals.arrival_board(t.positions, t.raw("stop_times"))
+
+
+def daily_service_report(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
+    """Publishes trips run, completion, punctuality and bunching per route and day; returns all published reports."""
+    from headway.plans.service_report import ReportStore, daily_service
+
+    t = Tables(spark, tables_dir)
+    store = ReportStore(spark, store_root or work_path(spark, "service-reports"))
+    store.publish(daily_service(t.positions, t.raw("trips"), t.raw("stop_times")))
+    return store.read()
+
+
 # ---------------------------------------------------------------- realtime feed
 
 

@@ -53,3 +53,22 @@ FROM (SELECT DISTINCT trip_id, service_date, scheduled_stops FROM reports) r
 LEFT JOIN seen s ON s.trip_id = r.trip_id AND s.service_date = r.service_date
 GROUP BY r.trip_id, r.service_date
 """
+
+ARRIVAL_BOARD = """
+WITH newest AS (
+    SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY vehicle_id ORDER BY timestamp DESC, id DESC) AS n FROM vehicle_positions)
+    WHERE n = 1 AND timestamp >= (SELECT max(timestamp) FROM vehicle_positions) - INTERVAL 300 SECOND
+), calls AS (
+    SELECT DISTINCT trip_id, stop_id, TRY_CAST(trim(stop_sequence) AS INT) AS stop_sequence,
+           split_part(trim(arrival_time), ':', 1)::INT * 3600 + split_part(trim(arrival_time), ':', 2)::INT * 60
+               + split_part(trim(arrival_time), ':', 3)::INT AS due
+    FROM gtfs_stop_times
+    WHERE stop_id IS NOT NULL AND regexp_full_match(trim(arrival_time), '[0-9]{1,2}:[0-5][0-9]:[0-5][0-9]')
+      AND regexp_full_match(trim(stop_sequence), '[0-9]+')
+), next_calls AS (
+    SELECT vehicle_id, min((c.stop_sequence, c.due)) AS next
+    FROM newest p JOIN calls c ON c.trip_id = 'SF:' || p.trip_id AND c.stop_id = p.stop_id::VARCHAR GROUP BY vehicle_id
+)
+SELECT c.stop_id, p.timestamp + to_seconds(c.due - next[2]) AS arrives_at, vehicle_id, p.route_id, p.trip_id, c.stop_sequence
+FROM newest p JOIN next_calls USING (vehicle_id) JOIN calls c ON c.trip_id = 'SF:' || p.trip_id AND c.stop_sequence >= next[1]
+"""

@@ -12,7 +12,7 @@ Files written under older table layouts may lack the later columns, store
 `id` as a double or keep timestamps at nanosecond precision, which Spark's
 Parquet reader does not map to `timestamp_ntz`. Files that the manifest does not
 know are therefore grouped by their footer schema: files already in the declared types
-are read by Spark's vectorized reader, the rest are read per file with Arrow in
+are read by Spark's vectorized reader, the rest are read per row group with Arrow in
 `mapInArrow` and cast to the declared types. Footers are read in a
 distributed job, one small read per file, never the data.
 """
@@ -24,6 +24,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from headway.schemas import POSITION_COLUMNS, POSITIONS
 from headway.sources.files import exists
@@ -50,7 +51,7 @@ ARROW_POSITIONS = pa.schema(
     ]
 )
 
-# Rows of older-layout files that one task reads, file by file.
+# Rows of older-layout files that one task reads, row group by row group.
 LEGACY_TASK_ROWS = 500_000
 
 FOOTER_DDL = "path string, length bigint, rows bigint, columns array<string>, native boolean, error string"
@@ -162,23 +163,41 @@ def described_files(spark: SparkSession, root: str, listing: DataFrame) -> tuple
     return known.unionAll(file_footers(unknown)), False
 
 
-def _read_legacy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _row_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rb in batches:
+        found = [(path, group) for path in rb.column("path").to_pylist() for group in range(_open(path).metadata.num_row_groups)]
+        paths, groups = pa.array([path for path, _ in found], pa.string()), pa.array([group for _, group in found], pa.int32())
+        yield pa.RecordBatch.from_arrays([paths, groups], ["path", "row_group"])
+
+
+def _declared(column: pa.Array, kind: pa.DataType) -> pa.Array:
+    """A column of an older file in its declared type. Whole numbers may be stored as doubles, with NaN for NULL."""
     import pyarrow.compute as pc
 
+    if pa.types.is_timestamp(column.type) and column.type.tz is not None:
+        column = pc.cast(column, pa.timestamp(column.type.unit))
+    if pa.types.is_floating(column.type) and pa.types.is_integer(kind):
+        column = pc.if_else(pc.is_nan(column), pa.scalar(None, column.type), column)
+    return pc.cast(column, kind, safe=False)
+
+
+def _read_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    schema = ARROW_POSITIONS.append(pa.field("path", pa.string()))
     for rb in batches:
-        for path in rb.column("path").to_pylist():
-            f = _open(path)
-            for batch in f.iter_batches(batch_size=65536):
-                cols = []
-                for field in ARROW_POSITIONS:
-                    if field.name in batch.schema.names:
-                        arr = batch.column(field.name)
-                        if pa.types.is_timestamp(arr.type) and arr.type.tz is not None:
-                            arr = pc.cast(arr, pa.timestamp(arr.type.unit))
-                        cols.append(pc.cast(arr, field.type, safe=False))
-                    else:
-                        cols.append(pa.nulls(len(batch), field.type))
-                yield pa.RecordBatch.from_arrays(cols, schema=ARROW_POSITIONS)
+        for path, group in zip(rb.column("path").to_pylist(), rb.column("row_group").to_pylist()):
+            for batch in _open(path).iter_batches(batch_size=65536, row_groups=[group]):
+                known = batch.schema.names
+                cols = [_declared(batch.column(f.name), f.type) if f.name in known else pa.nulls(len(batch), f.type) for f in ARROW_POSITIONS]
+                yield pa.RecordBatch.from_arrays([*cols, pa.array([path] * len(batch), pa.string())], schema=schema)
+
+
+def read_older_files(files: DataFrame, tasks: int) -> DataFrame:
+    """Rows of files in any older layout, in the declared types, with the `path` of their file.
+
+    Row groups are dealt to tasks one by one, so a large file is read by many.
+    """
+    groups = files.select("path").mapInArrow(_row_groups, "path string, row_group int").repartition(tasks)
+    return groups.mapInArrow(_read_groups, T.StructType([*POSITIONS.fields, T.StructField("path", T.StringType())]))
 
 
 def read_position_files(spark: SparkSession, footers: DataFrame, skip_unreadable: bool = False) -> DataFrame:
@@ -201,10 +220,8 @@ def read_position_files(spark: SparkSession, footers: DataFrame, skip_unreadable
     if native:
         frames.append(spark.read.schema(POSITIONS).parquet(*native).select(*POSITION_COLUMNS))
     if legacy:
-        paths = spark.createDataFrame([(p,) for p in legacy], "path string").repartition(
-            min(len(legacy), legacy_rows // LEGACY_TASK_ROWS + 1)
-        )
-        frames.append(paths.mapInArrow(_read_legacy, POSITIONS))
+        paths = spark.createDataFrame([(p,) for p in legacy], "path string")
+        frames.append(read_older_files(paths, legacy_rows // LEGACY_TASK_ROWS + 1).drop("path"))
     if not frames:
         return spark.createDataFrame([], POSITIONS)
     return union_positions(frames)

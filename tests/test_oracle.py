@@ -41,6 +41,7 @@ CASES = {
     "schedule_orphan_keys": (jobs.schedule_orphan_keys, quality_sql.SCHEDULE_ORPHAN_KEYS, False),
     "bunched_vehicles": (jobs.bunched_vehicles, service_sql.BUNCHED_VEHICLES, False),
     "trip_completion": (jobs.trip_completion, service_sql.TRIP_COMPLETION, False),
+    "arrival_board": (jobs.arrival_board, service_sql.ARRIVAL_BOARD, False),
     "schedule_duplicate_keys": (jobs.schedule_duplicate_keys, quality_sql.SCHEDULE_DUPLICATE_KEYS, False),
 }
 
