@@ -1,9 +1,9 @@
 """Chat training examples: every assistant reply with all that came before it.
 
-`format_chats` writes each conversation as one string in a chat template. All examples of
-a conversation are prefixes of that string, so it is stored once: an example is the place
-where its reply starts and ends. Only the reply is trainable; the text before it is context.
-`training_examples` writes the examples out in full, `read_chats` gets turns and replies back.
+`format_chats` writes one example per reply: the conversation up to and with that reply in
+a chat template, and the place of the reply in it, which is all that is trained on. Earlier
+replies are there again as context, so a conversation takes space by its length times its
+number of replies. `read_chats` gets turns and replies back from the examples.
 
 In the template a turn is `<|im_start|>role`, a line break, the text and `<|im_end|>`. The
 same strings inside a role or text are escaped by a backslash, as are backslashes, so no
@@ -36,12 +36,13 @@ def format_chats(
     text: str = "text",
     trained_role: str = "assistant",
 ) -> DataFrame:
-    """One row per conversation: its `formatted` text and its `examples`.
+    """One row per reply of `trained_role`: the `formatted` turns up to and with it, and its `loss` mask.
 
-    An example is the `start` and `end` of one reply of `trained_role` in the formatted
-    text, in characters from 0; everything before `start` is its context. Turns are in
-    order of turn number, missing numbers first, equal ones by role and text; a turn given
-    twice is there twice. Missing roles and texts are empty, a missing conversation id is
+    The mask is the `start` and `end` of the reply in the formatted text, in characters from 0;
+    everything else is context. `example` numbers a conversation's rows from 0 and `examples`
+    counts them. Turns after the last reply are in a last row with all turns and no mask. Turns
+    are in order of turn number, missing numbers first, equal ones by role and text; a turn
+    given twice is there twice. Missing roles and texts are empty, a missing conversation id is
     an id of its own. Other columns are ignored.
     """
     name = F.replace(escaped(F.col(role)), F.lit("\n"), F.lit(BREAK))
@@ -56,11 +57,21 @@ def format_chats(
     until = F.sum(F.length("whole")).over(so_far)
     reply_end = F.col("until") - len(END) - 1
     reply = F.when(F.col("trained"), F.struct((reply_end - F.length("body")).alias("start"), reply_end.alias("end")))
-    return (
+    chats = (
         turns.withColumn("until", until)
         .groupBy("conv")
-        .agg(F.sort_array(F.collect_list(F.struct("until", "whole"))).alias("parts"), F.sort_array(F.collect_list(reply)).alias("examples"))
-        .select(F.col("conv").alias(conv), F.array_join("parts.whole", "").alias("formatted"), "examples")
+        .agg(F.sort_array(F.collect_list(F.struct("until", "whole"))).alias("parts"), F.sort_array(F.collect_list(reply)).alias("replies"))
+        .select("conv", F.array_join("parts.whole", "").alias("chat"), "replies")
+    )
+    turn_end = F.col("loss.end") + len(END) + 1
+    answered = F.coalesce(F.get("replies", F.size("replies") - 1)["end"] + len(END) + 1 == F.length("chat"), F.lit(False))
+    masks = F.when(answered, F.col("replies")).otherwise(F.concat("replies", F.array(F.lit(None))))
+    return chats.select("conv", "chat", masks.alias("masks")).select("conv", "chat", F.size("masks").alias("examples"), F.posexplode("masks").alias("example", "loss")).select(
+        F.col("conv").alias(conv),
+        "example",
+        "examples",
+        F.substring("chat", F.lit(1), F.coalesce(turn_end, F.length("chat")).cast("int")).alias("formatted"),
+        "loss",
     )
 
 
@@ -70,17 +81,20 @@ def slice_of(text: Column, span: Column) -> Column:
 
 def training_examples(chats: DataFrame, conv: str = "conv_id") -> DataFrame:
     """One row per reply: its number, the `context` before it and the `reply` to learn, ending in the end mark."""
-    formatted, span = F.col("formatted"), F.col("span")
-    return chats.select(conv, "formatted", F.posexplode("examples").alias("example", "span")).select(
+    formatted, loss = F.col("formatted"), F.col("loss")
+    return chats.where("loss is not null").select(
         conv,
         "example",
-        F.substring(formatted, F.lit(1), span["start"].cast("int")).alias("context"),
-        F.concat(slice_of(formatted, span), F.lit(END)).alias("reply"),
+        F.substring(formatted, F.lit(1), loss["start"].cast("int")).alias("context"),
+        F.concat(slice_of(formatted, loss), F.lit(END)).alias("reply"),
     )
 
 
 def read_chats(chats: DataFrame, conv: str = "conv_id") -> DataFrame:
-    """One row per conversation of `format_chats`: its `turns` (role, text) and `replies` as they were given."""
+    """One row per conversation of `format_chats`: its `turns` (role, text) and `replies` as they were given.
+
+    Each reply is read from the example that trains it, the turns from the last example, which has all of them.
+    """
 
     def parsed(part: Column) -> Column:
         head = F.substring_index(part, "\n", 1)
@@ -89,9 +103,16 @@ def read_chats(chats: DataFrame, conv: str = "conv_id") -> DataFrame:
         return F.struct(unescaped(name).alias("role"), unescaped(body).alias("text"))
 
     parts = F.split("formatted", r"<\|im_end\|>\n")
-    return chats.select(
-        conv,
-        F.transform(F.slice(parts, F.lit(1), F.size(parts) - 1), parsed).alias("turns"),
-        F.transform("examples", lambda span: unescaped(slice_of(F.col("formatted"), span))).alias("replies"),
-        F.length("formatted").cast("long").alias("formatted_chars"),
+    is_last = F.col("example") == F.col("examples") - 1
+    turns = F.transform(F.slice(parts, F.lit(1), F.size(parts) - 1), parsed)
+    reply = F.struct("example", unescaped(slice_of(F.col("formatted"), F.col("loss"))).alias("text"))
+    return (
+        chats.select(
+            conv,
+            F.when(F.col("loss").isNotNull(), reply).alias("reply"),
+            F.when(is_last, F.struct(turns.alias("turns"), F.length("formatted").cast("long").alias("chars"))).alias("whole"),
+        )
+        .groupBy(conv)
+        .agg(F.sort_array(F.collect_list("reply")).alias("replies"), F.first("whole", ignorenulls=True).alias("whole"))
+        .select(conv, "whole.turns", F.col("replies.text").alias("replies"), F.col("whole.chars").alias("formatted_chars"))
     )

@@ -102,3 +102,15 @@ def test_chats_round_trip(chats, odd_texts):
     assert [(e.context, e.reply) for e in examples][:2] == [(head, "a<|im_end|>"), (f"{head}a<|im_end|>\n{head}", "b<|im_end|>")]
     assert len(examples) == 3
     assert read_chats(format_chats(chats([]))).collect() == []
+
+
+def test_every_reply_is_an_example_with_its_context(chats):
+    rows = [(1, 0, "user", "Hi"), (1, 1, "assistant", "Hello"), (1, 2, "user", "Sum?"), (1, 3, "assistant", "4"), (1, 4, "user", "Thanks"), (2, 0, "user", "Anyone?")]
+    turns = [f"<|im_start|>{role}\n{text}<|im_end|>\n" for _, _, role, text in rows]
+    table = format_chats(chats(rows))
+    got = table.orderBy("conv_id", "example").collect()
+    assert [(r.conv_id, r.formatted) for r in got] == [(1, "".join(turns[:n])) for n in (2, 4, 5)] + [(2, turns[5])]
+    assert [r.loss and r.formatted[r.loss.start : r.loss.end] for r in got] == ["Hello", "4", None, None]
+    assert [(r.example, r.examples) for r in got] == [(0, 3), (1, 3), (2, 3), (0, 1)]
+    assert training_examples(table).count() == 2
+    assert {r.conv_id: (len(r.turns), r.replies) for r in read_chats(table).collect()} == {1: (5, ["Hello", "4"]), 2: (1, [])}
