@@ -74,9 +74,8 @@ def export_weeks(positions: DataFrame, weeks: list[dt.date], archive_root: str)
         if not count:
             return None
         archived = archived_week(spark, archive_root, week).select("id", "timestamp")
-        new_rows = rows.dropDuplicates(["id", "timestamp"]).join(archived, ["id", "timestamp"], "left_anti")
         (
-            new_rows.select(*POSITION_COLUMNS)
+            rows_to_archive(rows, archived).select(*POSITION_COLUMNS)
             .repartitionByRange("timestamp")
             .sortWithinPartitions("timestamp", "route_id")
             .write.mode("append")
@@ -91,6 +90,16 @@ def export_weeks(positions: DataFrame, weeks: list[dt.date], archive_root: str)
     return spark.createDataFrame(exported, WEEK_RESULT)
 
 
+def rows_to_archive(rows: DataFrame, archived: DataFrame) -> DataFrame:
+    """One row per (id, timestamp) that is not archived yet.
+
+    Rows are dealt by key before repeats are dropped. Dropping them first would sort each
+    task's whole input, and few rows repeat a key.
+    """
+    key = ["id", "timestamp"]
+    return rows.repartition(*key).dropDuplicates(key).join(archived, key, "left_anti")
+
+
 def side_by_side(job: Callable[[dt.date], T], weeks: Iterable[dt.date]) -> list[T]:
     """Runs one Spark job per week, a few at a time, so that small weeks do not wait for each other."""
     with ThreadPoolExecutor(WEEKS_AT_ONCE) as pool:

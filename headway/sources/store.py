@@ -98,8 +98,9 @@ class PositionStore:
         optional. `rejects`, if given, is written beside the attempt and becomes
         visible with it. A key that is already committed stores nothing and
         returns 0.
-        Each task writes its own files per week (no shuffle), sorted by time and
-        route so Parquet statistics skip row groups for time and route filters.
+        Tasks write ranges of equal size, so none sorts more than its share however the
+        input is split. Files are sorted by time and route, so Parquet statistics skip
+        row groups for time and route filters.
         """
         key = _safe_key(batch_key)
         if self.is_committed(key):
@@ -112,8 +113,10 @@ class PositionStore:
         out = rows.select(*cols, F.col("week_start").cast("date"), F.lit(f"{key}.{attempt}").alias("batch"))
         if rejects is not None:
             rejects.write.mode("errorifexists").parquet(f"{self.root}/_rejects/batch={key}.{attempt}")
+        order = ["week_start", "timestamp", "route_id"]
         (
-            out.sortWithinPartitions("week_start", "timestamp", "route_id")
+            out.repartitionByRange(*order)
+            .sortWithinPartitions(*order)
             .write.mode("append")
             .partitionBy("week_start", "batch")
             .parquet(self.data)

@@ -8,17 +8,18 @@ import zipfile
 
 import pytest
 from helpers import positions, ts
+from pyspark.sql import functions as F
 
 from headway.__main__ import converted
 from headway.functions.columns import epoch_to_local, week_start
 from headway.operators.positions import stop_integer
-from headway.plans.archive import export_weeks
+from headway.plans.archive import export_weeks, rows_to_archive
 from headway.plans.audit import audit_archive
 from headway.plans.schedule import refresh_from_archive
 from headway.sources.archive import read_archive
 from headway.sources.schedule_files import read_schedule, unpack_schedules
 from headway.sources.schedule_store import ScheduleStore
-from headway.sources.store import PositionStore
+from headway.sources.store import PositionStore, append_positions
 
 MONDAY = dt.date(2026, 12, 14)
 
@@ -115,3 +116,19 @@ def test_command_line_values_take_the_declared_types():
 
     assert converted(jobs.match_routes, {"keys": "14"}) == {"keys": ["14"]}
     assert converted(jobs.expired_weeks, {"weeks": "3", "as_of": "2027-01-04"}) == {"weeks": 3, "as_of": "2027-01-04"}
+
+
+def test_tasks_store_equal_shares_of_a_batch(spark, scratch, many_shares):
+    start = dt.datetime(2026, 11, 9)
+    rows = positions(spark, [{"vehicle_id": "v", "timestamp": start + dt.timedelta(minutes=i)} for i in range(600)]).coalesce(1)
+    assert append_positions(rows, scratch, "one") == 600
+    files = PositionStore(spark, scratch).read().groupBy(F.input_file_name()).count().collect()
+    assert len(files) > 1 and max(r["count"] for r in files) < 300
+
+
+def test_export_deals_rows_before_it_drops_repeats(spark):
+    rows = positions(spark, [{"id": 1, "vehicle_id": "v", "timestamp": dt.datetime(2026, 11, 9)}] * 2)
+    new = rows_to_archive(rows, rows.where("id = 2").select("id", "timestamp"))
+    executed = new._jdf.queryExecution().executedPlan().toString()
+    assert executed.rindex("Aggregate") < executed.index("Exchange hashpartitioning")
+    assert new.count() == 1
