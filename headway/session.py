@@ -15,6 +15,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# The most position rows that one task should sort, about 130 MB in memory.
+SHARE_ROWS = 500_000
+
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -59,6 +62,16 @@ def build_session(
     return builder.getOrCreate()
 
 
+def shares(spark: SparkSession, rows: int) -> list[int]:
+    """First argument of `repartition` or `repartitionByRange` for so many position rows, if it needs one.
+
+    Without a number, Spark uses `spark.sql.shuffle.partitions` and merges small partitions, but it
+    never makes more of them. A number is given only where tasks would get over SHARE_ROWS otherwise.
+    """
+    needed = rows // SHARE_ROWS + 1
+    return [needed] if needed > int(spark.conf.get("spark.sql.shuffle.partitions")) else []
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and work tables."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
