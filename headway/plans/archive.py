@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headway.schemas import POSITION_COLUMNS
+from headway.session import shares
 from headway.sources.archive import describe_export, read_files_at
 from headway.sources.commit_log import ConflictError
 from headway.sources.files import exists
@@ -74,9 +75,10 @@ def export_weeks(positions: DataFrame, weeks: list[dt.date], archive_root: str)
         if not count:
             return None
         archived = archived_week(spark, archive_root, week).select("id", "timestamp")
+        number = shares(spark, count)
         (
-            rows_to_archive(rows, archived).select(*POSITION_COLUMNS)
-            .repartitionByRange("timestamp")
+            rows_to_archive(rows, archived, *number).select(*POSITION_COLUMNS)
+            .repartitionByRange(*number, "timestamp")
             .sortWithinPartitions("timestamp", "route_id")
             .write.mode("append")
             .option("compression", "snappy")
@@ -90,14 +92,14 @@ def export_weeks(positions: DataFrame, weeks: list[dt.date], archive_root: str)
     return spark.createDataFrame(exported, WEEK_RESULT)
 
 
-def rows_to_archive(rows: DataFrame, archived: DataFrame) -> DataFrame:
+def rows_to_archive(rows: DataFrame, archived: DataFrame, *number: int) -> DataFrame:
     """One row per (id, timestamp) that is not archived yet.
 
     Rows are dealt by key before repeats are dropped. Dropping them first would sort each
-    task's whole input, and few rows repeat a key.
+    task's whole input, and few rows repeat a key. `number` is that of the partitions, if given.
     """
     key = ["id", "timestamp"]
-    return rows.repartition(*key).dropDuplicates(key).join(archived, key, "left_anti")
+    return rows.repartition(*number, *key).dropDuplicates(key).join(archived, key, "left_anti")
 
 
 def side_by_side(job: Callable[[dt.date], T], weeks: Iterable[dt.date]) -> list[T]:
@@ -112,11 +114,12 @@ def week_rows(positions: DataFrame, week: dt.date) -> DataFrame:
     return positions.where((F.col("timestamp") >= start) & (F.col("timestamp") < end)).select(*POSITION_COLUMNS)
 
 
-def verify_week(archived: DataFrame, hot_rows: DataFrame) -> tuple[int, int, int]:
-    """Archived rows of a week, hot keys found among them, and hot keys."""
-    a = archived.select("id", "timestamp", F.lit(True).alias("_a"))
-    h = hot_rows.select("id", "timestamp").distinct().withColumn("_h", F.lit(True))
-    found = a.join(h, ["id", "timestamp"], "full_outer").agg(F.count("_a"), F.count_if(F.col("_a") & F.col("_h")), F.count("_h"))
+def verify_week(archived: DataFrame, hot_rows: DataFrame, *number: int) -> tuple[int, int, int]:
+    """Archived rows of a week, hot keys found among them, and hot keys. `number` is that of the partitions, if given."""
+    key = ["id", "timestamp"]
+    a = archived.select(*key, F.lit(True).alias("_a")).repartition(*number, *key)
+    h = hot_rows.select(*key).repartition(*number, *key).distinct().withColumn("_h", F.lit(True))
+    found = a.join(h, key, "full_outer").agg(F.count("_a"), F.count_if(F.col("_a") & F.col("_h")), F.count("_h"))
     return tuple(found.first())
 
 
@@ -148,7 +151,8 @@ def _move_expired(spark: SparkSession, store_root: str, archive_root: str, as_of
     week_starts = sorted({f.week_start for f in folders})
     hot = store.positions(folders)
     exported = {r.week_start: r for r in export_weeks(hot, week_starts, archive_root).collect()}
-    checks = side_by_side(lambda w: verify_week(archived_week(spark, archive_root, w), week_rows(hot, w)), exported)
+    number = lambda week: shares(spark, exported[week].rows)
+    checks = side_by_side(lambda w: verify_week(archived_week(spark, archive_root, w), week_rows(hot, w), *number(w)), exported)
     result = []
     for (week, moved), (archived, covered, expected) in zip(exported.items(), checks):
         if covered != expected:

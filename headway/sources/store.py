@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from headway.schemas import POSITION_COLUMNS, POSITIONS
+from headway.session import shares
 from headway.sources.commit_log import CommitLog, ConflictError
 from headway.sources.files import exists
 
@@ -98,8 +99,8 @@ class PositionStore:
         optional. `rejects`, if given, is written beside the attempt and becomes
         visible with it. A key that is already committed stores nothing and
         returns 0.
-        Tasks write ranges of equal size, so none sorts more than its share however the
-        input is split. Files are sorted by time and route, so Parquet statistics skip
+        Tasks write ranges of equal size, more of them for a larger batch, so none sorts more
+        than its share however the input is split. `rows` is counted for that. Files are sorted by time and route, so Parquet statistics skip
         row groups for time and route filters.
         """
         key = _safe_key(batch_key)
@@ -115,7 +116,7 @@ class PositionStore:
             rejects.write.mode("errorifexists").parquet(f"{self.root}/_rejects/batch={key}.{attempt}")
         order = ["week_start", "timestamp", "route_id"]
         (
-            out.repartitionByRange(*order)
+            out.repartitionByRange(*shares(self.spark, rows.count()), *order)
             .sortWithinPartitions(*order)
             .write.mode("append")
             .partitionBy("week_start", "batch")
@@ -152,9 +153,10 @@ class PositionStore:
                 continue
             key, attempt = f"merged-{uuid.uuid4().hex[:12]}", "a" + uuid.uuid4().hex[:11]
             folder = f"{self.data}/week_start={week.isoformat()}/batch={key}.{attempt}"
-            rows = self.read(old).select(*STORE_ROW.names)
-            rows.repartitionByRange("timestamp").sortWithinPartitions("timestamp", "route_id").write.parquet(folder)
-            copied, expected = self.spark.read.schema(STORE_ROW).parquet(folder).count(), sum(r.rows for r in old)
+            rows, expected = self.read(old).select(*STORE_ROW.names), sum(r.rows for r in old)
+            dealt = rows.repartitionByRange(*shares(self.spark, expected), "timestamp")
+            dealt.sortWithinPartitions("timestamp", "route_id").write.parquet(folder)
+            copied = self.spark.read.schema(STORE_ROW).parquet(folder).count()
             if copied != expected:
                 raise RuntimeError(f"merging week {week} copied {copied} of {expected} rows; the week is unchanged")
             try:

@@ -60,3 +60,9 @@ def many_shares(spark):
     spark.conf.set(name, "false")
     yield
     spark.conf.set(name, before)
+
+
+@pytest.fixture()
+def small_shares(monkeypatch):
+    """Lets a task sort 20 rows at most, so that few rows need more shares than the session's shuffle partitions."""
+    monkeypatch.setattr("headway.session.SHARE_ROWS", 20)

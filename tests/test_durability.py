@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from headway.__main__ import converted
 from headway.functions.columns import epoch_to_local, week_start
 from headway.operators.positions import stop_integer
-from headway.plans.archive import export_weeks, rows_to_archive
+from headway.plans.archive import archive_expired, archived_week, export_weeks, full_history, rows_to_archive
 from headway.plans.audit import audit_archive
 from headway.plans.schedule import refresh_from_archive
 from headway.sources.archive import read_archive
@@ -132,3 +132,18 @@ def test_export_deals_rows_before_it_drops_repeats(spark):
     executed = new._jdf.queryExecution().executedPlan().toString()
     assert executed.rindex("Aggregate") < executed.index("Exchange hashpartitioning")
     assert new.count() == 1
+
+
+def test_larger_weeks_are_stored_merged_and_archived_in_more_shares(spark, scratch, small_shares):
+    start = dt.datetime(2026, 11, 9)
+    rows = positions(spark, [{"vehicle_id": "v", "timestamp": start + dt.timedelta(minutes=i)} for i in range(600)]).coalesce(1)
+    files = lambda stored: stored.select(F.input_file_name()).distinct().count()
+    hot, archive = f"{scratch}/hot", f"{scratch}/archive"
+    append_positions(rows, hot, "one")
+    assert files(PositionStore(spark, hot).read()) > 20
+    append_positions(rows.limit(1), hot, "two")
+    assert PositionStore(spark, hot).compact() == 1
+    assert files(PositionStore(spark, hot).read()) > 20
+    assert archive_expired(spark, hot, archive, dt.date(2027, 1, 4)).first().rows_archived == 600
+    assert files(archived_week(spark, archive, start.date())) > 20
+    assert sorted(full_history(spark, hot, archive).collect()) == sorted(rows.collect())
