@@ -75,7 +75,7 @@ def export_weeks(positions: DataFrame, weeks: list[dt.date], archive_root: str)
         if not count:
             return None
         archived = archived_week(spark, archive_root, week).select("id", "timestamp")
-        number = shares(spark, count)
+        number = shares(count)
         (
             rows_to_archive(rows, archived, *number).select(*POSITION_COLUMNS)
             .repartitionByRange(*number, "timestamp")
@@ -151,7 +151,7 @@ def _move_expired(spark: SparkSession, store_root: str, archive_root: str, as_of
     week_starts = sorted({f.week_start for f in folders})
     hot = store.positions(folders)
     exported = {r.week_start: r for r in export_weeks(hot, week_starts, archive_root).collect()}
-    number = lambda week: shares(spark, exported[week].rows)
+    number = lambda week: shares(exported[week].rows)
     checks = side_by_side(lambda w: verify_week(archived_week(spark, archive_root, w), week_rows(hot, w), *number(w)), exported)
     result = []
     for (week, moved), (archived, covered, expected) in zip(exported.items(), checks):

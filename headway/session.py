@@ -62,14 +62,14 @@ def build_session(
     return builder.getOrCreate()
 
 
-def shares(spark: SparkSession, rows: int) -> list[int]:
+def shares(rows: int) -> list[int]:
     """First argument of `repartition` or `repartitionByRange` for so many position rows, if it needs one.
 
-    Without a number, Spark uses `spark.sql.shuffle.partitions` and merges small partitions, but it
-    never makes more of them. A number is given only where tasks would get over SHARE_ROWS otherwise.
+    Without a number, Spark makes `spark.sql.shuffle.partitions` of them at most and merges small ones up to
+    its advisory size, so what a task gets depends on the session and grows with the table. Only rows
+    that one task may sort alone are left to Spark.
     """
-    needed = rows // SHARE_ROWS + 1
-    return [needed] if needed > int(spark.conf.get("spark.sql.shuffle.partitions")) else []
+    return [rows // SHARE_ROWS + 1] if rows > SHARE_ROWS else []
 
 
 def checkpoint_root(spark: SparkSession) -> str:

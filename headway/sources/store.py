@@ -116,7 +116,7 @@ class PositionStore:
             rejects.write.mode("errorifexists").parquet(f"{self.root}/_rejects/batch={key}.{attempt}")
         order = ["week_start", "timestamp", "route_id"]
         (
-            out.repartitionByRange(*shares(self.spark, rows.count()), *order)
+            out.repartitionByRange(*shares(rows.count()), *order)
             .sortWithinPartitions(*order)
             .write.mode("append")
             .partitionBy("week_start", "batch")
@@ -154,7 +154,7 @@ class PositionStore:
             key, attempt = f"merged-{uuid.uuid4().hex[:12]}", "a" + uuid.uuid4().hex[:11]
             folder = f"{self.data}/week_start={week.isoformat()}/batch={key}.{attempt}"
             rows, expected = self.read(old).select(*STORE_ROW.names), sum(r.rows for r in old)
-            dealt = rows.repartitionByRange(*shares(self.spark, expected), "timestamp")
+            dealt = rows.repartitionByRange(*shares(expected), "timestamp")
             dealt.sortWithinPartitions("timestamp", "route_id").write.parquet(folder)
             copied = self.spark.read.schema(STORE_ROW).parquet(folder).count()
             if copied != expected:

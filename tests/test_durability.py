@@ -147,3 +147,11 @@ def test_larger_weeks_are_stored_merged_and_archived_in_more_shares(spark, scrat
     assert archive_expired(spark, hot, archive, dt.date(2027, 1, 4)).first().rows_archived == 600
     assert files(archived_week(spark, archive, start.date())) > 20
     assert sorted(full_history(spark, hot, archive).collect()) == sorted(rows.collect())
+
+
+def test_shares_of_a_batch_are_not_merged_into_one_task(spark, scratch, few_shares):
+    start = dt.datetime(2026, 11, 9)
+    rows = positions(spark, [{"vehicle_id": "v", "timestamp": start + dt.timedelta(minutes=i)} for i in range(600)]).coalesce(1)
+    append_positions(rows, scratch, "one")
+    files = PositionStore(spark, scratch).read().groupBy(F.input_file_name()).count().collect()
+    assert len(files) > 5 and sum(r["count"] for r in files) == 600
