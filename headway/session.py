@@ -15,8 +15,13 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# The most position rows that one task should sort, about 130 MB in memory.
+# The most position rows that one task should sort, about 130 MB in memory, unless a table is very large.
 SHARE_ROWS = 500_000
+# Spark deals rows straight to so many shares (`spark.shuffle.sort.bypassMergeThreshold`). For more, each task
+# first holds all the rows of its scan split in memory, about 740 MB for 100 MB of Parquet.
+DIRECT_SHARES = 200
+# The most rows of a share in any table. Sorting them takes less than holding a scan split does.
+LARGE_SHARE_ROWS = 2_000_000
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -67,9 +72,12 @@ def shares(rows: int) -> list[int]:
 
     Without a number, Spark makes `spark.sql.shuffle.partitions` of them at most and merges small ones up to
     its advisory size, so what a task gets depends on the session and grows with the table. Only rows
-    that one task may sort alone are left to Spark.
+    that one task may sort alone are left to Spark. Larger tables get larger shares before they get more than
+    `DIRECT_SHARES`, up to `LARGE_SHARE_ROWS` each.
     """
-    return [rows // SHARE_ROWS + 1] if rows > SHARE_ROWS else []
+    if rows <= SHARE_ROWS:
+        return []
+    return [max(min(rows // SHARE_ROWS + 1, DIRECT_SHARES), rows // LARGE_SHARE_ROWS + 1)]
 
 
 def checkpoint_root(spark: SparkSession) -> str:

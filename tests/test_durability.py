@@ -16,6 +16,7 @@ from headway.operators.positions import stop_integer
 from headway.plans.archive import archive_expired, archived_week, export_weeks, full_history, rows_to_archive
 from headway.plans.audit import audit_archive
 from headway.plans.schedule import refresh_from_archive
+from headway.session import shares
 from headway.sources.archive import read_archive
 from headway.sources.schedule_files import read_schedule, unpack_schedules
 from headway.sources.schedule_store import ScheduleStore
@@ -155,3 +156,7 @@ def test_shares_of_a_batch_are_not_merged_into_one_task(spark, scratch, few_shar
     append_positions(rows, scratch, "one")
     files = PositionStore(spark, scratch).read().groupBy(F.input_file_name()).count().collect()
     assert len(files) > 5 and sum(r["count"] for r in files) == 600
+
+
+def test_very_large_tables_get_larger_shares_before_more():
+    assert [shares(rows) for rows in (500_000, 500_001, 99_000_000, 219_000_000, 1_000_000_000)] == [[], [2], [199], [200], [501]]
